@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import analytics, history, quality, sales
+from storelens.operators import analytics, approximate, history, quality, sales
 from storelens.sources.tables import read_table
 
 
@@ -166,3 +166,19 @@ def customers_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_price_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.product_price_stats(_purchases(spark, data_dir))
+
+
+def approx_product_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_product_reach(_purchases(spark, data_dir))
+
+
+def approx_monthly_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_monthly_buyers(_purchases(spark, data_dir))
+
+
+def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return approximate.approx_total_quantiles(_purchases(spark, data_dir), _products(spark, data_dir))
+
+
+def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    return approximate.approx_top_products(_purchases(spark, data_dir), k)

@@ -1,0 +1,116 @@
+"""Tables that are merged into, kept as versions in a shared folder.
+
+Rows are stored in buckets, ``pmod(xxhash64(key), n_buckets)``.  A merge
+rewrites only the buckets its new rows touch; every other bucket of the new
+version points at the folder written by an earlier version.  Each version
+ends by writing a one-row manifest (version number, bucket folders and a
+caller-defined high-water mark); a version without a manifest does not exist,
+so a run that fails before that point can simply be run again.
+
+Layout under ``root``::
+
+    data/v000001/_bucket=3/part-*.parquet
+    manifests/v000001/part-*.json     (one row)
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+BUCKET = "_bucket"
+MANIFEST_SCHEMA = "version int, buckets map<string,string>, mark string"
+
+
+def _join(root: str, *names: str) -> str:
+    return "/".join([root.rstrip("/"), *names])
+
+
+@dataclass
+class Version:
+    number: int
+    buckets: dict[int, str] = field(default_factory=dict)
+    mark: str | None = None
+
+
+def bucket_of(key: str | list[str], n_buckets: int) -> Column:
+    keys = [key] if isinstance(key, str) else list(key)
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
+
+
+def latest_version(spark: SparkSession, root: str) -> Version | None:
+    """The newest committed version, or None for an empty table."""
+    try:
+        manifests = spark.read.schema(MANIFEST_SCHEMA).json(_join(root, "manifests", "*"))
+        newest = manifests.orderBy(F.col("version").desc()).limit(1).collect()
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return None
+        raise
+    if not newest:
+        return None
+    row = newest[0]
+    buckets = {int(b): path for b, path in (row.buckets or {}).items()}
+    return Version(row.version, buckets, row.mark)
+
+
+def read_version(spark: SparkSession, version: Version | None, schema: str, buckets=None) -> DataFrame:
+    """Rows of a version (optionally only some buckets) with ``schema``."""
+    wanted = version.buckets if version else {}
+    if buckets is not None:
+        wanted = {b: p for b, p in wanted.items() if b in set(buckets)}
+    if not wanted:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*sorted(wanted.values()))
+
+
+def commit(
+    spark: SparkSession,
+    root: str,
+    previous: Version | None,
+    changed: DataFrame,
+    touched: list[int],
+    mark: str | None,
+) -> Version:
+    """Write ``changed`` (with a ``_bucket`` column, covering every bucket in
+    ``touched``) as the next version and commit it with its manifest."""
+    number = (previous.number if previous else 0) + 1
+    folder = _join(root, "data", f"v{number:06d}")
+    changed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+    buckets = dict(previous.buckets) if previous else {}
+    for b in touched:
+        buckets[b] = _join(folder, f"{BUCKET}={b}")
+    manifest = spark.createDataFrame(
+        [(number, {str(b): p for b, p in buckets.items()}, mark)], MANIFEST_SCHEMA
+    )
+    manifest.coalesce(1).write.mode("overwrite").json(_join(root, "manifests", f"v{number:06d}"))
+    return Version(number, buckets, mark)
+
+
+def touched_buckets(rows: DataFrame) -> list[int]:
+    """Distinct bucket ids of ``rows``; at most the table's bucket count."""
+    return sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
+
+
+def replace_rows(
+    spark: SparkSession,
+    rows: DataFrame,
+    root: str,
+    keys: list[str],
+    schema: str,
+    mark: str | None,
+    n_buckets: int = 16,
+) -> Version | None:
+    """Commit a version where each key of ``rows`` holds the row from ``rows``
+    and every other key keeps its row.  Only touched buckets are rewritten."""
+    previous = latest_version(spark, root)
+    fresh = rows.withColumn(BUCKET, bucket_of(keys, n_buckets))
+    touched = touched_buckets(fresh)
+    if not touched:
+        return previous
+    old = read_version(spark, previous, schema, touched).withColumn(BUCKET, bucket_of(keys, n_buckets))
+    kept = old.join(fresh.select(*keys), keys, "left_anti")
+    return commit(spark, root, previous, kept.unionByName(fresh), touched, mark)
