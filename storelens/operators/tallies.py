@@ -7,6 +7,8 @@ partial row per task.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,3 +88,23 @@ def tally_state_color_pivot(tallies: DataFrame, colors=STANDARD_COLORS) -> DataF
     list is given, so the pivot needs no extra pass to find its values."""
     pivoted = tallies.groupBy("state").pivot("color", list(colors)).agg(F.sum("cnt"))
     return pivoted.select("state", *[F.col(c).alias(c.lower()) for c in colors])
+
+
+@dataclass
+class TallyReport:
+    totals: DataFrame  # state, color, total; largest first, NULL last
+    group_count: DataFrame  # n_rows
+    state_totals: DataFrame  # the totals of one state
+
+
+def tally_report(tallies: DataFrame, state: str = "CA") -> TallyReport:
+    """The tally job: totals per exact (state, color), the number of groups
+    and the totals of one state.  The group count and the state's totals are
+    read off the totals (a few rows per state) instead of rescanning the
+    tallies."""
+    totals = _totals(tallies, "state", "color")
+    return TallyReport(
+        totals=totals.orderBy(F.col("total").desc_nulls_last(), "state", "color"),
+        group_count=totals.agg(F.count(F.lit(1)).alias("n_rows")),
+        state_totals=keep_equal(totals, "state", state).orderBy(F.col("total").desc_nulls_last(), "color"),
+    )

@@ -42,3 +42,13 @@ def tally_color_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tally_state_color_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return tallies.tally_state_color_pivot(_tallies(spark, data_dir))
+
+
+def tally_report(spark: SparkSession, data_dir: str, state: str = "CA") -> DataFrame:
+    """Totals per (state, color), largest first.  The whole report, with the
+    group count and the one state's totals, is :func:`tally_report_parts`."""
+    return tally_report_parts(spark, data_dir, state).totals
+
+
+def tally_report_parts(spark: SparkSession, data_dir: str, state: str = "CA") -> tallies.TallyReport:
+    return tallies.tally_report(_tallies(spark, data_dir), state)

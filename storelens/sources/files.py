@@ -14,10 +14,14 @@ _CSV_WRITE = {
     "emptyValue": '""',
     "compression": "none",
 }
+# On reading, an unquoted empty field is NULL and a quoted one ("") is the
+# empty string.  The reader tells them apart only when its NULL marker is not
+# the empty string, so it is set to a NUL character, which report text never
+# holds.
 _CSV_READ = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0000",
     "emptyValue": "",
 }
 
