@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import analytics, approximate, history, quality, sales
+from storelens.operators import analytics, approximate, baskets, history, quality, sales
 from storelens.sources.tables import read_table
 
 
@@ -182,3 +182,7 @@ def approx_total_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     return approximate.approx_top_products(_purchases(spark, data_dir), k)
+
+
+def co_purchased_products(spark: SparkSession, data_dir: str, min_customers: int = 20) -> DataFrame:
+    return baskets.co_purchased_products(_purchases(spark, data_dir), min_customers)
