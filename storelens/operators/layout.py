@@ -8,6 +8,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.operators.sales import product_popularity
+
 
 @contextmanager
 def cached(df: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK):
@@ -32,3 +34,10 @@ def partition_profile(df: DataFrame) -> DataFrame:
 def spread(df: DataFrame, n: int) -> DataFrame:
     """Round-robin ``df`` over ``n`` partitions (one extra shuffle)."""
     return df.repartition(n)
+
+
+def repartitioned_popularity(purchases: DataFrame, n: int = 8) -> DataFrame:
+    """Product popularity computed after spreading the rows round-robin over
+    ``n`` partitions; the answer equals the plain report, only the plan
+    differs (one more shuffle before the partial aggregation)."""
+    return product_popularity(spread(purchases.select("product_id"), n))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import analytics, approximate, baskets, history, quality, sales
+from storelens.operators import analytics, approximate, baskets, history, layout, quality, sales
 from storelens.sources.tables import read_table
 
 
@@ -186,3 +186,12 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def co_purchased_products(spark: SparkSession, data_dir: str, min_customers: int = 20) -> DataFrame:
     return baskets.co_purchased_products(_purchases(spark, data_dir), min_customers)
+
+
+def repartitioned_popularity(spark: SparkSession, data_dir: str, n: int = 8) -> DataFrame:
+    return layout.repartitioned_popularity(_purchases(spark, data_dir), n)
+
+
+def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per partition of the purchase feed as Spark reads it."""
+    return layout.partition_profile(_purchases(spark, data_dir))
