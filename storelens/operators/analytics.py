@@ -11,6 +11,7 @@ from storelens.functions.money import exact_sum
 from storelens.functions.parsing import iso_date
 from storelens.operators.ranking import rank_counts
 from storelens.operators.sales import order_totals
+from storelens.session import checkpointed
 
 
 def customer_lifetime_summary(purchases: DataFrame) -> DataFrame:
@@ -103,6 +104,8 @@ def customer_rfm_scores(purchases: DataFrame, as_of: str | dt.date = "2025-12-31
             F.coalesce(F.col("_spent"), F.lit(0).cast("decimal(38,2)")).cast("double").alias("monetary"),
         )
     )
+    # One row per customer, read by all three rank counts: store it once.
+    per_customer = checkpointed(per_customer)
     scored = rank_counts(per_customer, "recency_days", "_r_beaten", "_n", descending=True)
     scored = rank_counts(scored.drop("_n"), "frequency", "_f_beaten", "_n")
     scored = rank_counts(scored.drop("_n"), "monetary", "_m_beaten", "_n")

@@ -6,17 +6,18 @@ customer who buys every product emits every pair in a single task.  Here:
 
 1. Products bought by fewer than ``min_customers`` customers cannot be in a
    reported pair and are dropped first.
-2. The ``min_customers - 1`` customers with the largest baskets ("heavy") are
-   kept apart.  A reported pair needs ``min_customers`` buyers, so at least one
-   of them is an ordinary customer: every reported pair appears among the
-   ordinary customers' pairs.
+2. Customers whose basket is larger than one block ("heavy"), at most
+   ``min_customers - 1`` of them, the largest first, are kept apart.  With
+   ``H`` of them, a reported pair has at least ``min_customers - H`` ordinary
+   buyers, so it appears among the ordinary customers' pairs with at least
+   that count; fewer heavy customers mean fewer candidates.
 3. Ordinary customers' pairs are emitted by a salted self-join: a basket of
    ``d`` products is cut into ``ceil(d / block)`` blocks by a hash of the
    product, and each pair of blocks meets in its own join group, so no group
    holds more than ``block`` x ``block`` pairs.
 4. For the candidate pairs, the heavy customers' share is counted exactly by
-   looking both products up in the heavy baskets (at most
-   ``min_customers - 1`` rows per candidate), and added.
+   looking both products up in the heavy baskets (at most ``H`` rows per
+   candidate), and added.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.session import checkpointed
+
 
 def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block: int = 256) -> DataFrame:
     baskets = purchases.select("customer_id", "product_id").distinct()
@@ -33,11 +36,17 @@ def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block:
         .where(F.col("_buyers") >= min_customers)
         .select("product_id")
     )
-    baskets = baskets.join(popular, "product_id", "left_semi")
+    # Every later step reads these (customer, product) rows: store them once.
+    baskets = checkpointed(baskets.join(popular, "product_id", "left_semi"))
 
     n_heavy = max(min_customers - 1, 0)
     degree = baskets.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_d"))
-    heavy = degree.orderBy(F.col("_d").desc(), "customer_id").limit(n_heavy).select("customer_id")
+    heavy = (
+        degree.where(F.col("_d") > block)
+        .orderBy(F.col("_d").desc(), "customer_id")
+        .limit(n_heavy)
+        .select("customer_id")
+    )
     heavy_found = heavy.count() if n_heavy else 0
 
     ordinary = baskets.join(F.broadcast(heavy), "customer_id", "left_anti")
