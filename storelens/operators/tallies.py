@@ -12,14 +12,24 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.parsing import number
 from storelens.operators.relational import keep_equal
 
 # The six standard colours, as they are spelled in the tallies.
 STANDARD_COLORS = ("Red", "Blue", "Green", "Yellow", "Orange", "Brown")
 
 
+def _count(tallies: DataFrame):
+    """The count column: integers are summed as integers (a bigint total);
+    counts read from text (CSV without inference) are read as numbers and
+    summed as doubles."""
+    if dict(tallies.dtypes)["cnt"] == "string":
+        return number("cnt")
+    return F.col("cnt")
+
+
 def _totals(tallies: DataFrame, *keys) -> DataFrame:
-    return tallies.groupBy(*keys).agg(F.sum("cnt").alias("total"))
+    return tallies.groupBy(*keys).agg(F.sum(_count(tallies)).alias("total"))
 
 
 def tally_totals(tallies: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def tally_color_share(tallies: DataFrame) -> DataFrame:
 def tally_state_color_pivot(tallies: DataFrame, colors=STANDARD_COLORS) -> DataFrame:
     """One row per state, one total column per standard colour.  The colour
     list is given, so the pivot needs no extra pass to find its values."""
-    pivoted = tallies.groupBy("state").pivot("color", list(colors)).agg(F.sum("cnt"))
+    pivoted = tallies.groupBy("state").pivot("color", list(colors)).agg(F.sum(_count(tallies)))
     return pivoted.select("state", *[F.col(c).alias(c.lower()) for c in colors])
 
 

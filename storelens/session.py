@@ -25,6 +25,27 @@ def local_session(cores: int = 8, app_name: str = "storelens") -> SparkSession:
     )
 
 
+def recommended_settings(input_bytes: int, total_cores: int, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Shuffle and scan settings sized for an input of ``input_bytes``.
+
+    Scan splits of ``target_partition_bytes`` keep every task's input in
+    memory; the initial shuffle partition count aims at the same size per
+    reducer (at least two waves of the cluster's cores), and AQE coalesces
+    small partitions and splits skewed ones at run time.  Pass the result to
+    ``SparkSession.builder.config(map=...)`` when building a session.
+    """
+    shuffle = max(2 * total_cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }
+
+
 def _is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

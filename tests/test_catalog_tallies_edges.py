@@ -138,3 +138,11 @@ def test_report_parts(tally_rows):
     report = tallies.tally_report(tally_rows, "CA")
     assert report.group_count.collect()[0].n_rows == 5
     assert report.state_totals.count() == 2
+
+
+def test_text_counts_sum_as_double(spark):
+    # Counts read from a CSV without inference are text.
+    df = spark.createDataFrame([("CA", "Red", "2"), ("CA", "Red", "3"), ("TX", "Red", None)], "state string, color string, cnt string")
+    rows = {(r.state, r.color): r.total for r in tallies.tally_totals(df).collect()}
+    assert rows == {("CA", "Red"): 5.0, ("TX", "Red"): None}
+    assert dict(tallies.tally_totals(df).dtypes)["total"] == "double"
