@@ -17,25 +17,31 @@ def late_arrivals(purchases: DataFrame, max_days: int = 7) -> DataFrame:
     return dated.withColumn("days_late", late).where(F.col("days_late") > max_days)
 
 
+def row_fingerprint(df: DataFrame):
+    """SHA-256 of the row's JSON form with NULL fields written out, so two
+    rows get the same fingerprint exactly when all their values are equal
+    (NULLs equal to each other), barring a 256-bit hash collision."""
+    as_json = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
+    return F.sha2(as_json, 256)
+
+
 def duplicate_purchases(purchases: DataFrame) -> DataFrame:
-    """Orders delivered more than once.  Order ids that occur once are dropped
-    after a narrow count, so only repeated orders carry whole rows into the
-    version count."""
-    repeated = (
-        purchases.groupBy("order_id")
-        .agg(F.count(F.lit(1)).alias("n_rows"))
+    """Orders delivered more than once, with their distinct versions.
+
+    One aggregation by order id; versions are counted on row fingerprints,
+    so the shuffle carries a 32-byte digest per row instead of whole rows
+    (comments can be tens of kilobytes)."""
+    return (
+        purchases.select("order_id", "received_at", row_fingerprint(purchases).alias("_version"))
+        .groupBy("order_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_distinct("_version").alias("n_versions"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
         .where(F.col("n_rows") > 1)
     )
-    rows = purchases.join(repeated.select("order_id"), "order_id", "left_semi")
-    version = F.struct(*[F.col(c) for c in purchases.columns])
-    stats = rows.groupBy("order_id").agg(
-        F.count_distinct(version).alias("n_versions"),
-        F.min("received_at").alias("first_received_at"),
-        F.max("received_at").alias("last_received_at"),
-    )
-    return repeated.join(stats, "order_id").select(
-        "order_id", "n_rows", "n_versions", "first_received_at", "last_received_at"
-    )
 
 
 def orphan_purchases(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
