@@ -117,8 +117,12 @@ def category_ranking(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Products ranked by units within their category: ties share a position
     and leave a gap (1, 1, 3); NULL units rank last."""
     w = Window.partitionBy("category").orderBy(F.col("units_sold").desc_nulls_last())
+    # Range-partitioning by category serves both the window (one category per
+    # group, at most the catalogue's size) and the final order, which then
+    # needs no second shuffle.
     return (
         units_per_product(purchases, products)
+        .repartitionByRange(F.col("category").asc_nulls_first())
         .withColumn("position", F.rank().over(w))
         .orderBy(F.col("category").asc_nulls_first(), "position", "product_id")
     )
@@ -141,10 +145,13 @@ def running_spend(priced: DataFrame) -> DataFrame:
         .orderBy(F.col("month").asc_nulls_first())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
+    # Range-partitioning the monthly rows (at most one per month per customer)
+    # by customer serves both the window and the final order.
     return (
         monthly_spend(priced)
+        .repartitionByRange(F.col("customer_id").asc_nulls_first())
         .withColumn("cumulative_spent", exact_sum("spent").over(w).cast("double"))
-        .orderBy("customer_id", F.col("month").asc_nulls_first())
+        .orderBy(F.col("customer_id").asc_nulls_first(), F.col("month").asc_nulls_first())
     )
 
 
