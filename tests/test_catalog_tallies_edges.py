@@ -146,3 +146,23 @@ def test_text_counts_sum_as_double(spark):
     rows = {(r.state, r.color): r.total for r in tallies.tally_totals(df).collect()}
     assert rows == {("CA", "Red"): 5.0, ("TX", "Red"): None}
     assert dict(tallies.tally_totals(df).dtypes)["total"] == "double"
+
+
+def test_keyed_split_is_disjoint_and_complete(spark):
+    from storelens.operators.relational import keyed_sample, sample_split
+
+    df = spark.range(0, 3000).withColumnRenamed("id", "app_id")
+    parts = sample_split(df, (0.1, 0.3, 0.6), seed=123, key="app_id")
+    ids = [set(r.app_id for r in p.collect()) for p in parts]
+    assert sum(len(x) for x in ids) == 3000 and set().union(*ids) == set(range(3000))
+    first = sample_split(df, (0.1, 0.9), seed=123, key="app_id")[0]
+    assert {r.app_id for r in first.collect()} == {r.app_id for r in keyed_sample(df, "app_id").collect()}
+
+
+def test_random_split_is_disjoint_and_complete(spark):
+    from storelens.operators.relational import sample_split
+
+    df = spark.range(0, 2000).withColumnRenamed("id", "app_id")
+    a, b = sample_split(df, (0.1, 0.9), seed=123)
+    ids_a, ids_b = {r.app_id for r in a.collect()}, {r.app_id for r in b.collect()}
+    assert not (ids_a & ids_b) and len(ids_a | ids_b) == 2000
