@@ -122,3 +122,21 @@ def customer_rfm_scores(purchases: DataFrame, as_of: str | dt.date = "2025-12-31
         score("_f_beaten").alias("f_score"),
         score("_m_beaten").alias("m_score"),
     )
+
+
+def customer_churn_flags(purchases: DataFrame, as_of: str | dt.date = "2025-12-31", factor: float = 3.0) -> DataFrame:
+    """Buyers overdue against their own rhythm: a customer is at risk when the
+    days since the last dated order exceed ``factor`` times the customer's
+    mean gap between orders.  Customers with fewer than two dated orders have
+    no rhythm yet (``at_risk`` NULL).  One aggregate per customer."""
+    dated = iso_date("order_date")
+    agg = purchases.groupBy("customer_id").agg(
+        F.count(dated).alias("_k"), F.min(dated).alias("_first"), F.max(dated).alias("last_order_date")
+    )
+    gap = F.when(F.col("_k") >= 2, F.bround(F.datediff("last_order_date", "_first") / (F.col("_k") - 1), 2))
+    since = F.datediff(F.lit(str(as_of)).cast("date"), "last_order_date")
+    return (
+        agg.where(F.col("_k") >= 1)
+        .select("customer_id", "last_order_date", gap.alias("mean_gap_days"), since.alias("days_since_last"))
+        .withColumn("at_risk", F.col("days_since_last") > F.lit(factor) * F.col("mean_gap_days"))
+    )

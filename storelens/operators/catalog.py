@@ -151,3 +151,14 @@ def duplicate_app_listings(apps: DataFrame) -> DataFrame:
         )
         .where(F.col("n_listings") >= 2)
     )
+
+
+def app_rating_by_tier(clean: DataFrame) -> DataFrame:
+    """Listing quality per download tier and type: listings, how many carry a
+    real rating (filled ratings are 0), and the mean of the real ratings."""
+    rated = F.col("rating") > 0
+    return clean.groupBy("download_tier", "type").agg(
+        F.count(F.lit(1)).alias("n_apps"),
+        F.count(F.when(rated, 1)).alias("n_rated"),
+        F.avg(F.when(rated, F.col("rating"))).alias("mean_rating"),
+    )

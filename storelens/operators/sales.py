@@ -265,3 +265,20 @@ def province_category_units(purchases: DataFrame, products: DataFrame, shoppers:
         .groupBy("province", "category")
         .agg(F.sum("_units").alias("units_sold"), F.sum("_n").alias("n_orders"))
     )
+
+
+def province_monthly_spend_rollup(priced: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Spend per (province, month) with a subtotal per province and a grand
+    total (``ROLLUP``); ``level`` is 0 for a (province, month) row, 1 for a
+    province subtotal and 3 for the grand total, so NULL provinces or months
+    stay distinguishable from subtotal rows.  Purchases are summed per
+    customer and month before the join to the customer master."""
+    per_customer = priced.groupBy("customer_id", month_label("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), exact_sum("total_price").alias("_spent")
+    )
+    matched = per_customer.join(shopper_keys(shoppers), "customer_id")
+    return matched.rollup("province", "month").agg(
+        F.grouping_id().cast("int").alias("level"),
+        F.sum("_n").alias("n_orders"),
+        F.sum("_spent").cast("double").alias("spent"),
+    )

@@ -86,3 +86,7 @@ def tier_review_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_word_counts(_reviews(spark, data_dir))
+
+
+def app_rating_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return catalog.app_rating_by_tier(_clean(spark, data_dir))

@@ -195,3 +195,13 @@ def repartitioned_popularity(spark: SparkSession, data_dir: str, n: int = 8) ->
 def partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per partition of the purchase feed as Spark reads it."""
     return layout.partition_profile(_purchases(spark, data_dir))
+
+
+def customer_churn_flags(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    return analytics.customer_churn_flags(_purchases(spark, data_dir), as_of)
+
+
+def province_monthly_spend_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sales.province_monthly_spend_rollup(
+        sales.order_totals(_purchases(spark, data_dir)), _shoppers(spark, data_dir)
+    )

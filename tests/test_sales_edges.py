@@ -154,3 +154,18 @@ def test_rolling_revenue_window(spark):
         "2022-01-07": (1, 1.0, 2.0),
         "2022-01-08": (2, 2.0, 3.0),
     }
+
+
+def test_churn_flags(purchases):
+    rows = {r.customer_id: (r.mean_gap_days, r.at_risk) for r in analytics.customer_churn_flags(purchases, "2022-06-01").collect()}
+    assert rows[1] == (25.0, True)  # 92 days since the last order > 3 x 25
+    assert rows[9] == (None, None)
+    assert 3 not in rows  # no dated order
+
+
+def test_rollup_levels(purchases, shoppers):
+    rows = sales.province_monthly_spend_rollup(sales.order_totals(purchases), shoppers).collect()
+    grand = [r for r in rows if r.level == 3]
+    assert len(grand) == 1 and grand[0].n_orders == 7 and grand[0].spent == 38.12
+    subtotals = {r.province: r.spent for r in rows if r.level == 1}
+    assert subtotals == {"LEÓN": 30.12, "SORIA": 8.0}
