@@ -1,8 +1,9 @@
 """Jobs: each reads a folder of tables and returns a report as a DataFrame.
 
-Every job takes ``(spark, data_dir)`` plus keyword parameters.  Reference SQL
-for a job, where its result can be stated in SQL, lives beside this code as
-``<job>.sql`` and is read with :func:`reference_sql`.
+Every job takes ``(spark, data_dir)`` plus keyword parameters.  Where a job's
+result can be stated in SQL, that statement (DuckDB dialect) lives beside
+this code as ``sql/<job>.sql`` and is read with :func:`expected_sql`; the
+tests compare each job with it.
 """
 
 from __future__ import annotations
@@ -10,11 +11,11 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL for job ``name`` (DuckDB dialect, tables as views)."""
+def expected_sql(name: str) -> str:
+    """The SQL stating job ``name``'s result (DuckDB dialect, tables as views)."""
     return resources.files(__package__).joinpath("sql", f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))
