@@ -1,8 +1,9 @@
 """Ingest and merge jobs: raw feeds in, checked and typed tables out.
 
-Outputs are written under ``out_dir``; when it is not given, a fresh folder
-under the session's shared folder (``spark.checkpoint.dir``) is used.  Each
-job returns its main table read back from storage.
+Outputs are written under ``out_dir``, which must not hold them yet; when it
+is not given, a fresh folder under the session's shared folder
+(``spark.checkpoint.dir``) is used.  Each job returns its main table read
+back from storage.
 """
 
 from __future__ import annotations
@@ -28,15 +29,15 @@ def purchases_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = N
     ``quarantine``."""
     out = _out(spark, out_dir, "purchases-ingest")
     checked = ingest.check_purchases(read_table(spark, data_dir, "purchases"))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    ingest.clean_purchases(checked).write.mode("overwrite").parquet(f"{out}/clean")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    ingest.clean_purchases(checked).write.mode("errorifexists").parquet(f"{out}/clean")
     return spark.read.parquet(f"{out}/clean")
 
 
 def shoppers_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Type the text-only customer export and write it as ``shoppers``."""
     out = _out(spark, out_dir, "shoppers-ingest")
-    ingest.typed_shoppers(read_table(spark, data_dir, "shoppers")).write.mode("overwrite").parquet(
+    ingest.typed_shoppers(read_table(spark, data_dir, "shoppers")).write.mode("errorifexists").parquet(
         f"{out}/shoppers"
     )
     return spark.read.parquet(f"{out}/shoppers")
@@ -47,8 +48,8 @@ def app_reviews_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     set the others aside in ``quarantine`` with a reason."""
     out = _out(spark, out_dir, "reviews-ingest")
     checked = ingest.check_reviews(read_table(spark, data_dir, "app_reviews"))
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(f"{out}/reviews")
+    checked.where(F.col("reason").isNotNull()).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    checked.where(F.col("reason").isNull()).drop("reason").write.mode("errorifexists").parquet(f"{out}/reviews")
     return spark.read.parquet(f"{out}/reviews")
 
 

@@ -3,26 +3,33 @@
 Rows are stored in buckets, ``pmod(xxhash64(key), n_buckets)``.  A merge
 rewrites only the buckets its new rows touch; every other bucket of the new
 version points at the folder written by an earlier version.  Each version
-ends by writing a one-row manifest (version number, bucket folders and a
+ends by writing a small manifest (version number, bucket folders and a
 caller-defined high-water mark); a version without a manifest does not exist,
 so a run that fails before that point can simply be run again.
 
 Layout under ``root``::
 
-    data/v000001/_bucket=3/part-*.parquet
-    manifests/v000001/part-*.json     (one row)
+    data/v000001-<attempt>/_bucket=3/part-*.parquet
+    manifests/v000001.json
+
+Every attempt writes a new data folder, so nothing is ever overwritten; a
+folder of a failed attempt is simply never named by a manifest.
+
+Manifests are read and written through Hadoop's FileSystem API, so finding
+the newest version is one listing and one small read, on any file system
+Spark can use, however many versions exist.
 """
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 BUCKET = "_bucket"
-MANIFEST_SCHEMA = "version int, buckets map<string,string>, mark string"
 
 
 def _join(root: str, *names: str) -> str:
@@ -36,6 +43,43 @@ class Version:
     mark: str | None = None
 
 
+def _fs(spark: SparkSession, path: str):
+    sc = spark.sparkContext
+    hadoop_path = sc._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(sc._jsc.hadoopConfiguration()), hadoop_path
+
+
+def _manifest_names(spark: SparkSession, root: str) -> list[str]:
+    fs, folder = _fs(spark, _join(root, "manifests"))
+    if not fs.exists(folder):
+        return []
+    names = [st.getPath().getName() for st in fs.listStatus(folder)]
+    return sorted(n for n in names if n.startswith("v") and n.endswith(".json"))
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` to a temporary name beside ``path``, then rename it, so
+    readers see either no file or the whole file."""
+    fs, final = _fs(spark, path)
+    temp = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
+    stream = fs.create(temp, True)
+    try:
+        stream.write(bytearray(text.encode("utf-8")))
+    finally:
+        stream.close()
+    if fs.exists(final) or not fs.rename(temp, final):
+        raise OSError(f"{path} already exists: another writer committed this version")
+
+
 def bucket_of(key: str | list[str], n_buckets: int) -> Column:
     keys = [key] if isinstance(key, str) else list(key)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
@@ -43,18 +87,11 @@ def bucket_of(key: str | list[str], n_buckets: int) -> Column:
 
 def latest_version(spark: SparkSession, root: str) -> Version | None:
     """The newest committed version, or None for an empty table."""
-    try:
-        manifests = spark.read.schema(MANIFEST_SCHEMA).json(_join(root, "manifests", "*"))
-        newest = manifests.orderBy(F.col("version").desc()).limit(1).collect()
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    if not newest:
+    names = _manifest_names(spark, root)
+    if not names:
         return None
-    row = newest[0]
-    buckets = {int(b): path for b, path in (row.buckets or {}).items()}
-    return Version(row.version, buckets, row.mark)
+    doc = json.loads(_read_text(spark, _join(root, "manifests", names[-1])))
+    return Version(doc["version"], {int(b): p for b, p in doc["buckets"].items()}, doc.get("mark"))
 
 
 def read_version(spark: SparkSession, version: Version | None, schema: str, buckets=None) -> DataFrame:
@@ -78,15 +115,13 @@ def commit(
     """Write ``changed`` (with a ``_bucket`` column, covering every bucket in
     ``touched``) as the next version and commit it with its manifest."""
     number = (previous.number if previous else 0) + 1
-    folder = _join(root, "data", f"v{number:06d}")
-    changed.write.mode("overwrite").partitionBy(BUCKET).parquet(folder)
+    folder = _join(root, "data", f"v{number:06d}-{uuid.uuid4().hex[:12]}")
+    changed.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
     buckets = dict(previous.buckets) if previous else {}
     for b in touched:
         buckets[b] = _join(folder, f"{BUCKET}={b}")
-    manifest = spark.createDataFrame(
-        [(number, {str(b): p for b, p in buckets.items()}, mark)], MANIFEST_SCHEMA
-    )
-    manifest.coalesce(1).write.mode("overwrite").json(_join(root, "manifests", f"v{number:06d}"))
+    doc = {"version": number, "buckets": {str(b): p for b, p in sorted(buckets.items())}, "mark": mark}
+    _write_text(spark, _join(root, "manifests", f"v{number:06d}.json"), json.dumps(doc))
     return Version(number, buckets, mark)
 
 
