@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import number
+from storelens.functions.stats import exact_mean
 from storelens.operators.relational import (
     exclude_value,
     in_keyed_sample,
@@ -160,5 +161,5 @@ def app_rating_by_tier(clean: DataFrame) -> DataFrame:
     return clean.groupBy("download_tier", "type").agg(
         F.count(F.lit(1)).alias("n_apps"),
         F.count(F.when(rated, 1)).alias("n_rated"),
-        F.avg(F.when(rated, F.col("rating"))).alias("mean_rating"),
+        exact_mean(F.when(rated, F.col("rating")), 6).alias("mean_rating"),
     )

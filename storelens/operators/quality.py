@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import iso_date
+from storelens.functions.stats import exact_mean
 from storelens.operators.sales import shopper_keys
 
 
@@ -79,6 +80,6 @@ def product_price_stats(purchases: DataFrame) -> DataFrame:
         F.count(p).alias("n_prices"),
         F.min(p).alias("min_price"),
         F.max(p).alias("max_price"),
-        F.avg(p).alias("mean_price"),
+        exact_mean(p, 6).alias("mean_price"),
         F.median(p).alias("median_price"),
     )

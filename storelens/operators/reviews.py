@@ -5,8 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storelens.functions.stats import exact_mean, exact_sum_decimal
+
 LABELS = ("Positive", "Negative", "Neutral")
 
+# Polarity labels are summed exactly to this many decimal places.
+POLARITY_SCALE = 10
+
 # Words are maximal runs of Unicode letters; anything else separates them.
 NON_LETTERS = r"[^\p{L}]+"
 
@@ -18,7 +23,7 @@ def app_sentiment_summary(reviews: DataFrame) -> DataFrame:
         F.count(F.when(s == "Positive", 1)).alias("n_positive"),
         F.count(F.when(s == "Negative", 1)).alias("n_negative"),
         F.count(F.when(s == "Neutral", 1)).alias("n_neutral"),
-        F.avg("sentiment_polarity").alias("mean_polarity"),
+        exact_mean("sentiment_polarity", POLARITY_SCALE).alias("mean_polarity"),
     )
 
 
@@ -32,7 +37,7 @@ def tier_review_sentiment(clean_apps: DataFrame, reviews: DataFrame) -> DataFram
     per_app = reviews.groupBy("app").agg(
         F.count(F.lit(1)).alias("_n"),
         F.count(F.when(F.col("sentiment") == "Positive", 1)).alias("_pos"),
-        F.sum("sentiment_polarity").alias("_pol_sum"),
+        exact_sum_decimal("sentiment_polarity", POLARITY_SCALE).alias("_pol_sum"),
         F.count("sentiment_polarity").alias("_pol_n"),
     )
     listings = clean_apps.groupBy("app", "download_tier").agg(F.count(F.lit(1)).alias("_listings"))
@@ -47,7 +52,9 @@ def tier_review_sentiment(clean_apps: DataFrame, reviews: DataFrame) -> DataFram
         "download_tier",
         "n_pairs",
         "n_positive",
-        F.when(F.col("_pol_n") > 0, F.col("_pol_sum") / F.col("_pol_n")).alias("mean_polarity"),
+        F.when(
+            F.col("_pol_n") > 0, F.col("_pol_sum").cast("double") / F.col("_pol_n").cast("double")
+        ).alias("mean_polarity"),
     )
 
 

@@ -9,5 +9,6 @@ WITH clean AS (
     FROM store_apps WHERE app <> 'Lumen Frame Photo Hub'
 )
 SELECT download_tier, type, COUNT(*) AS n_apps, COUNT(*) FILTER (WHERE rating > 0) AS n_rated,
-       avg(rating) FILTER (WHERE rating > 0) AS mean_rating
+       CAST(SUM(CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 6))) FILTER (WHERE rating > 0) AS DOUBLE)
+       / COUNT(rating) FILTER (WHERE rating > 0) AS mean_rating
 FROM clean GROUP BY download_tier, type

@@ -9,6 +9,6 @@ WITH clean AS (
     FROM store_apps WHERE app <> 'Lumen Frame Photo Hub'
 )
 SELECT c.download_tier, COUNT(*) AS n_pairs, COUNT(*) FILTER (WHERE r.sentiment = 'Positive') AS n_positive,
-       avg(r.sentiment_polarity) AS mean_polarity
+       CAST(SUM(CAST(CAST(r.sentiment_polarity AS VARCHAR) AS DECIMAL(38, 10))) AS DOUBLE) / COUNT(r.sentiment_polarity) AS mean_polarity
 FROM clean c JOIN app_reviews r ON c.app = r.app
 GROUP BY c.download_tier
