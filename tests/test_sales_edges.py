@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from storelens.operators import analytics, history, sales
 from storelens.sources.tables import SCHEMAS

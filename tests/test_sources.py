@@ -1,7 +1,6 @@
 """Readers and writers round-trip rows exactly."""
 
 import json
-import os
 
 from storelens.sources import files
 
