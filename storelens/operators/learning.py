@@ -15,6 +15,7 @@ from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, St
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from storelens.functions.money import exact_sum
 from storelens.functions.parsing import iso_date
 from storelens.operators.reviews import LABELS, NON_LETTERS
 from storelens.operators.sales import order_totals, purchase_cadence
@@ -64,7 +65,7 @@ def review_sentiment_classifier(reviews: DataFrame, num_features: int = 1 << 18)
             HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
             IDF(inputCol="tf", outputCol="features", minDocFreq=2),
             LogisticRegression(
-                maxIter=200, regParam=0.001, elasticNetParam=0.0, family="multinomial", weightCol="_weight"
+                maxIter=50, regParam=0.001, elasticNetParam=0.0, family="multinomial", weightCol="_weight"
             ),
         ]
     )
@@ -96,7 +97,7 @@ def review_sentiment_classifier(reviews: DataFrame, num_features: int = 1 << 18)
 def customer_features(purchases: DataFrame) -> DataFrame:
     """Per customer: order rows, total paid and mean days between orders."""
     spend = order_totals(purchases).groupBy("customer_id").agg(
-        F.coalesce(F.sum("total_price"), F.lit(0.0)).alias("total_paid")
+        F.coalesce(exact_sum("total_price").cast("double"), F.lit(0.0)).alias("total_paid")
     )
     return purchase_cadence(purchases).join(spend, "customer_id")
 
