@@ -7,6 +7,7 @@ import pytest
 from storelens.operators import catalog, tallies
 from storelens.sources.tables import SCHEMAS
 
+# Made-up listings covering tier bounds, junk ratings, prices and names.
 APPS = [
     (1, "A", None, "Free", "49999", "13.00", None),
     (2, "B", "4.4", None, "50000", "13.75", "Varies with device"),
@@ -94,6 +95,7 @@ def test_random_split_subset(apps):
 
 
 T0 = dt.datetime(2024, 1, 1)
+# Made-up tallies: spelling variants, a NULL count and a negative correction.
 TALLIES = [
     (1, "CA", "Red", 2, T0),
     (2, "CA", "Red", 3, T0),

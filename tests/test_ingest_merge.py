@@ -18,6 +18,7 @@ def purchase(order_id, qty=1, price=1.0, date="2024-01-01", disc=None, at=T(2024
 
 
 def test_purchase_rules_first_failure(spark):
+    # Made-up rows, each breaking one rule (or none).
     rows = [
         purchase(1),
         purchase(2, date="2024-02-30"),
@@ -47,6 +48,7 @@ def test_shoppers_typed(spark):
 
 
 def test_review_rules(spark):
+    # Made-up reviews: blank text, a bad label, a label that disagrees.
     rows = [
         (1, "A", "good", "Positive", 0.5, 0.1),
         (2, "A", "   ", "Positive", 0.5, 0.1),

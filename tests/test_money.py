@@ -34,6 +34,7 @@ def test_exact_sum_is_exact(spark, cs):
 
 
 def test_strict_parsers(spark):
+    # Made-up text values, valid and junk.
     rows = [("2024-02-29", " 34 ", "34.0"), ("2023-02-29", "1e3", "-1"), (" 2024-01-01", "10,000+", "120"), (None, "NaN", "121")]
     df = spark.createDataFrame(rows, "d string, n string, w string")
     got = df.select(iso_date("d").alias("d"), number("n").alias("n"), whole_number("w", 0, 120).alias("w")).collect()

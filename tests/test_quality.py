@@ -9,6 +9,7 @@ T = dt.datetime
 
 
 def test_versions_compare_nulls_as_equal(spark):
+    # Made-up deliveries of three orders.
     rows = [
         (1, 1, 10, 2, 5.0, "2024-01-01", None, None, T(2024, 1, 2)),
         (1, 1, 10, 2, 5.0, "2024-01-01", None, None, T(2024, 1, 2)),  # exact copy
@@ -22,6 +23,7 @@ def test_versions_compare_nulls_as_equal(spark):
 
 
 def test_orphans_and_customers_without_orders(spark):
+    # Made-up purchases, catalogue and customer master.
     purchases = spark.createDataFrame(
         [(1, 1, 10, 1, 1.0, "2024-01-01", None, None, T(2024, 1, 2)),
          (2, 9, 10, 1, 1.0, "2024-01-01", None, None, T(2024, 1, 2)),

@@ -22,6 +22,7 @@ def same(a, b):
     return sorted(map(tuple, a.collect()), key=str) == sorted(map(tuple, b.collect()), key=str)
 
 
+# Made-up purchase batches: a re-delivery across batches, a correction and a late row.
 PURCHASES = [
     [
         (1, 1, 10, 2, 5.0, "2024-01-01", None, None, T(2024, 1, 2, 10)),
@@ -50,6 +51,7 @@ def test_daily_revenue_counts_late_rows(spark, tmp_path):
     assert same(jobs.read_daily_revenue(spark, out), want)
 
 
+# Made-up tally batches with one row arriving out of order.
 TALLIES = [
     [(1, "CA", "Red", 5, T(2024, 3, 4, 10, 5)), (2, "CA", "Red", None, T(2024, 3, 4, 10, 50))],
     [(3, "TX", "Blue", None, T(2024, 3, 4, 11)), (4, "CA", "Red", 2, T(2024, 3, 7, 9))],
