@@ -93,14 +93,21 @@ def _monthly_view(partial: DataFrame) -> DataFrame:
     )
 
 
-def refresh_monthly_spend(
-    spark: SparkSession, purchases: DataFrame, root: str, n_buckets: int = 64
-) -> DataFrame:
+def _month_bucket():
+    """One bucket per calendar month (``year * 12 + month``), -1 for rows
+    without a valid date: a refresh rewrites only the months it touches."""
+    label = F.col("month")
+    index = F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int")
+    return F.coalesce(index, F.lit(-1))
+
+
+def refresh_monthly_spend(spark: SparkSession, purchases: DataFrame, root: str) -> DataFrame:
     """Bring the monthly spend table at ``root`` up to date.
 
     Reads only purchase rows received after the high-water mark stored with
     the table, sums them per (month, customer) and merges those partial sums
-    into the buckets they touch.  The table stores exact cent sums and the
+    into the months they touch (the table is bucketed by month, so new rows
+    rewrite the latest months and late rows only their own month).  The table stores exact cent sums and the
     number of non-NULL totals, so merged months equal a full recomputation.
     The mark is committed together with the data: a failed run can be run
     again without counting anything twice."""
@@ -119,11 +126,11 @@ def refresh_monthly_spend(
         )
         .groupBy("month", "customer_id")
         .agg(F.sum(F.col("_total").cast(CENTS)).alias("cents"), F.count("_total").alias("n_totals"))
-        .withColumn(versioned.BUCKET, versioned.bucket_of("customer_id", n_buckets))
+        .withColumn(versioned.BUCKET, _month_bucket())
     )
     touched = versioned.touched_buckets(partial)
     old = versioned.read_version(spark, previous, MONTHLY_PARTIAL, touched).withColumn(
-        versioned.BUCKET, versioned.bucket_of("customer_id", n_buckets)
+        versioned.BUCKET, _month_bucket()
     )
     merged = (
         partial.unionByName(old)

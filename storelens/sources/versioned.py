@@ -1,6 +1,7 @@
 """Tables that are merged into, kept as versions in a shared folder.
 
-Rows are stored in buckets, ``pmod(xxhash64(key), n_buckets)``.  A merge
+Rows are stored in buckets: by default ``pmod(xxhash64(key), n_buckets)``,
+or any integer the caller derives from the key (such as a calendar month).  A merge
 rewrites only the buckets its new rows touch; every other bucket of the new
 version points at the folder written by an earlier version.  Each version
 ends by writing a small manifest (version number, bucket folders and a
@@ -126,7 +127,8 @@ def commit(
 
 
 def touched_buckets(rows: DataFrame) -> list[int]:
-    """Distinct bucket ids of ``rows``; at most the table's bucket count."""
+    """Distinct bucket ids of ``rows``: at most the table's bucket count, or
+    for month buckets the number of months the rows cover."""
     return sorted(r[0] for r in rows.select(BUCKET).distinct().collect())
 
 

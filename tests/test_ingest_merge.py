@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelens.operators import ingest as checks
 from storelens.operators import sales
 from storelens.plans import ingest
+from storelens.sources import versioned
 from storelens.sources.tables import SCHEMAS
 
 T = dt.datetime
@@ -83,9 +84,16 @@ def test_incremental_refresh_equals_full(spark, tmp_path):
     ]
     df = spark.createDataFrame(rows, SCHEMAS["purchases"])
     root = str(tmp_path / "monthly")
+    versions = []
     for cut in (T(2024, 1, 30), T(2024, 3, 1), T(2025, 1, 1), T(2025, 1, 1)):
         seen = df.where(F.col("received_at") < F.lit(cut))
-        result = ingest.refresh_monthly_spend(spark, seen, root, n_buckets=4)
+        result = ingest.refresh_monthly_spend(spark, seen, root)
+        versions.append(versioned.latest_version(spark, root))
+    # The third run only brings a late January row: February keeps its folder.
+    jan, feb = 2024 * 12 + 1, 2024 * 12 + 2
+    assert versions[2].buckets[feb] == versions[1].buckets[feb]
+    assert versions[2].buckets[jan] != versions[1].buckets[jan]
+    assert versions[3].number == versions[2].number
     want = sales.monthly_spend(sales.order_totals(df))
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert os.path.isdir(os.path.join(root, "manifests"))
