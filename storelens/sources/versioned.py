@@ -140,14 +140,18 @@ def replace_rows(
     schema: str,
     mark: str | None,
     n_buckets: int = 16,
+    bucket: Column | None = None,
 ) -> Version | None:
     """Commit a version where each key of ``rows`` holds the row from ``rows``
-    and every other key keeps its row.  Only touched buckets are rewritten."""
+    and every other key keeps its row.  Only touched buckets are rewritten.
+    ``bucket`` (an integer expression over the key columns) replaces the
+    default hash buckets, for keys whose updates cluster, such as time."""
     previous = latest_version(spark, root)
-    fresh = rows.withColumn(BUCKET, bucket_of(keys, n_buckets))
+    bucket = bucket if bucket is not None else bucket_of(keys, n_buckets)
+    fresh = rows.withColumn(BUCKET, bucket)
     touched = touched_buckets(fresh)
     if not touched:
         return previous
-    old = read_version(spark, previous, schema, touched).withColumn(BUCKET, bucket_of(keys, n_buckets))
+    old = read_version(spark, previous, schema, touched).withColumn(BUCKET, bucket)
     kept = old.join(fresh.select(*keys), keys, "left_anti")
     return commit(spark, root, previous, kept.unionByName(fresh), touched, mark)

@@ -34,13 +34,13 @@ def _stream(spark: SparkSession, source: str, table: str, max_files: int | None)
     return reader.parquet(source)
 
 
-def _replace_sink(root: str, keys: list[str], schema: str, n_buckets: int):
+def _replace_sink(root: str, keys: list[str], schema: str, n_buckets: int, bucket=None):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         done = versioned.latest_version(spark, root)
         if done is not None and done.mark is not None and int(done.mark) >= batch_id:
             return
-        versioned.replace_rows(spark, batch, root, keys, schema, str(batch_id), n_buckets)
+        versioned.replace_rows(spark, batch, root, keys, schema, str(batch_id), n_buckets, bucket)
 
     return write
 
@@ -180,13 +180,14 @@ def start_hourly_tallies(
     lateness: str = "3 days",
     trigger: dict | None = None,
     max_files: int | None = None,
-    n_buckets: int = 16,
 ) -> StreamingQuery:
     """Candy totals per state in tumbling one-hour event-time windows.
 
     Rows up to ``lateness`` older than the newest row seen still count; a
     window's state is dropped once the watermark passes its end, at which
-    point the value in the table is final."""
+    point the value in the table is final.  The table is bucketed by the
+    window's calendar day, so a micro-batch rewrites only the recent days it
+    changed, however long the stream has run."""
     rows = (
         _stream(spark, source, "candy_tallies", max_files)
         .withColumn("_event", wall_clock_instant("recorded_at"))
@@ -204,10 +205,14 @@ def start_hourly_tallies(
     writer = (
         windows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_sink(table, ["window_start", "state"], WINDOWS_SCHEMA, n_buckets))
+        .foreachBatch(_replace_sink(table, ["window_start", "state"], WINDOWS_SCHEMA, 0, _day_bucket()))
     )
     return _run(writer, trigger)
 
 
+def _day_bucket():
+    return F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date"))
+
+
 def read_hourly_tallies(spark: SparkSession, table: str) -> DataFrame:
     return versioned.read_version(spark, versioned.latest_version(spark, table), WINDOWS_SCHEMA)
