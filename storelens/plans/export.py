@@ -25,18 +25,45 @@ EXPORTS = {
 }
 
 
-def export_sales_reports(purchases: DataFrame, products: DataFrame, out_dir: str) -> DataFrame:
+def sales_reports(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -> dict[str, DataFrame]:
+    """The whole sales job as lazy frames: purchases are priced and provinces
+    upper-cased once, and every report is derived from those two frames.
+    Persist ``reports["priced"]`` while acting on several of them to share
+    one scan of the feed."""
+    priced = sales.order_totals(purchases)
+    customers = sales.normalize_province(shoppers)
+    return {
+        "priced": priced,
+        "customers": customers,
+        "customer_spend": sales.customer_spend(priced),
+        "product_popularity": sales.product_popularity(purchases),
+        "mean_age_by_province": sales.mean_age_by_province(customers),
+        "orders_per_category": sales.orders_per_category(purchases, products),
+        "orders_per_customer": sales.orders_per_customer(purchases),
+        "product_revenue": sales.product_revenue(priced),
+        "buyers_by_province": sales.buyers_by_province(purchases, customers),
+        "orders_per_month": sales.orders_per_month(purchases),
+        "product_reach": sales.product_reach(purchases),
+        "category_ranking": sales.category_ranking(purchases, products),
+        "monthly_spend": sales.running_spend(priced),
+        "order_history": history.order_history(purchases),
+        "most_ordered_product": sales.most_ordered_product(purchases),
+        "product_province_pairs": sales.product_province_pairs(purchases, customers),
+        "purchase_cadence": sales.purchase_cadence(purchases),
+    }
+
+
+def export_sales_reports(
+    purchases: DataFrame, products: DataFrame, shoppers: DataFrame, out_dir: str
+) -> DataFrame:
     """Write the category ranking (with a header), the monthly running spend
     and the order history (without) under ``out_dir``, replacing earlier
-    contents.  The priced purchases are kept while both reports that need
+    contents.  The priced purchases are kept while the reports that need
     them are written.  Returns ``export, n_rows`` counted by reading each
     folder back with the report's schema."""
     spark = purchases.sparkSession
-    priced = sales.order_totals(purchases)
-    reports = {"category_ranking": sales.category_ranking(purchases, products)}
-    with cached(priced, StorageLevel.MEMORY_AND_DISK):
-        reports["monthly_spend"] = sales.running_spend(priced)
-        reports["order_history"] = history.order_history(purchases)
+    with cached(sales.order_totals(purchases), StorageLevel.MEMORY_AND_DISK):
+        reports = sales_reports(purchases, products, shoppers)
         for name, (header, _) in EXPORTS.items():
             write_csv(reports[name], f"{out_dir}/{name}", header=header)
     counts = [
@@ -59,5 +86,8 @@ def read_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
 def sales_reports_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     out = out_dir or fresh_dir(spark, "sales-reports")
     return export_sales_reports(
-        read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products"), out
+        read_table(spark, data_dir, "purchases"),
+        read_table(spark, data_dir, "products"),
+        read_table(spark, data_dir, "shoppers"),
+        out,
     )
