@@ -4,7 +4,9 @@ Aggregating jobs run in update mode: each micro-batch emits the groups it
 changed, with their new totals, and the sink replaces those groups in a
 versioned table (:func:`storelens.sources.versioned.replace_rows`).  The
 micro-batch id is committed with the data, so a batch replayed after a
-failure is recognised and skipped: totals are never counted twice.
+failure is recognised and skipped: totals are never counted twice.  A table
+therefore belongs to one checkpoint: start a job again with the same pair of
+folders, or with two new ones.
 """
 
 from __future__ import annotations
@@ -65,8 +67,11 @@ def start_purchases_ingest(
 
     Copies share ``(order_id, received_at)``; deduplication state for a key is
     kept until the arrival watermark passes it (``late_tolerance`` behind the
-    newest arrival), so state stays bounded while the feed runs forever.  The
-    file sink's commit log makes appends exactly-once across restarts."""
+    newest arrival), so state stays bounded while the feed runs forever.  A
+    row that reaches the stream more than ``late_tolerance`` behind the newest
+    arrival already seen is treated as late and dropped, so the tolerance must
+    exceed the feed's disorder.  The file sink's commit log makes appends
+    exactly-once across restarts."""
     rows = (
         _stream(spark, source, "purchases", max_files)
         .withColumn("_arrived", wall_clock_instant("received_at"))
