@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.money import CENTS, order_total
 from storelens.functions.parsing import iso_date
+from storelens.operators.layout import cached
 from storelens.sources import versioned
 from storelens.sources.tables import SCHEMAS
 
@@ -42,7 +43,10 @@ def _replace_sink(root: str, keys: list[str], schema: str, n_buckets: int, bucke
         done = versioned.latest_version(spark, root)
         if done is not None and done.mark is not None and int(done.mark) >= batch_id:
             return
-        versioned.replace_rows(spark, batch, root, keys, schema, str(batch_id), n_buckets, bucket)
+        # The batch is read twice (its buckets, then the rows): keep it rather
+        # than run the stateful aggregation again.
+        with cached(batch):
+            versioned.replace_rows(spark, batch, root, keys, schema, str(batch_id), n_buckets, bucket)
 
     return write
 
