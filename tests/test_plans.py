@@ -39,3 +39,14 @@ def test_category_join_sees_aggregated_purchases(spark, sf001):
     optimized = df._jdf.queryExecution().optimizedPlan().toString()
     join_at = optimized.index("Join")
     assert "Aggregate" in optimized[join_at:]
+
+
+def test_arrival_filter_reaches_the_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from storelens.sources.tables import read_table
+
+    fresh = read_table(spark, sf001, "purchases").where(
+        F.col("received_at") > F.lit("2024-06-01 00:00:00").cast("timestamp_ntz")
+    )
+    assert "GreaterThan(received_at," in plan_text(fresh.select("customer_id"))
