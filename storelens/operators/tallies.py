@@ -102,6 +102,7 @@ def tally_state_color_pivot(tallies: DataFrame, colors=STANDARD_COLORS) -> DataF
 
 @dataclass
 class TallyReport:
+    grouped: DataFrame  # state, color, total; the shared aggregate, unordered
     totals: DataFrame  # state, color, total; largest first, NULL last
     group_count: DataFrame  # n_rows
     state_totals: DataFrame  # the totals of one state
@@ -114,6 +115,7 @@ def tally_report(tallies: DataFrame, state: str = "CA") -> TallyReport:
     tallies."""
     totals = _totals(tallies, "state", "color")
     return TallyReport(
+        grouped=totals,
         totals=totals.orderBy(F.col("total").desc_nulls_last(), "state", "color"),
         group_count=totals.agg(F.count(F.lit(1)).alias("n_rows")),
         state_totals=keep_equal(totals, "state", state).orderBy(F.col("total").desc_nulls_last(), "color"),

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import tallies
+from storelens.operators.layout import cached
 from storelens.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "candy_tallies")
 
@@ -45,9 +51,15 @@ def tally_state_color_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tally_report(spark: SparkSession, data_dir: str, state: str = "CA") -> DataFrame:
-    """Totals per (state, color), largest first.  The whole report, with the
-    group count and the one state's totals, is :func:`tally_report_parts`."""
-    return tally_report_parts(spark, data_dir, state).totals
+    """The tally job: totals per (state, color), largest first, which it
+    returns; the number of groups and the one state's totals (a few rows)
+    are computed from the same cached totals and logged."""
+    report = tally_report_parts(spark, data_dir, state)
+    with cached(report.grouped):
+        n_groups = report.group_count.collect()[0].n_rows
+        state_rows = [(r.color, r.total) for r in report.state_totals.collect()]
+    log.info("tally groups: %d; totals for %s: %s", n_groups, state, state_rows)
+    return report.totals
 
 
 def tally_report_parts(spark: SparkSession, data_dir: str, state: str = "CA") -> tallies.TallyReport:
