@@ -15,14 +15,23 @@ from storelens.session import checkpointed
 
 
 def customer_lifetime_summary(purchases: DataFrame) -> DataFrame:
+    """One profile row per buyer.  Rows are first combined per (customer,
+    product) and then per customer, so counting distinct products needs no
+    row expansion and each shuffle carries compact partial rows."""
     priced = order_totals(purchases)
     dated = iso_date("order_date")
-    return priced.groupBy("customer_id").agg(
-        F.min(dated).alias("first_order_date"),
-        F.max(dated).alias("last_order_date"),
-        F.count(F.lit(1)).alias("n_orders"),
-        F.count_distinct("product_id").alias("n_products"),
-        exact_sum("total_price").cast("double").alias("total_paid"),
+    per_product = priced.groupBy("customer_id", "product_id").agg(
+        F.min(dated).alias("_first"),
+        F.max(dated).alias("_last"),
+        F.count(F.lit(1)).alias("_n"),
+        exact_sum("total_price").alias("_paid"),
+    )
+    return per_product.groupBy("customer_id").agg(
+        F.min("_first").alias("first_order_date"),
+        F.max("_last").alias("last_order_date"),
+        F.sum("_n").alias("n_orders"),
+        F.count(F.lit(1)).alias("n_products"),
+        F.sum("_paid").cast("double").alias("total_paid"),
     )
 
 
