@@ -29,17 +29,25 @@ def row_fingerprint(df: DataFrame):
 def duplicate_purchases(purchases: DataFrame) -> DataFrame:
     """Orders delivered more than once, with their distinct versions.
 
-    One aggregation by order id; versions are counted on row fingerprints,
-    so the shuffle carries a 32-byte digest per row instead of whole rows
-    (comments can be tens of kilobytes)."""
-    return (
+    Versions are told apart by row fingerprints, so the shuffles carry a
+    32-byte digest per row instead of whole rows (comments can be tens of
+    kilobytes).  Rows are combined per (order, version), then per order."""
+    per_version = (
         purchases.select("order_id", "received_at", row_fingerprint(purchases).alias("_version"))
-        .groupBy("order_id")
+        .groupBy("order_id", "_version")
+        .agg(
+            F.count(F.lit(1)).alias("_n"),
+            F.min("received_at").alias("_first"),
+            F.max("received_at").alias("_last"),
+        )
+    )
+    return (
+        per_version.groupBy("order_id")
         .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("_version").alias("n_versions"),
-            F.min("received_at").alias("first_received_at"),
-            F.max("received_at").alias("last_received_at"),
+            F.sum("_n").alias("n_rows"),
+            F.count(F.lit(1)).alias("n_versions"),
+            F.min("_first").alias("first_received_at"),
+            F.max("_last").alias("last_received_at"),
         )
         .where(F.col("n_rows") > 1)
     )
