@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import exact_sum
 from storelens.functions.parsing import iso_date
-from storelens.operators.ranking import rank_counts
+from storelens.operators.ranking import rank_counts_many
 from storelens.operators.sales import order_totals
 from storelens.session import checkpointed
 
@@ -115,9 +115,11 @@ def customer_rfm_scores(purchases: DataFrame, as_of: str | dt.date = "2025-12-31
     )
     # One row per customer, read by all three rank counts: store it once.
     per_customer = checkpointed(per_customer)
-    scored = rank_counts(per_customer, "recency_days", "_r_beaten", "_n", descending=True)
-    scored = rank_counts(scored.drop("_n"), "frequency", "_f_beaten", "_n")
-    scored = rank_counts(scored.drop("_n"), "monetary", "_m_beaten", "_n")
+    scored = rank_counts_many(
+        per_customer,
+        [("recency_days", "_r_beaten", True), ("frequency", "_f_beaten", False), ("monetary", "_m_beaten", False)],
+        "_n",
+    )
 
     def score(beaten: str):
         return (F.floor(F.col(beaten) * 5 / F.col("_n")) + 1).cast("int")

@@ -60,3 +60,17 @@ def test_rank_counts_brute_force(skewed):
     for r in desc:
         if r.v is not None:
             assert r.above == sum(1 for x in present if x > r.v)
+
+
+def test_rank_counts_many_equals_single(skewed):
+    from storelens.operators.ranking import rank_counts_many
+
+    spec = [("v", "below_v", False), ("t", "above_t", True), ("k", "below_k", False)]
+    got = rank_counts_many(skewed, spec, "n", partitions=5)
+    one = rank_counts(skewed, "v", "below_v", "n", partitions=5)
+    one = rank_counts(one, "t", "above_t", "_n1", descending=True, partitions=5).drop("_n1")
+    one = rank_counts(one, "k", "below_k", "_n2", partitions=5).drop("_n2")
+    cols = ["id", "below_v", "above_t", "below_k", "n"]
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
+        map(tuple, one.select(*cols).collect()), key=str
+    )
