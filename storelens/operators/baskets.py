@@ -57,6 +57,13 @@ def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block:
     every_block = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
     left = sized.select("customer_id", F.col("product_id").alias("product_a"), F.col("_blk").alias("_i"), every_block.alias("_j"))
     right = sized.select("customer_id", F.col("product_id").alias("product_b"), every_block.alias("_i"), F.col("_blk").alias("_j"))
+    # The join emits far more rows than it reads, so its partition count is
+    # fixed here: adaptive execution would otherwise merge the (small) inputs
+    # into a few partitions and leave all pair emission to a few tasks.
+    n = int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    join_keys = ["customer_id", "_i", "_j"]
+    left = left.repartition(n, *join_keys)
+    right = right.repartition(n, *join_keys)
     ordinary_pairs = (
         left.join(right, ["customer_id", "_i", "_j"])
         .where(F.col("product_a") < F.col("product_b"))
@@ -67,19 +74,20 @@ def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block:
     if heavy_found == 0:
         return candidates.select("product_a", "product_b", F.col("_ordinary").alias("n_customers"))
 
+    # Each candidate meets the heavy buyers of its first product; a second
+    # lookup marks those who also bought the second one.  The candidates are
+    # read once, and each carries at most H heavy rows.
     heavy_baskets = baskets.join(F.broadcast(heavy), "customer_id")
-    via_a = candidates.join(
-        heavy_baskets.select(F.col("product_id").alias("product_a"), F.col("customer_id").alias("_h")), "product_a"
+    buyers_a = heavy_baskets.select(F.col("product_id").alias("product_a"), F.col("customer_id").alias("_h"))
+    buyers_b = heavy_baskets.select(
+        F.col("product_id").alias("product_b"), F.col("customer_id").alias("_h"), F.lit(1).alias("_hit")
     )
-    shared = via_a.join(
-        heavy_baskets.select(F.col("product_id").alias("product_b"), F.col("customer_id").alias("_h")),
-        ["product_b", "_h"],
-        "left_semi",
-    )
-    heavy_counts = shared.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("_heavy"))
-    total = F.col("_ordinary") + F.coalesce(F.col("_heavy"), F.lit(0))
-    return (
-        candidates.join(heavy_counts, ["product_a", "product_b"], "left")
-        .select("product_a", "product_b", total.alias("n_customers"))
-        .where(F.col("n_customers") >= min_customers)
+    counted = (
+        candidates.join(buyers_a, "product_a", "left")
+        .join(buyers_b, ["product_b", "_h"], "left")
+        .groupBy("product_a", "product_b", "_ordinary")
+        .agg(F.count("_hit").alias("_heavy"))
     )
+    return counted.select(
+        "product_a", "product_b", (F.col("_ordinary") + F.col("_heavy")).alias("n_customers")
+    ).where(F.col("n_customers") >= min_customers)
