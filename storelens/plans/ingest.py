@@ -56,7 +56,7 @@ def app_reviews_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
 PURCHASE_COLUMNS = [c.split()[0] for c in SCHEMAS["purchases"].split(", ")]
 
 
-def upsert_purchases(spark: SparkSession, batch: DataFrame, root: str, n_buckets: int = 64) -> DataFrame:
+def upsert_purchases(spark: SparkSession, batch: DataFrame, root: str, n_buckets: int = 16) -> DataFrame:
     """Merge a batch of purchase rows into the table at ``root`` that holds the
     latest version (greatest ``received_at``) of each order.
 

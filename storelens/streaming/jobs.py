@@ -195,8 +195,9 @@ def start_hourly_tallies(
     Rows up to ``lateness`` older than the newest row seen still count; a
     window's state is dropped once the watermark passes its end, at which
     point the value in the table is final.  The table is bucketed by the
-    window's calendar day, so a micro-batch rewrites only the recent days it
-    changed, however long the stream has run."""
+    window's calendar month, so a micro-batch (whose rows are at most a few
+    days late) rewrites one or two recent months, however long the stream has
+    run."""
     rows = (
         _stream(spark, source, "candy_tallies", max_files)
         .withColumn("_event", wall_clock_instant("recorded_at"))
@@ -214,13 +215,13 @@ def start_hourly_tallies(
     writer = (
         windows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_sink(table, ["window_start", "state"], WINDOWS_SCHEMA, 0, _day_bucket()))
+        .foreachBatch(_replace_sink(table, ["window_start", "state"], WINDOWS_SCHEMA, 0, _month_bucket()))
     )
     return _run(writer, trigger)
 
 
-def _day_bucket():
-    return F.datediff(F.to_date("window_start"), F.lit("1970-01-01").cast("date"))
+def _month_bucket():
+    return F.year("window_start") * 12 + F.month("window_start")
 
 
 def read_hourly_tallies(spark: SparkSession, table: str) -> DataFrame:
