@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -74,3 +76,32 @@ def test_rank_counts_many_equals_single(skewed):
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == sorted(
         map(tuple, one.select(*cols).collect()), key=str
     )
+
+
+rows_strategy = st.lists(
+    st.tuples(
+        st.sampled_from([0, 0, 0, 1, 2, 3]),  # key 0 is hot
+        st.integers(0, 5),
+        st.one_of(st.none(), st.integers(-9, 9)),
+    ),
+    min_size=1,
+    max_size=120,
+)
+
+
+@settings(max_examples=12, deadline=None)
+@given(rows_strategy, st.integers(1, 9))
+def test_ordered_sequence_property(spark, raw, partitions):
+    rows = [(k, t, i, v) for i, (k, t, v) in enumerate(raw)]
+    df = spark.createDataFrame(rows, "k long, t int, id long, v int")
+    got = ordered_sequence(df, "k", [F.col("t"), F.col("id")], carry=["v"], partitions=partitions)
+    by_key = {}
+    for k, t, i, v in sorted(rows, key=lambda r: (r[0], r[1], r[2])):
+        by_key.setdefault(k, []).append((t, i, v))
+    want = set()
+    for k, seq in by_key.items():
+        for pos, (t, i, v) in enumerate(seq):
+            prev_v = seq[pos - 1][2] if pos > 0 else None
+            next_v = seq[pos + 1][2] if pos + 1 < len(seq) else None
+            want.add((k, t, i, v, pos + 1, prev_v, next_v))
+    assert set(map(tuple, got.collect())) == want
