@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 
 def exact_sum_decimal(c: Column | str, scale: int) -> Column:
+    """Exact sum of the values taken as ``decimal(38, scale)``; NULL when all are NULL."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(f"decimal(38,{scale})"))
 

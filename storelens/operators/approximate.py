@@ -25,12 +25,14 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_product_reach(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct buyers per product: one HyperLogLog++ sketch per product."""
     return purchases.groupBy("product_id").agg(
         F.approx_count_distinct("customer_id", rsd).alias("n_customers_approx")
     )
 
 
 def approx_monthly_buyers(purchases: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct buyers per ``yyyy-MM`` month (NULL for undated rows)."""
     return purchases.groupBy(month_label("order_date").alias("month")).agg(
         F.approx_count_distinct("customer_id", rsd).alias("n_buyers_approx")
     )

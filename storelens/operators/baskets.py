@@ -29,6 +29,8 @@ from storelens.session import checkpointed
 
 
 def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block: int = 256) -> DataFrame:
+    """Unordered product pairs (``product_a < product_b``) with at least
+    ``min_customers`` distinct common buyers; exact, see the module notes."""
     baskets = purchases.select("customer_id", "product_id").distinct()
     popular = (
         baskets.groupBy("product_id")

@@ -52,6 +52,7 @@ def fill_rating(apps: DataFrame, default: float = 0.0) -> DataFrame:
 
 
 def fill_type(apps: DataFrame, default: str = "Unknown") -> DataFrame:
+    """A missing type becomes ``default``; every other value is kept."""
     return apps.withColumn("type", F.coalesce(F.col("type"), F.lit(default)))
 
 
@@ -96,10 +97,12 @@ def clean_catalog(apps: DataFrame, excluded: str = DEFAULT_EXCLUDED) -> DataFram
 
 
 def top_rated_apps(clean: DataFrame, min_rating: float = 4.5, tier: str = "Very high") -> DataFrame:
+    """Cleaned listings rated at least ``min_rating`` in download tier ``tier``."""
     return clean.where((F.col("rating") >= min_rating) & (F.col("download_tier") == tier))
 
 
 def free_popular_apps(clean: DataFrame, tier: str = "Very high") -> DataFrame:
+    """Cleaned listings of type 'Free' in download tier ``tier``; the price is not consulted."""
     return clean.where((F.col("type") == "Free") & (F.col("download_tier") == tier))
 
 
@@ -113,10 +116,12 @@ def cheap_apps(clean: DataFrame, max_price: float = 13, truncate: bool = False)
 
 
 def catalog_sample_keyed(clean: DataFrame, fraction: float = 0.1, seed: int = 123) -> DataFrame:
+    """The keyed, layout-free sample of the cleaned listing."""
     return keyed_sample(clean, "app_id", fraction, seed)
 
 
 def catalog_random_split(clean: DataFrame, weights=(0.1, 0.9), seed: int = 123) -> DataFrame:
+    """The first part of a seeded random split of the cleaned listing."""
     return random_split_part(clean, weights, seed, part=0)
 
 
@@ -142,6 +147,7 @@ def catalog_segments(clean: DataFrame) -> DataFrame:
 
 
 def duplicate_app_listings(apps: DataFrame) -> DataFrame:
+    """Names on two or more listings with their sorted ids and distinct rating texts."""
     return (
         apps.where(F.col("app").isNotNull())
         .groupBy("app")

@@ -31,6 +31,7 @@ def first_failure(rules: list[tuple[str, Column]]) -> Column:
 
 
 def purchase_rules() -> list[tuple[str, Column]]:
+    """Purchase checks in the order they are reported: date, quantity, price, discount."""
     q, p, d = F.col("quantity"), F.col("unit_price"), F.col("discount")
     return [
         ("bad_date", iso_date("order_date").isNotNull()),
@@ -66,6 +67,7 @@ LABELS = ("Positive", "Negative", "Neutral")
 
 
 def review_rules() -> list[tuple[str, Column]]:
+    """Review checks in order: real text, a known label, a polarity, label agreeing with it."""
     text, label, pol = F.col("translated_review"), F.col("sentiment"), F.col("sentiment_polarity")
     agrees = (
         ((label == "Positive") & (pol > 0))
@@ -81,4 +83,5 @@ def review_rules() -> list[tuple[str, Column]]:
 
 
 def check_reviews(reviews: DataFrame) -> DataFrame:
+    """Every review with ``reason``: NULL when valid, else the first failed rule."""
     return reviews.withColumn("reason", first_failure(review_rules()))

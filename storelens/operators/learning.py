@@ -26,6 +26,7 @@ HOLDOUT_MODULUS = 10
 
 
 def has_text(reviews: DataFrame) -> DataFrame:
+    """Reviews whose text is not NULL and not only white space."""
     return reviews.where(F.col("translated_review").isNotNull() & ~F.col("translated_review").rlike(r"^\s*$"))
 
 

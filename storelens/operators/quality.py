@@ -11,6 +11,7 @@ from storelens.operators.sales import shopper_keys
 
 
 def late_arrivals(purchases: DataFrame, max_days: int = 7) -> DataFrame:
+    """Dated rows whose arrival date is more than ``max_days`` after the order date."""
     dated = purchases.select(
         "order_id", "customer_id", iso_date("order_date").alias("order_date"), "received_at"
     ).where(F.col("order_date").isNotNull())
@@ -54,6 +55,7 @@ def duplicate_purchases(purchases: DataFrame) -> DataFrame:
 
 
 def orphan_purchases(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Rows whose product or customer is unknown, with a flag for each."""
     known_products = products.select("product_id", F.lit(True).alias("_kp")).distinct()
     known_customers = shopper_keys(shoppers).select("customer_id", F.lit(True).alias("_kc")).distinct()
     flagged = (
@@ -73,6 +75,7 @@ def orphan_purchases(purchases: DataFrame, products: DataFrame, shoppers: DataFr
 
 
 def customers_without_orders(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Shoppers whose id, read as an integer, never appears in purchases."""
     buyers = purchases.select("customer_id").distinct()
     keyed = shoppers.select(
         "customer_id", "name", F.trim("customer_id").try_cast("bigint").alias("_id")
@@ -83,6 +86,7 @@ def customers_without_orders(shoppers: DataFrame, purchases: DataFrame) -> DataF
 
 
 def product_price_stats(purchases: DataFrame) -> DataFrame:
+    """Count, min, max, exact mean and median of the non-NULL unit prices per product."""
     p = F.col("unit_price")
     return purchases.groupBy("product_id").agg(
         F.count(p).alias("n_prices"),

@@ -17,6 +17,7 @@ NON_LETTERS = r"[^\p{L}]+"
 
 
 def app_sentiment_summary(reviews: DataFrame) -> DataFrame:
+    """Per app name: all reviews, reviews per label and the exact mean polarity."""
     s = F.col("sentiment")
     return reviews.groupBy("app").agg(
         F.count(F.lit(1)).alias("n_reviews"),
@@ -69,6 +70,7 @@ def review_words(reviews: DataFrame) -> DataFrame:
 
 
 def review_word_counts(reviews: DataFrame) -> DataFrame:
+    """Per (label, word): occurrences, and reviews containing the word."""
     per_review = review_words(reviews).groupBy("sentiment", "review_id", "word").agg(
         F.count(F.lit(1)).alias("_n")
     )

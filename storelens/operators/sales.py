@@ -65,10 +65,12 @@ def with_customers(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
 
 
 def customer_spend(priced: DataFrame) -> DataFrame:
+    """Exact total of the priced rows per customer; NULL when all totals are NULL."""
     return priced.groupBy("customer_id").agg(exact_sum("total_price").cast("double").alias("total_paid"))
 
 
 def product_popularity(purchases: DataFrame) -> DataFrame:
+    """Rows per product, most first, ties by ascending product id."""
     return (
         purchases.groupBy("product_id")
         .agg(F.count(F.lit(1)).alias("times_ordered"))
@@ -77,11 +79,13 @@ def product_popularity(purchases: DataFrame) -> DataFrame:
 
 
 def most_ordered_product(purchases: DataFrame) -> DataFrame:
+    """The product with most rows, smallest id on a tie (planned as a top-k)."""
     counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("times_ordered"))
     return counts.orderBy(F.col("times_ordered").desc(), F.col("product_id").asc()).limit(1)
 
 
 def mean_age_by_province(shoppers: DataFrame) -> DataFrame:
+    """Mean numeric age per upper-cased province over all shoppers, half-even."""
     return (
         shoppers.groupBy(F.upper("province").alias("province"))
         .agg(F.bround(F.avg(number("age")), 2).alias("mean_age"))
@@ -106,6 +110,7 @@ def orders_per_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def units_per_product(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Units per known product and its category, summed per product before the join."""
     return (
         _per_product(purchases)
         .join(products.select("product_id", "category"), "product_id")
@@ -129,10 +134,12 @@ def category_ranking(purchases: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def top_products_per_category(purchases: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
+    """Rows of the category ranking with position at most ``k``."""
     return category_ranking(purchases, products).where(F.col("position") <= k)
 
 
 def monthly_spend(priced: DataFrame) -> DataFrame:
+    """Exact spend per (``yyyy-MM`` month, customer); undated rows form a NULL month."""
     return priced.groupBy(month_label("order_date").alias("month"), "customer_id").agg(
         exact_sum("total_price").cast("double").alias("spent")
     )
@@ -156,10 +163,12 @@ def running_spend(priced: DataFrame) -> DataFrame:
 
 
 def orders_per_customer(purchases: DataFrame) -> DataFrame:
+    """Rows per customer."""
     return purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("n_orders"))
 
 
 def product_revenue(priced: DataFrame) -> DataFrame:
+    """Exact revenue per product, rounded half up."""
     return priced.groupBy("product_id").agg(
         half_up(exact_sum("total_price")).cast("double").alias("revenue")
     )
@@ -183,6 +192,7 @@ def buyers_by_province(purchases: DataFrame, shoppers: DataFrame, per_customer:
 
 
 def orders_per_month(purchases: DataFrame) -> DataFrame:
+    """Rows per month number (years pooled), in month order; undated rows are NULL."""
     return (
         purchases.groupBy(F.month(iso_date("order_date")).alias("month"))
         .agg(F.count(F.lit(1)).alias("n_orders"))
@@ -192,6 +202,7 @@ def orders_per_month(purchases: DataFrame) -> DataFrame:
 
 
 def product_reach(purchases: DataFrame) -> DataFrame:
+    """Exact distinct buyers per product, largest first."""
     return (
         purchases.groupBy("product_id")
         .agg(F.count_distinct("customer_id").alias("n_customers"))
@@ -217,6 +228,7 @@ def purchase_cadence(purchases: DataFrame) -> DataFrame:
 
 
 def product_province_pairs(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """One (product as int, province) row per purchase row of a known customer."""
     return with_customers(purchases, shoppers).select(
         F.col("product_id").cast("int").alias("product_id"), "province"
     )
@@ -230,6 +242,7 @@ def product_province_pair_count(purchases: DataFrame, shoppers: DataFrame) -> Da
 
 
 def customer_spend_by_province(priced: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Buyers, rows and exact spend per province, from per-customer partial sums."""
     per_customer = priced.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("_n"), exact_sum("total_price").alias("_spent")
     )
@@ -245,6 +258,7 @@ def customer_spend_by_province(priced: DataFrame, shoppers: DataFrame) -> DataFr
 
 
 def category_monthly_revenue(priced: DataFrame, products: DataFrame) -> DataFrame:
+    """Rows and exact revenue per (category, month), from per-product partial sums."""
     per_product_month = priced.groupBy("product_id", month_label("order_date").alias("month")).agg(
         F.count(F.lit(1)).alias("_n"), exact_sum("total_price").alias("_rev")
     )
@@ -256,6 +270,7 @@ def category_monthly_revenue(priced: DataFrame, products: DataFrame) -> DataFram
 
 
 def province_category_units(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """Units and rows per (province, category), from per-(customer, product) sums."""
     pairs = purchases.groupBy("customer_id", "product_id").agg(
         F.sum("quantity").alias("_units"), F.count(F.lit(1)).alias("_n")
     )

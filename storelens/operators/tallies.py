@@ -40,17 +40,20 @@ def tally_totals(tallies: DataFrame) -> DataFrame:
 
 
 def state_tally(tallies: DataFrame, state: str = "CA") -> DataFrame:
+    """Totals per colour of the rows whose state equals ``state`` exactly."""
     return _totals(keep_equal(tallies, "state", state), "state", "color").orderBy(
         F.col("total").desc_nulls_last(), "color"
     )
 
 
 def tally_group_count(tallies: DataFrame) -> DataFrame:
+    """The number of distinct exact (state, color) pairs."""
     groups = tallies.select("state", "color").distinct()
     return groups.agg(F.count(F.lit(1)).alias("n_rows"))
 
 
 def top_tallies(tallies: DataFrame, k: int = 60) -> DataFrame:
+    """The first ``k`` totals by total (NULL last), then state and colour."""
     return (
         _totals(tallies, "state", "color")
         .orderBy(F.col("total").desc_nulls_last(), "state", "color")
@@ -59,6 +62,7 @@ def top_tallies(tallies: DataFrame, k: int = 60) -> DataFrame:
 
 
 def state_top_colors(tallies: DataFrame, state: str = "CA", k: int = 10) -> DataFrame:
+    """The first ``k`` colour totals of one state, by total (NULL last) then colour."""
     return (
         _totals(keep_equal(tallies, "state", state), "state", "color")
         .orderBy(F.col("total").desc_nulls_last(), "color")
@@ -75,6 +79,7 @@ def tidy_spelling(tallies: DataFrame) -> DataFrame:
 
 
 def tally_totals_normalized(tallies: DataFrame) -> DataFrame:
+    """Totals per tidied (state, color): trimmed, state upper-cased, colour capitalised."""
     return _totals(tidy_spelling(tallies), "state", "color")
 
 

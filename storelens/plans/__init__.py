@@ -17,5 +17,6 @@ def expected_sql(name: str) -> str:
 
 
 def expected_sql_names() -> list[str]:
+    """Names of the jobs that have an SQL statement of their result."""
     folder = resources.files(__package__).joinpath("sql")
     return sorted(p.name[:-4] for p in folder.iterdir() if p.name.endswith(".sql"))

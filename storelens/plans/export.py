@@ -79,11 +79,14 @@ def export_sales_reports(
 
 
 def read_export(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    """Read one exported report folder back with that report's schema."""
     header, schema = EXPORTS[name]
     return read_csv_back(spark, f"{out_dir}/{name}", schema, header)
 
 
 def sales_reports_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Export the category ranking, running spend and order history as CSV folders;
+    returns the rows written per folder."""
     out = out_dir or fresh_dir(spark, "sales-reports")
     return export_sales_reports(
         read_table(spark, data_dir, "purchases"),

@@ -30,10 +30,12 @@ def review_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def customer_segments_kmeans(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """Customers grouped into ``k`` k-means segments by order count, spend and cadence."""
     return learning.customer_segments_kmeans(read_table(spark, data_dir, "purchases"), k)
 
 
 def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month's units per category from the monthly history (seasonal with growth)."""
     return learning.category_demand_forecast(
         read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products")
     )

@@ -32,6 +32,7 @@ SCHEMAS: dict[str, str] = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where table ``name`` lives in the folder ``data_dir``."""
     if "://" in data_dir:
         return data_dir.rstrip("/") + f"/{name}.parquet"
     return os.path.join(data_dir, f"{name}.parquet")

@@ -82,6 +82,7 @@ def _write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def bucket_of(key: str | list[str], n_buckets: int) -> Column:
+    """Hash bucket of one or more key columns, 0 to ``n_buckets - 1``."""
     keys = [key] if isinstance(key, str) else list(key)
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(n_buckets)).cast("int")
 

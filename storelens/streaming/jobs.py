@@ -93,6 +93,7 @@ def start_purchases_ingest(
 
 
 def read_purchases_table(spark: SparkSession, table: str) -> DataFrame:
+    """The rows the ingest stream has committed to ``table``."""
     return spark.read.schema(SCHEMAS["purchases"]).parquet(table)
 
 
@@ -136,6 +137,7 @@ def start_daily_revenue(
 
 
 def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
+    """The newest daily revenue: ``order_day, n_orders, revenue``."""
     rows = versioned.read_version(spark, versioned.latest_version(spark, table), DAILY_SCHEMA)
     return rows.select(
         "order_day",
@@ -173,6 +175,7 @@ def start_tally_totals(
 
 
 def read_tally_totals(spark: SparkSession, table: str) -> DataFrame:
+    """The newest running totals per (state, color)."""
     return versioned.read_version(spark, versioned.latest_version(spark, table), TOTALS_SCHEMA)
 
 
@@ -225,4 +228,5 @@ def _month_bucket():
 
 
 def read_hourly_tallies(spark: SparkSession, table: str) -> DataFrame:
+    """The newest hourly totals per (window_start, state)."""
     return versioned.read_version(spark, versioned.latest_version(spark, table), WINDOWS_SCHEMA)
