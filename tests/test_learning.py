@@ -51,3 +51,42 @@ def test_forecast_one_row_per_category(spark, sf001):
     cats = products.select("category").distinct().count()
     assert fc.count() <= cats
     assert fc.where(F.col("units_forecast") < 0).count() == 0
+
+
+def test_forecast_matches_a_direct_computation(spark, sf001):
+    import duckdb
+
+    purchases = read_table(spark, sf001, "purchases")
+    products = read_table(spark, sf001, "products")
+    got = {r.category: (r.forecast_month, r.units_forecast, r.method) for r in learning.category_demand_forecast(purchases, products).collect()}
+    monthly = duckdb.sql(
+        f"""
+        SELECT pr.category, date_trunc('month', TRY_CAST(p.order_date AS DATE)) AS m, SUM(p.quantity) AS u
+        FROM read_parquet('{sf001}/purchases.parquet') p JOIN read_parquet('{sf001}/products.parquet') pr USING (product_id)
+        WHERE regexp_full_match(p.order_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND TRY_CAST(p.order_date AS DATE) IS NOT NULL
+        GROUP BY 1, 2
+        """
+    ).fetchall()
+    series = {}
+    for cat, m, u in monthly:
+        series.setdefault(cat, {})[(m.year, m.month)] = u or 0
+
+    def shift(ym, k):
+        y, mo = ym
+        idx = y * 12 + (mo - 1) + k
+        return (idx // 12, idx % 12 + 1)
+
+    for cat, s in series.items():
+        nxt = shift(max(s), 1)
+        same = s.get(shift(nxt, -12))
+        last12 = sum(s.get(shift(nxt, -i), 0) for i in range(1, 13))
+        prev12 = sum(s.get(shift(nxt, -i), 0) for i in range(13, 25))
+        last3 = sum(s.get(shift(nxt, -i), 0) for i in range(1, 4)) / 3.0
+        if same and last12 > 0 and prev12 > 0:
+            want = (round(same * last12 / prev12, 1), "seasonal_growth")
+        else:
+            want = (round(last3, 1), "recent_mean")
+        month, value, method = got[cat]
+        assert month == f"{nxt[0]:04d}-{nxt[1]:02d}"
+        assert method == want[1] and abs(value - want[0]) <= 0.05 + 1e-9
+    assert set(got) == set(series)
