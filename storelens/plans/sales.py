@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.operators import analytics, approximate, baskets, history, layout, quality, sales
+from storelens.sources.files import sql_over_views
 from storelens.sources.tables import read_table
 
 
@@ -248,3 +249,16 @@ def province_monthly_spend_rollup(spark: SparkSession, data_dir: str) -> DataFra
     return sales.province_monthly_spend_rollup(
         sales.order_totals(_purchases(spark, data_dir)), _shoppers(spark, data_dir)
     )
+
+
+def sql_report(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
+    """Run a Spark SQL ``query`` over the shop's tables as views: ``purchases``
+    (priced, with ``total_price``), ``products`` and ``shoppers`` (province
+    upper-cased).  Each call replaces those view names."""
+    return sql_over_views(
+        spark,
+        query,
+        purchases=sales.order_totals(_purchases(spark, data_dir)),
+        products=_products(spark, data_dir),
+        shoppers=sales.normalize_province(_shoppers(spark, data_dir)),
+    )

@@ -38,3 +38,22 @@ def test_sql_over_views(spark):
     a = spark.createDataFrame([(1,), (2,)], "x int")
     out = files.sql_over_views(spark, "SELECT sum(x) AS s FROM nums", nums=a)
     assert out.collect()[0].s == 3
+
+
+def test_sql_report_over_the_shop_tables(spark, odd_dir):
+    from storelens.plans import sales
+
+    def rows(df):
+        return sorted(map(tuple, df.collect()), key=str)
+
+    per_customer = sales.sql_report(
+        spark, odd_dir, "SELECT customer_id, COUNT(*) AS n_orders FROM purchases GROUP BY customer_id"
+    )
+    assert rows(per_customer) == rows(sales.orders_per_customer(spark, odd_dir))
+    revenue = sales.sql_report(
+        spark,
+        odd_dir,
+        "SELECT product_id, CAST(ROUND(SUM(CAST(total_price AS DECIMAL(38,2))), 2) AS DOUBLE) AS revenue "
+        "FROM purchases GROUP BY product_id",
+    )
+    assert rows(revenue) == rows(sales.product_revenue(spark, odd_dir))
