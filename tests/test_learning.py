@@ -90,3 +90,12 @@ def test_forecast_matches_a_direct_computation(spark, sf001):
         assert month == f"{nxt[0]:04d}-{nxt[1]:02d}"
         assert method == want[1] and abs(value - want[0]) <= 0.05 + 1e-9
     assert set(got) == set(series)
+
+
+def test_segments_are_reproducible(spark, odd_dir):
+    purchases = read_table(spark, odd_dir, "purchases")
+    a = learning.customer_segments_kmeans(purchases, k=3).select("customer_id", "segment")
+    b = learning.customer_segments_kmeans(purchases, k=3).select("customer_id", "segment")
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
+    sizes = [r["count"] for r in a.groupBy("segment").count().collect()]
+    assert len(sizes) == 3 and min(sizes) > 0
