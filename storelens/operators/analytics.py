@@ -51,10 +51,12 @@ def cohort_retention(purchases: DataFrame) -> DataFrame:
     counts = with_cohort.groupBy(F.date_format("_c", "yyyy-MM").alias("cohort_month"), since.alias("months_since")).agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    sizes = counts.where(F.col("months_since") == 0).select(
-        "cohort_month", F.col("active_customers").alias("cohort_size")
+    # A cohort's size is its month-0 count; each cohort has one row per
+    # month, so this window holds a few dozen rows at most.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
     )
-    return counts.join(sizes, "cohort_month")
+    return counts.withColumn("cohort_size", size)
 
 
 def daily_revenue(purchases: DataFrame) -> DataFrame:
