@@ -23,6 +23,11 @@ from storelens.sources.tables import SCHEMAS
 
 DEFAULT_TRIGGER = {"availableNow": True}
 
+# Files read per micro-batch at most, so a backlog (after an outage, or the
+# first start on a long feed) is worked off in bounded batches instead of one
+# huge one.  ``availableNow`` still drains everything, batch after batch.
+MAX_FILES_PER_BATCH = 1000
+
 
 def wall_clock_instant(column: str):
     """A wall-clock ``timestamp_ntz`` read as UTC, as the instant Structured
@@ -65,7 +70,7 @@ def start_purchases_ingest(
     table: str,
     late_tolerance: str = "7 days",
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Append each distinct purchase row to ``table`` exactly once.
 
@@ -108,7 +113,7 @@ def start_daily_revenue(
     checkpoint: str,
     table: str,
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
     n_buckets: int = 16,
 ) -> StreamingQuery:
     """Keep per-day order counts and exact revenue up to date.
@@ -157,7 +162,7 @@ def start_tally_totals(
     checkpoint: str,
     table: str,
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
     n_buckets: int = 16,
 ) -> StreamingQuery:
     """Running totals per exact (state, color), published after each batch."""
@@ -191,7 +196,7 @@ def start_hourly_tallies(
     table: str,
     lateness: str = "3 days",
     trigger: dict | None = None,
-    max_files: int | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Candy totals per state in tumbling one-hour event-time windows.
 

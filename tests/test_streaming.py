@@ -81,3 +81,13 @@ def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
     replay = spark.createDataFrame([("CA", "Red", 999)], jobs.TOTALS_SCHEMA)
     sink(replay, 0)
     assert {r.total for r in jobs.read_tally_totals(spark, out).collect()} == {5}
+
+
+def test_one_file_per_batch_gives_the_same_answer(spark, tmp_path):
+    out = run_in_batches(spark, tmp_path, PURCHASES, "purchases", jobs.start_daily_revenue, max_files=1)
+    everything = spark.createDataFrame([r for b in PURCHASES for r in b], SCHEMAS["purchases"])
+    want = analytics.rolling_daily_revenue(everything).drop("revenue_7d")
+    assert same(jobs.read_daily_revenue(spark, out), want)
+    ingested = run_in_batches(spark, tmp_path / "ingest", PURCHASES, "purchases", jobs.start_purchases_ingest, max_files=1)
+    rows = jobs.read_purchases_table(spark, ingested).collect()
+    assert sorted((r.order_id, r.quantity) for r in rows) == [(1, 2), (1, 3), (2, 1), (3, None), (4, 1)]
