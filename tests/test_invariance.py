@@ -32,3 +32,37 @@ def test_same_rows_under_other_settings(spark, odd_dir, job):
     finally:
         for k, v in previous.items():
             spark.conf.set(k, v)
+
+
+TIME_JOBS = [sales.late_arrivals, sales.order_gaps, sales.rolling_daily_revenue, sales.cohort_retention, sales.customer_rfm_scores]
+
+
+@pytest.mark.parametrize("job", TIME_JOBS, ids=lambda j: j.__name__)
+def test_same_rows_in_another_time_zone(spark, odd_dir, job):
+    baseline = rows(job(spark, odd_dir))
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        assert rows(job(spark, odd_dir)) == baseline
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_hourly_stream_ignores_the_time_zone(spark, tmp_path):
+    import datetime as dt
+
+    from storelens.sources.tables import SCHEMAS
+    from storelens.streaming import jobs
+
+    # Made-up tallies around a daylight-saving change in the session zone.
+    rows_in = [(1, "CA", "Red", 5, dt.datetime(2024, 4, 7, 2, 30)), (2, "CA", "Red", 7, dt.datetime(2024, 4, 7, 3, 10))]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+        source, checkpoint, table = (str(tmp_path / n) for n in ("s", "c", "t"))
+        spark.createDataFrame(rows_in, SCHEMAS["candy_tallies"]).write.parquet(source)
+        jobs.start_hourly_tallies(spark, source, checkpoint, table).awaitTermination()
+        got = {(r.window_start, r.total) for r in jobs.read_hourly_tallies(spark, table).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert got == {(dt.datetime(2024, 4, 7, 2, 0), 5), (dt.datetime(2024, 4, 7, 3, 0), 7)}
