@@ -66,3 +66,25 @@ def test_hourly_stream_ignores_the_time_zone(spark, tmp_path):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert got == {(dt.datetime(2024, 4, 7, 2, 0), 5), (dt.datetime(2024, 4, 7, 3, 0), 7)}
+
+
+def test_last_running_total_equals_customer_spend(spark, odd_dir):
+    running = sales.running_spend(spark, odd_dir).collect()
+    last = {}
+    for r in running:  # ordered by customer, then month
+        last[r.customer_id] = r.cumulative_spent
+    spend = {r.customer_id: r.total_paid for r in sales.customer_spend(spark, odd_dir).collect()}
+    assert last == spend
+
+
+def test_next_delta_is_minus_the_following_previous_delta(spark, odd_dir):
+    history = sales.order_history(spark, odd_dir).collect()  # ordered by customer, order_seq
+    for a, b in zip(history, history[1:]):
+        if a.customer_id == b.customer_id:
+            assert b.order_seq == a.order_seq + 1
+            if a.delta_next is None:
+                assert b.delta_prev is None
+            else:
+                assert a.delta_next == -b.delta_prev
+        else:
+            assert a.delta_next is None and b.delta_prev is None and b.order_seq == 1
