@@ -59,21 +59,25 @@ def tier_review_sentiment(clean_apps: DataFrame, reviews: DataFrame) -> DataFram
     )
 
 
-def review_words(reviews: DataFrame) -> DataFrame:
-    """One row per word occurrence: ``review_id, sentiment, word``."""
-    words = F.split(F.lower(F.col("translated_review")), NON_LETTERS)
-    return (
-        reviews.where(F.col("translated_review").isNotNull() & F.col("sentiment").isNotNull())
-        .select("review_id", "sentiment", F.explode(words).alias("word"))
-        .where(F.length("word") > 0)
-    )
-
-
 def review_word_counts(reviews: DataFrame) -> DataFrame:
-    """Per (label, word): occurrences, and reviews containing the word."""
-    per_review = review_words(reviews).groupBy("sentiment", "review_id", "word").agg(
-        F.count(F.lit(1)).alias("_n")
+    """Per (label, word): occurrences, and reviews containing the word.
+
+    Each review contributes one row per word occurrence and one row per
+    distinct word (``array_distinct`` within the row), and a single
+    aggregation sums both: one shuffle, combined map-side, however common a
+    word is."""
+    kept = reviews.where(F.col("translated_review").isNotNull() & F.col("sentiment").isNotNull()).select(
+        "sentiment", F.split(F.lower(F.col("translated_review")), NON_LETTERS).alias("_words")
+    )
+    occurrences = kept.select(
+        "sentiment", F.explode("_words").alias("word"), F.lit(1).alias("_occ"), F.lit(0).alias("_rev")
+    )
+    presence = kept.select(
+        "sentiment", F.explode(F.array_distinct("_words")).alias("word"), F.lit(0).alias("_occ"), F.lit(1).alias("_rev")
     )
-    return per_review.groupBy("sentiment", "word").agg(
-        F.sum("_n").alias("n_occurrences"), F.count(F.lit(1)).alias("n_reviews")
+    return (
+        occurrences.unionByName(presence)
+        .where(F.length("word") > 0)
+        .groupBy("sentiment", "word")
+        .agg(F.sum("_occ").cast("bigint").alias("n_occurrences"), F.sum("_rev").cast("bigint").alias("n_reviews"))
     )
