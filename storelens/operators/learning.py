@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from storelens.functions.money import exact_sum
 from storelens.functions.parsing import iso_date
 from storelens.operators.reviews import LABELS, NON_LETTERS
-from storelens.operators.sales import order_totals, purchase_cadence
+from storelens.operators.sales import order_totals
 
 # --- review sentiment -------------------------------------------------------------------
 
@@ -96,11 +96,24 @@ def review_sentiment_classifier(reviews: DataFrame, num_features: int = 1 << 18)
 
 
 def customer_features(purchases: DataFrame) -> DataFrame:
-    """Per customer: order rows, total paid and mean days between orders."""
-    spend = order_totals(purchases).groupBy("customer_id").agg(
-        F.coalesce(exact_sum("total_price").cast("double"), F.lit(0.0)).alias("total_paid")
+    """Per customer, from one aggregation: order rows, total paid (exact
+    cents, 0 when none) and the mean days between consecutive dated orders."""
+    priced = order_totals(purchases)
+    dated = iso_date("order_date")
+    agg = priced.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.count(dated).alias("_k"),
+        F.min(dated).alias("_first"),
+        F.max(dated).alias("_last"),
+        exact_sum("total_price").alias("_paid"),
+    )
+    gap = F.datediff("_last", "_first") / (F.col("_k") - 1)
+    return agg.select(
+        "customer_id",
+        "n_orders",
+        F.when(F.col("_k") >= 2, F.bround(gap, 2)).alias("mean_gap_days"),
+        F.coalesce(F.col("_paid").cast("double"), F.lit(0.0)).alias("total_paid"),
     )
-    return purchase_cadence(purchases).join(spend, "customer_id")
 
 
 def customer_segments_kmeans(purchases: DataFrame, k: int = 4, seed: int = 42) -> DataFrame:
