@@ -147,14 +147,20 @@ def catalog_segments(clean: DataFrame) -> DataFrame:
 
 
 def duplicate_app_listings(apps: DataFrame) -> DataFrame:
-    """Names on two or more listings with their sorted ids and distinct rating texts."""
-    return (
+    """Names on two or more listings with their sorted ids and distinct rating
+    texts.  Listings are combined per (name, rating) and then per name, so
+    counting distinct ratings needs no row expansion."""
+    per_rating = (
         apps.where(F.col("app").isNotNull())
-        .groupBy("app")
+        .groupBy("app", "rating")
+        .agg(F.count(F.lit(1)).alias("_n"), F.collect_list("app_id").alias("_ids"))
+    )
+    return (
+        per_rating.groupBy("app")
         .agg(
-            F.count(F.lit(1)).alias("n_listings"),
-            F.sort_array(F.collect_list("app_id")).alias("app_ids"),
-            F.count_distinct("rating").alias("n_distinct_ratings"),
+            F.sum("_n").alias("n_listings"),
+            F.sort_array(F.flatten(F.collect_list("_ids"))).alias("app_ids"),
+            F.count("rating").alias("n_distinct_ratings"),
         )
         .where(F.col("n_listings") >= 2)
     )
