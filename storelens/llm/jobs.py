@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import packing, token_files
+from storelens.llm import packing, quality, simhash, token_files
 from storelens.session import fresh_dir
 
 END_ID = 1
@@ -46,3 +46,16 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens: one row per piece, its ids as their CRC-32."""
     pieces = packing.pack_sequences(_documents(spark, data_dir), word_tokenizer(), END_ID)
     return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+
+
+def quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure every document once and judge it by the current quality policy."""
+    ledger = quality.with_ledger(_documents(spark, data_dir).select("doc_id", "text"))
+    measures = [f"ledger.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")]
+    return ledger.select("doc_id", *measures, (~quality.passes("base")).alias("base_failed"), quality.passes("v1").alias("kept"), "ledger.failures")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SimHash fingerprints (in hexadecimal) and the group of near copies that each document belongs to."""
+    found = simhash.near_copies(_documents(spark, data_dir))
+    return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
