@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import packing, quality, simhash, token_files
+from storelens.llm import packing, quality, repeats, simhash, token_counts, token_files
 from storelens.session import fresh_dir
 
 END_ID = 1
@@ -59,3 +59,16 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """SimHash fingerprints (in hexadecimal) and the group of near copies that each document belongs to."""
     found = simhash.near_copies(_documents(spark, data_dir))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bytes and tokens of every document, and whether it is longer than a context of 4096 tokens."""
+    counts = token_counts.count_tokens(_documents(spark, data_dir), tokenizer_file("piece_bpe_32k.model"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut passages of 35 words or more that occur more than once; per document, the words lost and a digest of the rest."""
+    cut = repeats.cut_repeats(_documents(spark, data_dir))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
