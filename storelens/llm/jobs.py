@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import packing, quality, repeats, simhash, token_counts, token_files
+from storelens.llm import chat, decontaminate, packing, quality, repeats, simhash, token_counts, token_files
 from storelens.session import fresh_dir
 
 END_ID = 1
@@ -69,6 +69,20 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut passages of 35 words or more that occur more than once; per document, the words lost and a digest of the rest."""
-    cut = repeats.cut_repeats(_documents(spark, data_dir))
-    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    cut = repeats.cut_repeats(_documents(spark, data_dir).select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("cut.text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return cut.select("doc_id", "cut.n_words", "cut.n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents against the benchmark: how many words lie in its passages, and a digest of the items found."""
+    found = decontaminate.find_contamination(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    digest = F.sha2(F.array_join("items", ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), decontaminate.contaminated().alias("contaminated")
+    )
+
+
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every logged conversation that no longer one continues, rendered as a training text."""
+    return chat.render(chat.full_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")))

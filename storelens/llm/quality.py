@@ -7,6 +7,7 @@ costs, follow from the bits alone, without reading a text again.
 
 from __future__ import annotations
 
+import re
 from typing import NamedTuple
 
 import numpy as np
@@ -14,9 +15,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from storelens.llm.text import Words, slices, split_words
+from storelens.llm.text import Words, append, split_words
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
@@ -98,25 +98,10 @@ def with_ledger(docs: DataFrame, text: str = "text", column: str = "ledger", rul
     windows that the text has more than once.  Rows are kept as they are, the
     other columns too; a column already named ``column`` is replaced.
     """
-    kept = [c for c in docs.columns if c != column]
-    at = kept.index(text)
-    names = [f"c{k}" for k in range(len(kept))] + list(MEASURES)
-    schema = StructType([*docs.select(kept).schema.fields])
-    renamed = StructType()
-    for name, field in zip(names, schema.fields):
-        renamed = renamed.add(name, field.dataType)
-    for name in MEASURES:
-        renamed = renamed.add(name, "long")
-
-    def run(batches):
-        for batch in slices(batches, at):
-            measures = [pa.array(x, pa.int64()) for x in _measured(batch.column(at))]
-            yield pa.RecordBatch.from_arrays([*batch.columns, *measures], names=names)
-
-    measured = docs.select(kept).toDF(*names[: len(kept)]).mapInArrow(run, renamed)
-    failures = sum((F.when(F.expr(r.fails), F.lit(1 << k).cast("long")).otherwise(F.lit(0)) for k, r in enumerate(rules)), F.lit(0).cast("long"))
-    ledger = F.struct(*MEASURES, failures.alias("failures")).alias(column)
-    return measured.select(*[F.col(n).alias(c) for n, c in zip(names, kept)], ledger)
+    measured = append(docs, [text], _measured, dict.fromkeys(MEASURES, "long"), column)
+    bits = [f"IF({rule.fails}, {1 << k}L, 0L)" for k, rule in enumerate(rules)]
+    named = re.sub(r"\b(" + "|".join(MEASURES) + r")\b", rf"`{column}`.\1", " | ".join(bits))
+    return measured.withColumn(column, F.col(column).withField("failures", F.expr(named)))
 
 
 def mask(policy: str | tuple[str, ...], rules: tuple[Rule, ...] = RULES) -> int:

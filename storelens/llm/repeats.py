@@ -18,11 +18,12 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.text import Words, blobs, map_batches, ranges, slices, split_words, stored
+from storelens.llm.text import Words, append, blobs, map_batches, ranges, slices, split_words, stored
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _SLOTS = 1 << 20
+PLACES, PLACES_KEY = "repeated places", "repeated places key"  # names that no table has
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -162,8 +163,11 @@ def _matched(docs: DataFrame, kind: str, size: int, anchors_only: bool, buckets:
     return map_batches(dealt, lookups, f"key {kind}, places binary")
 
 
-def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """(key, text, n_words, n_removed): each document without the words that a repeated window covers.
+def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, key: str = "doc_id", text: str = "text", column: str = "cut") -> DataFrame:
+    """``docs`` without the words that a repeated window covers.
+
+    The struct ``column`` has ``text``, what is left, ``n_words``, the words
+    there were, and ``n_removed``.  A column already named so is replaced.
 
     A window is ``length`` words in a row of one document; it is repeated if the
     same words also start anywhere else, in the same document or another.  All
@@ -176,32 +180,34 @@ def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, k
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     block, kind = (length + 1) // 2, docs.schema[key].dataType.simpleString()
-    docs = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    hits = stored(_matched(docs, kind, block, True, buckets), "block-hits")
-    slot = F.pmod(F.xxhash64("key"), F.lit(_SLOTS)).alias("slot")
-    slots = F.broadcast(hits.select(slot).distinct())  # at most _SLOTS rows
-    touched = docs.withColumn("slot", slot).join(slots, "slot", "left_semi").drop("slot")
-    others = docs.withColumn("slot", slot).join(slots, "slot", "left_anti").drop("slot")
+    docs = docs.drop(column)
+    texts_of = [F.col(key).alias("key"), F.col(text).alias("text")]
+    texts = docs.select(texts_of)
+    hits = stored(_matched(texts, kind, block, True, buckets), "block-hits")
+    slots = F.broadcast(hits.select(F.pmod(F.xxhash64("key"), F.lit(_SLOTS)).alias("slot")).distinct())  # at most _SLOTS rows
+    slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS))
+    touched = docs.join(slots, slot == slots["slot"], "left_semi")
+    others = docs.join(slots, slot == slots["slot"], "left_anti")
     per_document = hits.groupBy("key").agg(F.collect_list("places").alias("places"))  # no longer than the document
-    extended = _matched(touched.join(per_document, "key"), kind, length, False, buckets, around=block)
+    extended = _matched(touched.select(texts_of).join(per_document, "key"), kind, length, False, buckets, around=block)
     repeated = extended.groupBy("key").agg(F.collect_list("places").alias("places"))
 
-    def cut(batches):
-        for batch in slices(batches, 1):
-            out = {"key": batch.column(0), "text": [], "n_words": [], "n_removed": []}
-            for t, lists in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                words = t.encode().split() if t else []
-                edge = np.zeros(len(words) + 1, np.int64)
-                at = np.unique(np.frombuffer(b"".join(lists or []), "<u4")).astype(np.int64)
-                edge[at] += 1
-                edge[at + length] -= 1
-                gone = np.cumsum(edge[:-1]) > 0
-                removed = int(gone.sum())
-                out["text"].append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode() if removed else t)
-                out["n_words"].append(len(words))
-                out["n_removed"].append(removed)
-            yield out
-
-    whole = touched.join(repeated, "key", "left").unionByName(others, allowMissingColumns=True)
-    done = map_batches(whole.select("key", "text", "places"), cut, f"key {kind}, text string, n_words long, n_removed long")
-    return done.withColumnRenamed("key", key).withColumnRenamed("text", text)
+    def cut(texts, places):
+        left, n_words, n_removed = [], [], []
+        for t, lists in zip(texts.to_pylist(), places.to_pylist()):
+            words = t.encode().split() if t else []
+            edge = np.zeros(len(words) + 1, np.int64)
+            at = np.unique(np.frombuffer(b"".join(lists or []), "<u4")).astype(np.int64)
+            edge[at] += 1
+            edge[at + length] -= 1
+            gone = np.cumsum(edge[:-1]) > 0
+            removed = int(gone.sum())
+            left.append(b" ".join([w for w, g in zip(words, gone.tolist()) if not g]).decode() if removed else t)
+            n_words.append(len(words))
+            n_removed.append(removed)
+        return [left, n_words, n_removed]
+
+    places = repeated.select(F.col("key").alias(PLACES_KEY), F.col("places").alias(PLACES))
+    found = touched.join(places, F.col(key) == F.col(PLACES_KEY), "left").drop(PLACES_KEY)
+    whole = found.unionByName(others, allowMissingColumns=True)
+    return append(whole, [text, PLACES], cut, {"text": "string", "n_words": "long", "n_removed": "long"}, column).drop(PLACES)

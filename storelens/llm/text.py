@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storelens.session import fresh_dir
@@ -80,6 +81,30 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
     return df.mapInArrow(run, out)
 
 
+def append(df: DataFrame, on: list[str], fn: Callable[..., list], fields: dict[str, str], column: str) -> DataFrame:
+    """``df`` with a struct ``column`` of ``fields``, which ``fn`` works out from the columns ``on``.
+
+    Rows stay as they are.  A column already named ``column`` is replaced.
+    Batches are cut by the size of the first column of ``on``.
+    """
+    kept = [c for c in df.columns if c != column]
+    places = [kept.index(c) for c in on]
+    names = [f"c{k}" for k in range(len(kept))]
+    schema = StructType()
+    for name, field in zip(names, df.select(kept).schema.fields):
+        schema = schema.add(name, field.dataType)
+    for name, kind in fields.items():
+        schema = schema.add(StructType.fromDDL(f"{name} {kind}")[0])
+
+    def run(batches):
+        for batch in slices(batches, places[0]):
+            found = fn(*(batch.column(k) for k in places))
+            yield dict(zip(names, batch.columns)) | dict(zip(fields, found))
+
+    done = map_batches(df.select(kept).toDF(*names), run, schema)
+    return done.select(*[F.col(n).alias(c) for n, c in zip(names, kept)], F.struct(*fields).alias(column))
+
+
 def _array(values, kind: pa.DataType) -> pa.Array:
     if isinstance(values, pa.ChunkedArray):
         values = values.combine_chunks()
