@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.text import stored
+from storelens.llm.text import split_by_keys, stored
 
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -93,8 +93,9 @@ def find_contamination(
     passages = stored(passages.withColumn("passage", F.xxhash64("words")), "passages")
     span = F.least(F.size("words"), F.lit(window)).alias("span")
     spans = sorted(r.span for r in passages.select(span).distinct().collect())  # at most ``window`` values
+    none = F.array().cast("array<string>")
     if not spans:
-        return docs.select(F.col("key").alias(key), _count(F.col("text")), F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
+        return docs.select(F.col("key").alias(key), _count(F.col("text")), F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
     marks = None
     for s in spans:
         own = _exploded(passages.filter(span == s), "passage", F.col("words"), [s])
@@ -104,13 +105,16 @@ def find_contamination(
     found = found.select("key", "passage", (F.col("at") - F.col("place")).alias("shift")).distinct()
     hit = F.struct("shift", "words", "items")
     hits = found.join(passages, "passage").groupBy("key").agg(F.collect_list(hit).alias("hits"))  # within one document
-    seen = docs.join(stored(hits, "passage-hits"), "key", "left")
+    hits = stored(hits, "passage-hits")
+    near, far = split_by_keys(docs, "key", hits)
+    seen = near.join(hits, "key", "left")
     matches = F.when(F.col("hits").isNotNull(), _let(words_of(F.col("text")), lambda w: _matches(w, F.col("hits"), window)))
     seen = seen.select("key", _count(F.col("text")), matches.alias("matches"))
-    n_hit = F.size(F.array_distinct(F.flatten("matches.covered"))).cast("long")
+    n_hit = F.coalesce(F.size(F.array_distinct(F.flatten("matches.covered"))), F.lit(0)).cast("long")
     named = F.array_sort(F.array_distinct(F.flatten("matches.items")))
-    none = F.array().cast("array<string>")
-    return seen.select(F.col("key").alias(key), "n_words", F.when(F.col("matches").isNull(), 0).otherwise(n_hit).alias("n_hit"), F.coalesce(named, none).alias("items"))
+    seen = seen.select("key", "n_words", F.when(F.col("matches").isNull(), 0).otherwise(n_hit).alias("n_hit"), F.coalesce(named, none).alias("items"))
+    clean = far.select("key", _count(F.col("text")), F.lit(0).cast("long").alias("n_hit"), none.alias("items"))
+    return seen.unionByName(clean).withColumnRenamed("key", key)
 
 
 def _count(text: Column) -> Column:

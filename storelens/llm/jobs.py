@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import chat, decontaminate, packing, quality, repeats, simhash, token_counts, token_files
+from storelens.llm import chat, decontaminate, markov, packing, quality, repeats, simhash, token_counts, token_files
 from storelens.session import fresh_dir
 
 END_ID = 1
@@ -86,3 +86,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every logged conversation that no longer one continues, rendered as a training text."""
     return chat.render(chat.full_conversations(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents with a language model that learns from six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = markov.score_texts(_documents(spark, data_dir), ~held_out)
+    return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")

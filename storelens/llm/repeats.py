@@ -15,14 +15,14 @@ passage in a third of all documents stays a small group.
 from __future__ import annotations
 
 import numpy as np
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.text import Words, append, blobs, map_batches, ranges, slices, split_words, stored
+from storelens.llm.text import Words, append, blobs, map_batches, ranges, slices, split_by_keys, split_words, stored
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_SLOTS = 1 << 20
 PLACES, PLACES_KEY = "repeated places", "repeated places key"  # names that no table has
 
 
@@ -55,14 +55,14 @@ def _again(hashes: np.ndarray, anchor: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return order, first, np.logical_or.reduceat(anchor[order], first)
 
 
-def _packed(keys, words: Words, starts: np.ndarray, bucket: np.ndarray, hashes: np.ndarray, anchor: np.ndarray, known: bool, width: int):
+def _packed(source: int, keys, words: Words, starts: np.ndarray, bucket: np.ndarray, hashes: np.ndarray, anchor: np.ndarray, known: bool, width: int):
     """One row per bucket: its documents, and each window's hash and distance from the one before."""
     order = np.argsort(bucket, kind="stable")
     bucket, starts, hashes, anchor = bucket[order], starts[order], hashes[order], anchor[order]
     owner = np.searchsorted(words.ends, starts, side="right")
     place = starts - (words.ends - words.counts)[owner]
     edges = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1], [True]]))
-    rows = {"bucket": bucket[edges[:-1]], "known": [known] * (len(edges) - 1), "keys": [], "counts": [], "gaps": [], "hashes": [], "anchors": []}
+    rows = {"bucket": bucket[edges[:-1]], "source": [source] * (len(edges) - 1), "known": [known] * (len(edges) - 1), "keys": [], "counts": [], "gaps": [], "hashes": [], "anchors": []}
     for a, b in zip(edges, edges[1:]):
         docs, first, counts = np.unique(owner[a:b], return_index=True, return_counts=True)
         gaps = np.diff(place[a:b], prepend=0)
@@ -84,31 +84,51 @@ def _places(counts: bytes, gaps: bytes) -> tuple[np.ndarray, np.ndarray]:
     return counts, total - np.repeat(total[first] - gaps[first], counts)
 
 
-def _hits(keys: list, counts: np.ndarray, places: np.ndarray, hit: np.ndarray) -> dict:
+def _hits(source: int, keys: list, counts: np.ndarray, places: np.ndarray, hit: np.ndarray) -> dict:
     owners = np.repeat(np.arange(len(counts)), counts)[hit]
     each = np.bincount(owners, minlength=len(counts))
     full = np.flatnonzero(each)
-    return {"key": [keys[k] for k in full], "places": blobs(places[hit].astype("<u4"), each[full])}
+    return {"source": [source], "keys": [[keys[k] for k in full]], "counts": [each[full].astype("<u4").tobytes()], "places": [places[hit].astype("<u4").tobytes()]}
+
+
+def _by_document(batches):
+    """Join the hits of each source batch, which come from many buckets, to one row per document."""
+
+    def joined(found: dict):
+        if found:
+            yield {"key": list(found), "places": [b"".join(parts) for parts in found.values()]}
+
+    source, found = None, {}
+    for batch in batches:
+        for own, keys, counts, places in zip(*(c.to_pylist() for c in batch.columns)):
+            if own != source:
+                yield from joined(found)
+                source, found = own, {}
+            ends = (4 * np.cumsum(np.frombuffer(counts, "<u4"), dtype=np.int64)).tolist()
+            for key, a, b in zip(keys, [0, *ends], ends):
+                found.setdefault(key, []).append(places[a:b])
+    yield from joined(found)
 
 
 def _matched(docs: DataFrame, kind: str, size: int, anchors_only: bool, buckets: int, around: int = 0) -> DataFrame:
-    """(key, places): starts of ``size``-word windows that occur again, several rows per document.
+    """(key, places): starts of ``size``-word windows that occur again, one row per document with any.
 
     With ``anchors_only``, one of the equal windows must start at a multiple of
-    ``size``.  With ``around``, ``docs`` has a list of places too, and only
+    ``size``.  With ``around``, ``docs`` has places too, and only
     windows that cover ``around`` words from one of them are looked at.
     """
     width = 4 if anchors_only else 8
 
     def probes(batches):
-        for batch in slices(batches, 1):
+        part = TaskContext.get().partitionId() << 32
+        for number, batch in enumerate(slices(batches, 1)):
             words = split_words(batch.column(1))
             starts, hashes = window_hashes(words, size)
             begin = words.ends - words.counts
             if around:
                 near = np.zeros(len(words.codes) + 1, np.int64)
-                for row, lists in enumerate(batch.column(2).to_pylist()):
-                    at = np.frombuffer(b"".join(lists), "<u4").astype(np.int64) + begin[row]
+                for row, places in enumerate(batch.column(2).to_pylist()):
+                    at = np.frombuffer(places, "<u4").astype(np.int64) + begin[row]
                     np.add.at(near, np.maximum(at - (size - around), begin[row]), 1)
                     np.subtract.at(near, at + 1, 1)
                 chosen = np.cumsum(near)[starts] > 0
@@ -123,23 +143,23 @@ def _matched(docs: DataFrame, kind: str, size: int, anchors_only: bool, buckets:
             lead = np.sort(order[first])
             anchor[order[first]] = anchored
             bucket = ((hashes >> np.uint64(33)) % np.uint64(buckets)).astype(np.int64)
-            yield _packed(keys, words, starts[lead], bucket[lead], hashes[lead], anchor[lead], False, width)
+            yield _packed(part + number, keys, words, starts[lead], bucket[lead], hashes[lead], anchor[lead], False, width)
             if len(several := np.sort(order[np.repeat(runs > 1, runs)])):
-                yield _packed(keys, words, starts[several], bucket[several[:1]].repeat(len(several)), hashes, anchor, True, width)
+                yield _packed(part + number, keys, words, starts[several], bucket[several[:1]].repeat(len(several)), hashes, anchor, True, width)
 
     def lookups(batches):
         bucket, rows = None, []
         for batch in batches:
             for row in range(batch.num_rows):
-                own, known, keys, counts, gaps, hashes, anchors = (c[row].as_py() for c in batch.columns)
+                own, source, known, keys, counts, gaps, hashes, anchors = (c[row].as_py() for c in batch.columns)
                 if own != bucket:
                     yield from compared(rows)
                     bucket, rows = own, []
                 if known:
                     counts, places = _places(counts, gaps)
-                    yield _hits(keys, counts, places, np.ones(len(places), bool))
+                    yield _hits(source, keys, counts, places, np.ones(len(places), bool))
                 else:
-                    rows.append((keys, counts, gaps, hashes, anchors))
+                    rows.append((keys, counts, gaps, hashes, anchors, source))
         yield from compared(rows)
 
     def compared(rows):
@@ -153,14 +173,15 @@ def _matched(docs: DataFrame, kind: str, size: int, anchors_only: bool, buckets:
         hit = np.zeros(len(hashes), bool)
         hit[order] = np.repeat((runs > 1) & anchored, runs)
         at = 0
-        for (keys, counts, gaps, _, _), n in zip(rows, sizes):
+        for (keys, counts, gaps, _, _, source), n in zip(rows, sizes):
             if hit[at : at + n].any():
-                yield _hits(keys, *_places(counts, gaps), hit[at : at + n])
+                yield _hits(source, keys, *_places(counts, gaps), hit[at : at + n])
             at += n
 
-    packed = map_batches(docs, probes, f"bucket long, known boolean, keys array<{kind}>, counts binary, gaps binary, hashes binary, anchors binary")
+    packed = map_batches(docs, probes, f"bucket long, source long, known boolean, keys array<{kind}>, counts binary, gaps binary, hashes binary, anchors binary")
     dealt = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    return map_batches(dealt, lookups, f"key {kind}, places binary")
+    hits = map_batches(dealt, lookups, f"source long, keys array<{kind}>, counts binary, places binary")
+    return map_batches(hits.repartition("source").sortWithinPartitions("source"), _by_document, f"key {kind}, places binary")
 
 
 def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, key: str = "doc_id", text: str = "text", column: str = "cut") -> DataFrame:
@@ -184,20 +205,15 @@ def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, k
     texts_of = [F.col(key).alias("key"), F.col(text).alias("text")]
     texts = docs.select(texts_of)
     hits = stored(_matched(texts, kind, block, True, buckets), "block-hits")
-    slots = F.broadcast(hits.select(F.pmod(F.xxhash64("key"), F.lit(_SLOTS)).alias("slot")).distinct())  # at most _SLOTS rows
-    slot = F.pmod(F.xxhash64(key), F.lit(_SLOTS))
-    touched = docs.join(slots, slot == slots["slot"], "left_semi")
-    others = docs.join(slots, slot == slots["slot"], "left_anti")
-    per_document = hits.groupBy("key").agg(F.collect_list("places").alias("places"))  # no longer than the document
-    extended = _matched(touched.select(texts_of).join(per_document, "key"), kind, length, False, buckets, around=block)
-    repeated = extended.groupBy("key").agg(F.collect_list("places").alias("places"))
+    touched, others = split_by_keys(docs, key, hits.withColumnRenamed("key", key))
+    repeated = _matched(touched.select(texts_of).join(hits, "key"), kind, length, False, buckets, around=block)
 
     def cut(texts, places):
         left, n_words, n_removed = [], [], []
-        for t, lists in zip(texts.to_pylist(), places.to_pylist()):
+        for t, own in zip(texts.to_pylist(), places.to_pylist()):
             words = t.encode().split() if t else []
             edge = np.zeros(len(words) + 1, np.int64)
-            at = np.unique(np.frombuffer(b"".join(lists or []), "<u4")).astype(np.int64)
+            at = np.unique(np.frombuffer(own or b"", "<u4")).astype(np.int64)
             edge[at] += 1
             edge[at + length] -= 1
             gone = np.cumsum(edge[:-1]) > 0

@@ -126,6 +126,17 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(np.asarray(starts, np.int64) - (ends - counts), counts)
 
 
+def split_by_keys(docs: DataFrame, key: str, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows that may have a key in ``found``, rows that surely have none), without moving ``docs``.
+
+    Keys are told apart by a hash of 20 bits, so what is broadcast stays below
+    2**20 small rows at any size; the first part holds all matches and a few others.
+    """
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20))
+    slots = F.broadcast(found.select(slot(key).alias("slot")).distinct())
+    return tuple(docs.join(slots, slot(docs[key]) == slots["slot"], how) for how in ("left_semi", "left_anti"))
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
 
