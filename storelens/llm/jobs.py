@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import chat, decontaminate, markov, packing, quality, repeats, simhash, token_counts, token_files
+from storelens.llm import chat, decontaminate, markov, packing, quality, repeats, simhash, token_counts, token_files, wrappers
 from storelens.session import fresh_dir
 
 END_ID = 1
@@ -93,3 +93,10 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     scores = markov.score_texts(_documents(spark, data_dir), ~held_out)
     return scores.withColumn("training", ~F.col("training")).withColumnRenamed("training", "held_out")
+
+
+def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
+    found = wrappers.extract_articles(pages, column="text").select("page_id", "url", "text")
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
