@@ -74,12 +74,13 @@ def read_blocks(html: str | None):
         yield tuple(path), " ".join(unescape("".join(text)).split())
 
 
-# A node of a wrapper: [label, optional, repeated, words in its own slot, its text if always the same, nodes inside]
+# A node of a wrapper: [label, optional, repeated, words in its own slot, its text if always the same, nodes inside].
+# The root has no label, and the number of pages in place of ``optional``.
 
 
 def wrapper_of(html: str | None) -> list:
     """One page as a wrapper."""
-    root = ["", False, False, 0, None, []]
+    root = ["", 1, False, 0, None, []]
     for path, text in read_blocks(html):
         node = root
         for label in path:
@@ -109,7 +110,7 @@ def align(a: list, b: list) -> list:
                         node[2] = True
                     inside.append(node)
     same = a[4] if a[4] == b[4] or not b[3] else b[4] if not a[3] else None
-    return [a[0], a[1] or b[1], a[2] or b[2], a[3] + b[3], same, inside]
+    return [a[0], a[1] or b[1] if a[0] else a[1] + b[1], a[2] or b[2], a[3] + b[3], same, inside]
 
 
 def varies(node: list) -> bool:
@@ -124,7 +125,7 @@ def main_block(wrapper: list) -> list[str]:
     innermost block with nine tenths of the text that varies from page to page.
     """
     found = []
-    slots = varies(wrapper)
+    slots = wrapper[1] > 1 and varies(wrapper)
 
     def words(node, path, main) -> int:
         if _aside(node[0], main):
