@@ -95,7 +95,7 @@ def count_tokens(docs: DataFrame, model: bytes, common: int = 500_000, key: str
 
     found = map_batches(docs.select(key, text), sums, f"key {kind}, n_bytes long, known long, rest array<string>")
     found = stored(found.withColumn("row", F.monotonically_increasing_id()), "token-sums")
-    rest = found.select("row", F.explode("rest").alias("pre_token")).groupBy("row", "pre_token").count()
-    rest = rest.join(counted.select("pre_token", "n_pieces"), "pre_token").groupBy("row").agg(F.sum(F.col("count") * F.col("n_pieces")).alias("more"))
+    rest = found.select("row", F.explode("rest").alias("pre_token")).join(counted.select("pre_token", "n_pieces"), "pre_token")
+    rest = rest.groupBy("row").agg(F.sum("n_pieces").alias("more"))
     total = (F.col("known") + F.coalesce("more", F.lit(0))).alias("n_tokens")
     return found.drop("rest").join(rest, "row", "left").select(F.col("key").alias(key), "n_bytes", total)
