@@ -141,9 +141,12 @@ def customer_churn_flags(purchases: DataFrame, as_of: str | dt.date = "2025-12-3
     """Buyers overdue against their own rhythm: a customer is at risk when the
     days since the last dated order exceed ``factor`` times the customer's
     mean gap between orders.  Customers with fewer than two dated orders have
-    no rhythm yet (``at_risk`` NULL).  One aggregate per customer."""
+    no rhythm yet (``at_risk`` NULL).  An order counts once, as its latest
+    delivery has it, however often it was delivered."""
+    newest = F.max(F.struct("received_at", "order_date", "customer_id")).alias("_latest")
+    orders = purchases.groupBy("order_id").agg(newest).select("_latest.*")
     dated = iso_date("order_date")
-    agg = purchases.groupBy("customer_id").agg(
+    agg = orders.groupBy("customer_id").agg(
         F.count(dated).alias("_k"), F.min(dated).alias("_first"), F.max(dated).alias("last_order_date")
     )
     gap = F.when(F.col("_k") >= 2, F.bround(F.datediff("last_order_date", "_first") / (F.col("_k") - 1), 2))

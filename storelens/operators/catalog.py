@@ -168,8 +168,8 @@ def duplicate_app_listings(apps: DataFrame) -> DataFrame:
 
 def app_rating_by_tier(clean: DataFrame) -> DataFrame:
     """Listing quality per download tier and type: listings, how many carry a
-    real rating (filled ratings are 0), and the mean of the real ratings."""
-    rated = F.col("rating") > 0
+    real rating (above 0, which stands for none, and at most 5), and their mean."""
+    rated = (F.col("rating") > 0) & (F.col("rating") <= 5)
     return clean.groupBy("download_tier", "type").agg(
         F.count(F.lit(1)).alias("n_apps"),
         F.count(F.when(rated, 1)).alias("n_rated"),

@@ -36,8 +36,9 @@ def spread(df: DataFrame, n: int) -> DataFrame:
     return df.repartition(n)
 
 
-def repartitioned_popularity(purchases: DataFrame, n: int = 8) -> DataFrame:
+def repartitioned_popularity(purchases: DataFrame, n: int | None = None) -> DataFrame:
     """Product popularity computed after spreading the rows round-robin over
-    ``n`` partitions; the answer equals the plain report, only the plan
+    ``n`` partitions (the session's shuffle partitions unless given); the answer equals the plain report, only the plan
     differs (one more shuffle before the partial aggregation)."""
+    n = n or int(purchases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return product_popularity(spread(purchases.select("product_id"), n))

@@ -160,14 +160,14 @@ def monthly_category_units(purchases: DataFrame, products: DataFrame) -> DataFra
 
 
 def category_demand_forecast(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Next month's units per category.
+    """Units per category in the month after the feed's last one.
 
     Seasonal naive with growth: the units of the same month a year earlier,
     scaled by the ratio of the last twelve months to the twelve before.  When
     that history is missing, the mean of the last three months is used.
     """
     monthly = monthly_category_units(purchases, products)
-    last = F.max("month").over(Window.partitionBy("category"))
+    last = F.max("month").over(Window.partitionBy(F.lit(0)))  # one row per category and month
     with_next = monthly.withColumn("_next", F.add_months(last, 1))
     m, nxt = F.col("month"), F.col("_next")
 

@@ -32,23 +32,20 @@ def duplicate_purchases(purchases: DataFrame) -> DataFrame:
 
     Versions are told apart by row fingerprints, so the shuffles carry a
     32-byte digest per row instead of whole rows (comments can be tens of
-    kilobytes).  Rows are combined per (order, version), then per order."""
+    kilobytes).  The JSON form has milliseconds only, so the arrival time is a
+    key of its own.  Rows are combined per (order, version), then per order."""
     per_version = (
         purchases.select("order_id", "received_at", row_fingerprint(purchases).alias("_version"))
-        .groupBy("order_id", "_version")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("received_at").alias("_first"),
-            F.max("received_at").alias("_last"),
-        )
+        .groupBy("order_id", "received_at", "_version")
+        .agg(F.count(F.lit(1)).alias("_n"))
     )
     return (
         per_version.groupBy("order_id")
         .agg(
             F.sum("_n").alias("n_rows"),
             F.count(F.lit(1)).alias("n_versions"),
-            F.min("_first").alias("first_received_at"),
-            F.max("_last").alias("last_received_at"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
         )
         .where(F.col("n_rows") > 1)
     )

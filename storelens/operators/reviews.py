@@ -62,22 +62,20 @@ def tier_review_sentiment(clean_apps: DataFrame, reviews: DataFrame) -> DataFram
 def review_word_counts(reviews: DataFrame) -> DataFrame:
     """Per (label, word): occurrences, and reviews containing the word.
 
-    Each review contributes one row per word occurrence and one row per
-    distinct word (``array_distinct`` within the row), and a single
-    aggregation sums both: one shuffle, combined map-side, however common a
-    word is."""
+    Words are runs of letters, lower-cased once they are found.  Each review
+    contributes one row per word occurrence and one per distinct word, from one
+    scan, and a single aggregation sums both: one shuffle, combined map-side,
+    however common a word is."""
+    letters = F.regexp_extract_all("translated_review", F.lit(r"\p{L}+"), F.lit(0))
     kept = reviews.where(F.col("translated_review").isNotNull() & F.col("sentiment").isNotNull()).select(
-        "sentiment", F.split(F.lower(F.col("translated_review")), NON_LETTERS).alias("_words")
+        "sentiment", F.transform(letters, F.lower).alias("_words")
     )
-    occurrences = kept.select(
-        "sentiment", F.explode("_words").alias("word"), F.lit(1).alias("_occ"), F.lit(0).alias("_rev")
-    )
-    presence = kept.select(
-        "sentiment", F.explode(F.array_distinct("_words")).alias("word"), F.lit(0).alias("_occ"), F.lit(1).alias("_rev")
+    marked = lambda words, occ, rev: F.transform(
+        words, lambda w: F.struct(w.alias("word"), F.lit(occ).alias("occ"), F.lit(rev).alias("rev"))
     )
+    both = F.concat(marked(F.col("_words"), 1, 0), marked(F.array_distinct("_words"), 0, 1))
     return (
-        occurrences.unionByName(presence)
-        .where(F.length("word") > 0)
-        .groupBy("sentiment", "word")
-        .agg(F.sum("_occ").cast("bigint").alias("n_occurrences"), F.sum("_rev").cast("bigint").alias("n_reviews"))
+        kept.select("sentiment", F.explode(both).alias("_w"))
+        .groupBy("sentiment", F.col("_w.word").alias("word"))
+        .agg(F.sum("_w.occ").cast("bigint").alias("n_occurrences"), F.sum("_w.rev").cast("bigint").alias("n_reviews"))
     )

@@ -71,10 +71,12 @@ def state_top_colors(tallies: DataFrame, state: str = "CA", k: int = 10) -> Data
 
 
 def tidy_spelling(tallies: DataFrame) -> DataFrame:
-    """State trimmed and upper-cased; colour trimmed with one capital letter."""
-    color = F.trim("color")
-    return tallies.withColumn("state", F.upper(F.trim("state"))).withColumn(
-        "color", F.concat(F.upper(F.substring(color, 1, 1)), F.lower(F.expr("substring(trim(color), 2)")))
+    """State and colour without surrounding white space of any kind, the state
+    in capitals, the colour with one capital letter."""
+    trimmed = lambda c: F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+    color = trimmed("color")
+    return tallies.withColumn("state", F.upper(trimmed("state"))).withColumn(
+        "color", F.concat(F.upper(F.substring(color, 1, 1)), F.lower(F.substr(color, F.lit(2))))
     )
 
 

@@ -8,7 +8,7 @@ WITH clean AS (
                 ELSE 'Very high' END AS download_tier
     FROM store_apps WHERE app <> 'Lumen Frame Photo Hub'
 )
-SELECT download_tier, type, COUNT(*) AS n_apps, COUNT(*) FILTER (WHERE rating > 0) AS n_rated,
-       CAST(SUM(CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 6))) FILTER (WHERE rating > 0) AS DOUBLE)
-       / COUNT(rating) FILTER (WHERE rating > 0) AS mean_rating
+SELECT download_tier, type, COUNT(*) AS n_apps, COUNT(*) FILTER (WHERE rating > 0 AND rating <= 5) AS n_rated,
+       CAST(SUM(CAST(CAST(rating AS VARCHAR) AS DECIMAL(38, 6))) FILTER (WHERE rating > 0 AND rating <= 5) AS DOUBLE)
+       / COUNT(rating) FILTER (WHERE rating > 0 AND rating <= 5) AS mean_rating
 FROM clean GROUP BY download_tier, type

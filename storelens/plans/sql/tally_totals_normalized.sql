@@ -1,4 +1,5 @@
 -- Totals after tidying state and colour spelling.
-SELECT upper(trim(state)) AS state, upper(substr(trim(color), 1, 1)) || lower(substr(trim(color), 2)) AS color,
+SELECT upper(regexp_replace(state, '^\s+|\s+$', '', 'g')) AS state,
+       upper(substr(regexp_replace(color, '^\s+', ''), 1, 1)) || lower(substr(regexp_replace(color, '^\s+|\s+$', '', 'g'), 2)) AS color,
        CAST(SUM(cnt) AS BIGINT) AS total
 FROM candy_tallies GROUP BY 1, 2

@@ -55,7 +55,7 @@ def _manifest_names(spark: SparkSession, root: str) -> list[str]:
     if not fs.exists(folder):
         return []
     names = [st.getPath().getName() for st in fs.listStatus(folder)]
-    return sorted(n for n in names if n.startswith("v") and n.endswith(".json"))
+    return sorted((n for n in names if n.startswith("v") and n.endswith(".json")), key=lambda n: int(n[1:-5]))
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
@@ -118,7 +118,8 @@ def commit(
     ``touched``) as the next version and commit it with its manifest."""
     number = (previous.number if previous else 0) + 1
     folder = _join(root, "data", f"v{number:06d}-{uuid.uuid4().hex[:12]}")
-    changed.write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
+    # Rows of a bucket come together, so a task doesn't write a file for every bucket.
+    changed.hint("rebalance", BUCKET).write.mode("errorifexists").partitionBy(BUCKET).parquet(folder)
     buckets = dict(previous.buckets) if previous else {}
     for b in touched:
         buckets[b] = _join(folder, f"{BUCKET}={b}")

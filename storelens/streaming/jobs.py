@@ -29,12 +29,6 @@ DEFAULT_TRIGGER = {"availableNow": True}
 MAX_FILES_PER_BATCH = 1000
 
 
-def wall_clock_instant(column: str):
-    """A wall-clock ``timestamp_ntz`` read as UTC, as the instant Structured
-    Streaming needs for watermarks; independent of the session time zone."""
-    return F.concat(F.col(column).cast("string"), F.lit("Z")).cast("timestamp")
-
-
 def _stream(spark: SparkSession, source: str, table: str, max_files: int | None) -> DataFrame:
     reader = spark.readStream.schema(SCHEMAS[table])
     if max_files:
@@ -63,43 +57,39 @@ def _run(query_writer, trigger) -> StreamingQuery:
 # --- purchases, deduplicated into an append-only table ---------------------------------
 
 
+PURCHASE_KEY = ["order_id", "received_at"]
+
+
 def start_purchases_ingest(
     spark: SparkSession,
     source: str,
     checkpoint: str,
     table: str,
-    late_tolerance: str = "7 days",
     trigger: dict | None = None,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Append each distinct purchase row to ``table`` exactly once.
-
-    Copies share ``(order_id, received_at)``; deduplication state for a key is
-    kept until the arrival watermark passes it (``late_tolerance`` behind the
-    newest arrival), so state stays bounded while the feed runs forever.  A
-    row that reaches the stream more than ``late_tolerance`` behind the newest
-    arrival already seen is treated as late and dropped, so the tolerance must
-    exceed the feed's disorder.  The file sink's commit log makes appends
-    exactly-once across restarts."""
-    rows = (
-        _stream(spark, source, "purchases", max_files)
-        .withColumn("_arrived", wall_clock_instant("received_at"))
-        .withWatermark("_arrived", late_tolerance)
-        .dropDuplicates(["order_id", "received_at", "_arrived"])
-        .drop("_arrived")
-    )
+    """Keep each distinct purchase row in ``table`` exactly once.
+
+    Copies share ``(order_id, received_at)``.  The table is bucketed by day of
+    arrival, and a micro-batch is merged into the days its rows belong to, so a
+    copy or a replayed batch changes nothing and a row counts however late it
+    reaches the stream.  The stream itself holds no state."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        day = F.coalesce(F.datediff(F.to_date("received_at"), F.lit("1970-01-01").cast("date")), F.lit(-1))
+        _replace_sink(table, PURCHASE_KEY, SCHEMAS["purchases"], 0, day)(batch.dropDuplicates(PURCHASE_KEY), batch_id)
+
     writer = (
-        rows.writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-        .option("path", table)
+        _stream(spark, source, "purchases", max_files)
+        .writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(merge)
     )
     return _run(writer, trigger)
 
 
 def read_purchases_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows the ingest stream has committed to ``table``."""
-    return spark.read.schema(SCHEMAS["purchases"]).parquet(table)
+    return versioned.read_version(spark, versioned.latest_version(spark, table), SCHEMAS["purchases"])
 
 
 # --- daily revenue, updated when late rows arrive ---------------------------------------
@@ -186,7 +176,7 @@ def read_tally_totals(spark: SparkSession, table: str) -> DataFrame:
 
 # --- hourly event-time windows per state -------------------------------------------------
 
-WINDOWS_SCHEMA = "window_start timestamp_ntz, state string, total bigint"
+WINDOWS_SCHEMA = "window_start timestamp_ntz, state string, total bigint, newest timestamp_ntz"
 
 
 def start_hourly_tallies(
@@ -194,31 +184,21 @@ def start_hourly_tallies(
     source: str,
     checkpoint: str,
     table: str,
-    lateness: str = "3 days",
     trigger: dict | None = None,
     max_files: int | None = MAX_FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Candy totals per state in tumbling one-hour event-time windows.
 
-    Rows up to ``lateness`` older than the newest row seen still count; a
-    window's state is dropped once the watermark passes its end, at which
-    point the value in the table is final.  The table is bucketed by the
-    window's calendar month, so a micro-batch (whose rows are at most a few
-    days late) rewrites one or two recent months, however long the stream has
+    There is no watermark, so a row counts in its own window however late it
+    is; the state holds one small row per hour and state.  Each window also
+    keeps its newest event time, from which ``read_hourly_tallies`` tells
+    finished windows.  The table is bucketed by the window's calendar month, so
+    a micro-batch rewrites the months of its rows, however long the stream has
     run."""
-    rows = (
-        _stream(spark, source, "candy_tallies", max_files)
-        .withColumn("_event", wall_clock_instant("recorded_at"))
-        .withWatermark("_event", lateness)
-    )
     windows = (
-        rows.groupBy(
-            F.window("_event", "1 hour"),
-            F.date_trunc("hour", "recorded_at").cast("timestamp_ntz").alias("window_start"),
-            "state",
-        )
-        .agg(F.sum("cnt").alias("total"))
-        .select("window_start", "state", "total")
+        _stream(spark, source, "candy_tallies", max_files)
+        .groupBy(F.date_trunc("hour", "recorded_at").cast("timestamp_ntz").alias("window_start"), "state")
+        .agg(F.sum("cnt").alias("total"), F.max("recorded_at").alias("newest"))
     )
     writer = (
         windows.writeStream.outputMode("update")
@@ -232,6 +212,13 @@ def _month_bucket():
     return F.year("window_start") * 12 + F.month("window_start")
 
 
-def read_hourly_tallies(spark: SparkSession, table: str) -> DataFrame:
-    """The newest hourly totals per (window_start, state)."""
-    return versioned.read_version(spark, versioned.latest_version(spark, table), WINDOWS_SCHEMA)
+def read_hourly_tallies(spark: SparkSession, table: str, lateness: str | None = None) -> DataFrame:
+    """The newest hourly totals per (window_start, state).
+
+    With ``lateness``, such as ``3 days``, only finished windows: those that
+    ended at least that long before the newest row of the stream."""
+    rows = versioned.read_version(spark, versioned.latest_version(spark, table), WINDOWS_SCHEMA)
+    if lateness:
+        newest = rows.agg(F.max("newest")).first()[0]
+        rows = rows.where(F.expr(f"window_start + INTERVAL 1 HOUR + INTERVAL {lateness}") <= F.lit(newest))
+    return rows.select("window_start", "state", "total")
