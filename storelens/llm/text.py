@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from storelens.session import fresh_dir
 
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 
 
 class Words(NamedTuple):
@@ -77,6 +77,7 @@ def map_batches(df: DataFrame, fn: Callable[[Iterator[pa.RecordBatch]], Iterator
         arrow = to_arrow_schema(out)
         for columns in fn(batches):
             yield pa.RecordBatch.from_arrays([_array(columns[n], arrow.field(n).type) for n in names], names=names)
+        pa.default_memory_pool().release_unused()  # the worker waits for its next task
 
     return df.mapInArrow(run, out)
 

@@ -25,7 +25,7 @@ class WordEncoder:
     so they are encoded many at a time; each ends with a word-end token.
     """
 
-    def __init__(self, definition: str, most: int = 600_000):
+    def __init__(self, definition: str, most: int = 300_000):
         from tokenizers import Tokenizer
 
         if not splits_at_white_space(definition):
