@@ -19,6 +19,11 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def stripped(c: Column | str) -> Column:
+    """The text without surrounding white space of any kind."""
+    return F.regexp_replace(_col(c), r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
+
+
 def iso_date(c: Column | str) -> Column:
     """The date when the text is exactly a valid ``yyyy-MM-dd`` date, else NULL."""
     text = _col(c)

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from storelens.functions.parsing import iso_date, whole_number
+from storelens.functions.parsing import iso_date, stripped, whole_number
 
 CLEAN_PURCHASE_COLUMNS = [
     "order_id",
@@ -85,3 +85,22 @@ def review_rules() -> list[tuple[str, Column]]:
 def check_reviews(reviews: DataFrame) -> DataFrame:
     """Every review with ``reason``: NULL when valid, else the first failed rule."""
     return reviews.withColumn("reason", first_failure(review_rules()))
+
+
+def typed_store_apps(apps: DataFrame) -> DataFrame:
+    """The scraped listing with numbers as numbers: installs may be written as
+    '10,000+' and prices as '$2.99'.  Text of another form gives NULL in its
+    own column; every listing stays."""
+    plain = r"^[0-9]+([.][0-9]+)?$"
+    rating, installs, price = stripped("rating"), stripped("installs"), F.regexp_replace(stripped("price"), r"^[$]", "")
+    stars = F.when(rating.rlike(plain), rating.try_cast("double"))
+    whole = installs.rlike(r"^([0-9]+|[0-9]{1,3}(,[0-9]{3})+)[+]?$")
+    return apps.select(
+        "app_id",
+        "app",
+        F.when(stars.between(1, 5), stars).alias("rating"),
+        F.when(stripped("type").isin("Free", "Paid"), stripped("type")).alias("type"),
+        F.when(whole, F.regexp_replace(installs, "[,+]", "").try_cast("bigint")).alias("installs"),
+        F.when(price.rlike(plain), price.try_cast("double")).alias("price"),
+        "android_ver",
+    )

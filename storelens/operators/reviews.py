@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.stats import exact_mean, exact_sum_decimal
@@ -79,3 +79,21 @@ def review_word_counts(reviews: DataFrame) -> DataFrame:
         .groupBy("sentiment", F.col("_w.word").alias("word"))
         .agg(F.sum("_w.occ").cast("bigint").alias("n_occurrences"), F.sum("_w.rev").cast("bigint").alias("n_reviews"))
     )
+
+
+def review_sentiment_trend(reviews: DataFrame, posts: DataFrame, min_reviews: int = 20) -> DataFrame:
+    """Share of positive reviews per app name and month of posting, for apps with
+    at least ``min_reviews`` labelled and dated reviews over all months."""
+    labelled = reviews.where(F.col("sentiment").isNotNull()).select("review_id", "app", "sentiment")
+    dated = posts.where(F.col("posted_at").isNotNull()).select(
+        "review_id", F.date_format("posted_at", "yyyy-MM").alias("month")
+    )
+    n, positive = F.count(F.lit(1)), F.count_if(F.col("sentiment") == "Positive")
+    monthly = (
+        labelled.join(dated, "review_id")
+        .groupBy("app", "month")
+        .agg(n.alias("n_reviews"), positive.alias("n_positive"), (positive / n).alias("positive_share"))
+    )
+    # One row per month here, so an app's window stays small.
+    overall = F.sum("n_reviews").over(Window.partitionBy("app"))
+    return monthly.withColumn("_all", overall).where(F.col("_all") >= min_reviews).drop("_all")

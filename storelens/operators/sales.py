@@ -24,12 +24,13 @@ PRICED_COLUMNS = [
     "unit_price",
     "discount",
     "order_date",
+    "comment",
     "received_at",
 ]
 
 
 def order_totals(purchases: DataFrame, discount_mode: str = "factor") -> DataFrame:
-    """Every purchase row with ``total_price``; the free-text comment is dropped."""
+    """Every purchase row with ``total_price``."""
     return purchases.select(
         *PRICED_COLUMNS, order_total(discount_mode=discount_mode).alias("total_price")
     )

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.parsing import number
+from storelens.functions.parsing import number, stripped
 from storelens.operators.relational import keep_equal
 
 # The six standard colours, as they are spelled in the tallies.
@@ -73,9 +73,8 @@ def state_top_colors(tallies: DataFrame, state: str = "CA", k: int = 10) -> Data
 def tidy_spelling(tallies: DataFrame) -> DataFrame:
     """State and colour without surrounding white space of any kind, the state
     in capitals, the colour with one capital letter."""
-    trimmed = lambda c: F.regexp_replace(c, r"^[\s\p{Z}]+|[\s\p{Z}]+$", "")
-    color = trimmed("color")
-    return tallies.withColumn("state", F.upper(trimmed("state"))).withColumn(
+    color = stripped("color")
+    return tallies.withColumn("state", F.upper(stripped("state"))).withColumn(
         "color", F.concat(F.upper(F.substring(color, 1, 1)), F.lower(F.substr(color, F.lit(2))))
     )
 

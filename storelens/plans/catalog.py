@@ -108,3 +108,9 @@ def review_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def app_rating_by_tier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings, rated listings and mean real rating per download tier and type."""
     return catalog.app_rating_by_tier(_clean(spark, data_dir))
+
+
+def review_sentiment_trend(spark: SparkSession, data_dir: str, min_reviews: int = 20) -> DataFrame:
+    """Monthly share of positive reviews for each app name with enough reviews."""
+    posts = read_table(spark, data_dir, "review_posts")
+    return reviews.review_sentiment_trend(_reviews(spark, data_dir), posts, min_reviews)

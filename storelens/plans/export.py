@@ -1,14 +1,11 @@
-"""The sales export job: price every purchase once and write three reports
-as CSV folders."""
+"""The sales export job: write three reports as CSV folders."""
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.operators import history, sales
-from storelens.operators.layout import cached
 from storelens.session import fresh_dir
 from storelens.sources.files import read_csv_back, write_csv
 from storelens.sources.tables import read_table
@@ -58,14 +55,12 @@ def export_sales_reports(
 ) -> DataFrame:
     """Write the category ranking (with a header), the monthly running spend
     and the order history (without) under ``out_dir``, replacing earlier
-    contents.  The priced purchases are kept while the reports that need
-    them are written.  Returns ``export, n_rows`` counted by reading each
+    contents.  Each report reads only the columns it needs.  Returns ``export, n_rows`` counted by reading each
     folder back with the report's schema."""
     spark = purchases.sparkSession
-    with cached(sales.order_totals(purchases), StorageLevel.MEMORY_AND_DISK):
-        reports = sales_reports(purchases, products, shoppers)
-        for name, (header, _) in EXPORTS.items():
-            write_csv(reports[name], f"{out_dir}/{name}", header=header)
+    reports = sales_reports(purchases, products, shoppers)
+    for name, (header, _) in EXPORTS.items():
+        write_csv(reports[name], f"{out_dir}/{name}", header=header)
     counts = [
         read_csv_back(spark, f"{out_dir}/{name}", schema, header).agg(
             F.lit(name).alias("export"), F.count(F.lit(1)).alias("n_rows")

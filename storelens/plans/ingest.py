@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.functions.money import CENTS, order_total
 from storelens.functions.parsing import month_label
-from storelens.operators import ingest
+from storelens.operators import ingest, orders
 from storelens.session import fresh_dir
 from storelens.sources import versioned
 from storelens.sources.tables import SCHEMAS, read_table
@@ -53,6 +53,21 @@ def app_reviews_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/reviews")
 
 
+def store_apps_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Type the scraped app listing and write it as ``apps``."""
+    out = _out(spark, out_dir, "apps-ingest")
+    ingest.typed_store_apps(read_table(spark, data_dir, "store_apps")).write.mode("errorifexists").parquet(f"{out}/apps")
+    return spark.read.parquet(f"{out}/apps")
+
+
+def sales_mart_build(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Build the order table that analysts query at ``root``.  Another run there
+    replaces the table; readers see the old one until the new one is complete."""
+    root = _out(spark, root, "sales-mart")
+    mart = orders.order_mart(*[read_table(spark, data_dir, name) for name in ("purchases", "products", "shoppers")])
+    return versioned.read_version(spark, versioned.replace_all(spark, root, mart), mart.schema)
+
+
 PURCHASE_COLUMNS = [c.split()[0] for c in SCHEMAS["purchases"].split(", ")]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import analytics, approximate, baskets, history, layout, quality, sales
+from storelens.operators import analytics, approximate, baskets, history, layout, orders, quality, recommend, sales
 from storelens.sources.files import sql_over_views
 from storelens.sources.tables import read_table
 
@@ -262,3 +262,64 @@ def sql_report(spark: SparkSession, data_dir: str, query: str) -> DataFrame:
         products=_products(spark, data_dir),
         shoppers=sales.normalize_province(_shoppers(spark, data_dir)),
     )
+
+
+BEST_CATEGORY_PER_PROVINCE = """
+WITH sold AS (  -- per buyer and product, so that the joins carry few rows
+  SELECT customer_id, product_id, sum(CAST(total_price AS DECIMAL(38, 2))) AS paid
+  FROM pedidos GROUP BY customer_id, product_id
+), earned AS (
+  SELECT c.province, p.category, CAST(round(sum(s.paid), 2) AS DOUBLE) AS revenue
+  FROM sold s
+  JOIN productos p ON p.product_id = s.product_id
+  JOIN clientes c ON try_cast(c.customer_id AS BIGINT) = s.customer_id
+  WHERE p.category IS NOT NULL
+  GROUP BY c.province, p.category
+), best AS (
+  SELECT *, max(revenue) OVER (PARTITION BY province) AS top FROM earned
+)
+SELECT province, category, revenue FROM best WHERE revenue = top
+"""
+
+
+def shop_sql_query(spark: SparkSession, data_dir: str, query: str = BEST_CATEGORY_PER_PROVINCE) -> DataFrame:
+    """Answer a question in Spark SQL over the shop's tables under the shop's own
+    names: ``pedidos`` (with ``total_price``), ``productos`` and ``clientes``
+    (province upper-cased).  By default: the best-earning category of each province."""
+    return sql_over_views(
+        spark,
+        query,
+        pedidos=sales.order_totals(_purchases(spark, data_dir)),
+        productos=_products(spark, data_dir),
+        clientes=sales.normalize_province(_shoppers(spark, data_dir)),
+    )
+
+
+def daily_basket_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many orders and distinct products customers buy in one day, per month."""
+    return orders.daily_basket_sizes(_purchases(spark, data_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, data_dir: str, max_days: int = 90) -> DataFrame:
+    """Share of each category's buyers who soon bought the same product again."""
+    return orders.repeat_purchase_rate(_purchases(spark, data_dir), _products(spark, data_dir), max_days)
+
+
+def list_price_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What buyers paid for each product against the list prices in force."""
+    return orders.list_price_comparison(_purchases(spark, data_dir), read_table(spark, data_dir, "price_list"))
+
+
+def month_close_restatement(spark: SparkSession, data_dir: str, close_day: int = 5) -> DataFrame:
+    """Each month's orders and revenue when its books closed and as known today."""
+    return orders.month_close_restatement(_purchases(spark, data_dir), close_day)
+
+
+def co_purchased_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of product categories bought by the same customers."""
+    return orders.co_purchased_categories(_purchases(spark, data_dir), _products(spark, data_dir))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, cutoff: str = "2025-10-01") -> DataFrame:
+    """Products each customer hasn't bought yet, best first, learned from orders before ``cutoff``."""
+    return recommend.product_recommendations(_purchases(spark, data_dir), _products(spark, data_dir), k, cutoff)

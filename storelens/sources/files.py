@@ -46,12 +46,33 @@ def read_json_array(spark: SparkSession, path: str, schema: str | None = None) -
     A multi-line JSON file is read by a single task, so large inputs should be
     split into many files.  Passing a schema saves the inference pass.
     """
-    reader = spark.read.option("multiLine", "true")
+    reader = spark.read.option("multiLine", "true").option("timestampNTZFormat", SOURCE_CSV["timestampNTZFormat"])
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
+# Source files as other systems write them: quotes are doubled inside quoted
+# fields, texts may hold line breaks, and times have microseconds.
+SOURCE_CSV = {
+    "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
+
+def read_source_csv(spark: SparkSession, path: str, schema: str | None = None, infer: bool = False) -> DataFrame:
+    """CSV whose texts may hold line breaks, quotes and outer spaces.  Without a
+    schema columns are text, or with ``infer`` typed from the file.  As a file
+    with line breaks is read by one task, large exports should be many files."""
+    reader = spark.read.options(**SOURCE_CSV, multiLine="true", inferSchema=str(infer).lower())
+    return (reader.schema(schema) if schema else reader).csv(path)
+
+
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
     """Replace the folder ``path`` with uncompressed CSV part files."""
     df.write.mode("overwrite").options(**_CSV_WRITE).option("header", str(header).lower()).csv(path)

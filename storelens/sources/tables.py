@@ -28,6 +28,8 @@ SCHEMAS: dict[str, str] = {
         "sentiment_polarity double, sentiment_subjectivity double"
     ),
     "candy_tallies": "tally_id bigint, state string, color string, cnt int, recorded_at timestamp_ntz",
+    "review_posts": "review_id bigint, posted_at timestamp_ntz",
+    "price_list": "price_id bigint, product_id bigint, valid_from date, list_price double",
 }
 
 

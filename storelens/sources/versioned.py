@@ -123,9 +123,23 @@ def commit(
     buckets = dict(previous.buckets) if previous else {}
     for b in touched:
         buckets[b] = _join(folder, f"{BUCKET}={b}")
-    doc = {"version": number, "buckets": {str(b): p for b, p in sorted(buckets.items())}, "mark": mark}
-    _write_text(spark, _join(root, "manifests", f"v{number:06d}.json"), json.dumps(doc))
-    return Version(number, buckets, mark)
+    return _publish(spark, root, Version(number, buckets, mark))
+
+
+def _publish(spark: SparkSession, root: str, version: Version) -> Version:
+    buckets = {str(b): p for b, p in sorted(version.buckets.items())}
+    doc = {"version": version.number, "buckets": buckets, "mark": version.mark}
+    _write_text(spark, _join(root, "manifests", f"v{version.number:06d}.json"), json.dumps(doc))
+    return version
+
+
+def replace_all(spark: SparkSession, root: str, rows: DataFrame) -> Version:
+    """Commit ``rows`` as the whole table, in one bucket."""
+    previous = latest_version(spark, root)
+    number = (previous.number if previous else 0) + 1
+    folder = _join(root, "data", f"v{number:06d}-{uuid.uuid4().hex[:12]}")
+    rows.write.mode("errorifexists").parquet(folder)
+    return _publish(spark, root, Version(number, {0: folder}))
 
 
 def touched_buckets(rows: DataFrame) -> list[int]:
