@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import re
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -34,13 +35,20 @@ _ASIDE_WORDS = frozenset(
     "replies respond disqus share sharing social related recommended promo newsletter subscribe popup modal footer header masthead complementary contentinfo".split()
 )
 
+#: Names such as ``has-sidebar`` tell what else the page has, not what the block is.
+_ABOUT_OTHERS = ("has-", "with-", "no-", "without-")
 
+
+@lru_cache(10_000)
 def _aside(label: str, inside_main: bool) -> bool:
     """Whether a block is a menu, footer, notice, advert, form or the like; a header inside the article is a part of it."""
     tag, _, names = label.partition(".")
     if tag in _MAIN or tag == "body":
         return False
-    return tag in _ASIDE_TAGS or (tag == "header" and not inside_main) or not _ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", names))
+    words = {w for n in names.split() if not n.startswith(_ABOUT_OTHERS) for w in re.split(r"[^a-z]+", n)}
+    if inside_main:
+        words.discard("header")
+    return tag in _ASIDE_TAGS or (tag == "header" and not inside_main) or not _ASIDE_WORDS.isdisjoint(words)
 
 
 def read_blocks(html: str | None):
