@@ -55,8 +55,3 @@ def exact_sum(c: Column | str) -> Column:
     """Exact sum of cent amounts; NULLs skipped, NULL when all are NULL."""
     col = F.col(c) if isinstance(c, str) else c
     return F.sum(col.cast(CENTS))
-
-
-def cents_to_double(c: Column) -> Column:
-    """Back from an exact cent amount to the double used in reports."""
-    return c.cast("double")

@@ -56,9 +56,10 @@ def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block:
         "_k", F.greatest(F.ceil(F.col("_d") / F.lit(block)), F.lit(1)).cast("int")
     )
     sized = sized.withColumn("_blk", F.pmod(F.xxhash64("product_id"), F.col("_k")).cast("int"))
-    every_block = F.explode(F.sequence(F.lit(0), F.col("_k") - 1))
-    left = sized.select("customer_id", F.col("product_id").alias("product_a"), F.col("_blk").alias("_i"), every_block.alias("_j"))
-    right = sized.select("customer_id", F.col("product_id").alias("product_b"), every_block.alias("_i"), F.col("_blk").alias("_j"))
+    # Blocks i <= j meet once, the products of i on the left and those of j on the right.
+    later, earlier = F.explode(F.sequence("_blk", F.col("_k") - 1)), F.explode(F.sequence(F.lit(0), "_blk"))
+    left = sized.select("customer_id", F.col("product_id").alias("_p"), F.col("_blk").alias("_i"), later.alias("_j"))
+    right = sized.select("customer_id", F.col("product_id").alias("_q"), earlier.alias("_i"), F.col("_blk").alias("_j"))
     # The join emits far more rows than it reads, so its partition count is
     # fixed here: adaptive execution would otherwise merge the (small) inputs
     # into a few partitions and leave all pair emission to a few tasks.
@@ -68,8 +69,8 @@ def co_purchased_products(purchases: DataFrame, min_customers: int = 20, block:
     right = right.repartition(n, *join_keys)
     ordinary_pairs = (
         left.join(right, ["customer_id", "_i", "_j"])
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy("product_a", "product_b")
+        .where((F.col("_i") < F.col("_j")) | (F.col("_p") < F.col("_q")))
+        .groupBy(F.least("_p", "_q").alias("product_a"), F.greatest("_p", "_q").alias("product_b"))
         .agg(F.count(F.lit(1)).alias("_ordinary"))
     )
     candidates = ordinary_pairs.where(F.col("_ordinary") >= min_customers - heavy_found)

@@ -7,7 +7,7 @@ holding a large share of all rows spread over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.money import half_up
@@ -68,19 +68,26 @@ def order_gaps(purchases: DataFrame, partitions: int | None = None) -> DataFrame
 GAP_BUCKETS = ["0", "1-7", "8-30", "31-90", "91+"]
 
 
-def purchase_gap_histogram(purchases: DataFrame, partitions: int | None = None) -> DataFrame:
-    """How many consecutive-order gaps fall in each bucket of days."""
-    g = F.col("gap_days")
-    bucket = (
-        F.when(g == 0, "0")
-        .when(g <= 7, "1-7")
-        .when(g <= 30, "8-30")
-        .when(g <= 90, "31-90")
-        .otherwise("91+")
+def purchase_gap_histogram(purchases: DataFrame) -> DataFrame:
+    """How many consecutive-order gaps fall in each bucket of days.
+
+    Counts per customer and day are enough: rows of one day are 0 days apart,
+    and the first of them follows the customer's previous day."""
+    previous = F.lag("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    days = (
+        purchases.select("customer_id", iso_date("order_date").alias("day"))
+        .where(F.col("day").isNotNull())
+        .groupBy("customer_id", "day")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("_gap", F.datediff("day", previous))
     )
+    same_day = F.struct(F.lit(0).alias("gap_days"), (F.col("_n") - 1).alias("_n"))
+    other_day = F.struct(F.col("_gap").alias("gap_days"), F.lit(1).cast("bigint").alias("_n"))
+    g = F.col("gap_days")
+    bucket = F.when(g == 0, "0").when(g <= 7, "1-7").when(g <= 30, "8-30").when(g <= 90, "31-90").otherwise("91+")
     return (
-        order_gaps(purchases, partitions)
-        .where(g.isNotNull())
+        days.select(F.inline(F.array(same_day, other_day)))
+        .where(g.isNotNull() & (F.col("_n") > 0))
         .groupBy(bucket.alias("bucket"))
-        .agg(F.count(F.lit(1)).alias("n_gaps"))
+        .agg(F.sum("_n").alias("n_gaps"))
     )

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.parsing import iso_date
-from storelens.functions.stats import exact_mean
 from storelens.operators.sales import shopper_keys
 
 
@@ -83,12 +82,25 @@ def customers_without_orders(shoppers: DataFrame, purchases: DataFrame) -> DataF
 
 
 def product_price_stats(purchases: DataFrame) -> DataFrame:
-    """Count, min, max, exact mean and median of the non-NULL unit prices per product."""
-    p = F.col("unit_price")
-    return purchases.groupBy("product_id").agg(
-        F.count(p).alias("n_prices"),
-        F.min(p).alias("min_price"),
-        F.max(p).alias("max_price"),
-        exact_mean(p, 6).alias("mean_price"),
-        F.median(p).alias("median_price"),
+    """Count, min, max, exact mean and median of the non-NULL unit prices per product.
+
+    Rows are counted per price first, and the median is found by running counts
+    over a product's prices, so no task holds all prices of a product."""
+    price = F.col("unit_price")
+    per_price = purchases.groupBy("product_id", price).agg(F.count(price).alias("_n"))
+    ordered = Window.partitionBy("product_id").orderBy(price.asc_nulls_last())
+    up_to = F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = per_price.withColumn("_up_to", up_to).withColumn(
+        "_all", F.sum("_n").over(Window.partitionBy("product_id"))
+    )
+    lower = F.min(F.when(2 * F.col("_up_to") >= F.col("_all"), price))
+    upper = F.min(F.when(2 * F.col("_up_to") > F.col("_all"), price))
+    total = F.sum(price.cast("decimal(18,6)") * F.col("_n").cast("decimal(19,0)"))
+    n = F.sum("_n")
+    return placed.groupBy("product_id").agg(
+        n.alias("n_prices"),
+        F.min(price).alias("min_price"),
+        F.max(price).alias("max_price"),
+        F.when(n > 0, total.cast("double") / F.nullif(n, F.lit(0))).alias("mean_price"),
+        ((lower + upper) / 2).alias("median_price"),
     )

@@ -1,4 +1,4 @@
-"""Generic relational steps: projection, filters, sorts, limits and splits."""
+"""Generic relational steps: filters, samples and splits."""
 
 from __future__ import annotations
 
@@ -8,11 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Keep the named columns, or all of them when none is named."""
-    return df.select(*cols) if cols else df
-
-
 def keep_equal(df: DataFrame, column: str, value) -> DataFrame:
     """Rows whose column equals ``value`` exactly (case-sensitive, no trimming)."""
     return df.where(F.col(column) == F.lit(value))
@@ -23,35 +18,6 @@ def exclude_value(df: DataFrame, column: str, value) -> DataFrame:
     return df.where(F.col(column) != F.lit(value))
 
 
-def sort_by_measure(df: DataFrame, measure: str, *tie_break: str) -> DataFrame:
-    """Global sort, largest measure first, NULL measures last, then tie-breaks."""
-    return df.orderBy(F.col(measure).desc_nulls_last(), *[F.col(c).asc() for c in tie_break])
-
-
-def sort_by_keys(df: DataFrame, *keys: str) -> DataFrame:
-    """Global ascending sort, NULLs first."""
-    return df.orderBy(*[F.col(k).asc_nulls_first() for k in keys])
-
-
-def top_k(df: DataFrame, order_by: Sequence[Column], k: int) -> DataFrame:
-    """First ``k`` rows in the given order.
-
-    ``orderBy`` followed directly by ``limit`` plans as a top-k
-    (``TakeOrderedAndProject``): each task keeps only its best ``k`` rows.
-    """
-    return df.orderBy(*order_by).limit(k)
-
-
-def preview(df: DataFrame, n: int = 20) -> DataFrame:
-    """Any ``n`` rows, without sorting."""
-    return df.limit(n)
-
-
-def row_count(df: DataFrame, name: str = "n_rows") -> DataFrame:
-    """One row holding the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).alias(name))
-
-
 def in_keyed_sample(key: str, fraction: float = 0.1, seed: int = 123) -> Column:
     """True when the first 8 hex digits of ``md5('<seed>:<key>')``, read as an
     unsigned 32-bit integer, are below ``fraction * 2**32``."""

@@ -50,15 +50,6 @@ def shopper_keys(shoppers: DataFrame) -> DataFrame:
     ).where(F.col("customer_id").isNotNull())
 
 
-def with_products(purchases: DataFrame, products: DataFrame) -> DataFrame:
-    """Purchases joined to their product's name and category; purchases of
-    unknown products drop out.  The catalogue is a small fixed table, which
-    Spark broadcasts when its size estimate is below the broadcast threshold."""
-    return purchases.join(
-        products.select("product_id", F.col("name").alias("product_name"), "category"), "product_id"
-    )
-
-
 def with_customers(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
     """Purchases joined to the buyer's upper-cased province; the shopper's
     text id is read as an integer, and purchases of unknown buyers drop out."""
