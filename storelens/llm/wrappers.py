@@ -13,6 +13,7 @@ import json
 import re
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html import unescape
 
 from pyspark.sql import DataFrame
@@ -82,7 +83,7 @@ def read_blocks(html: str | None):
         yield tuple(path), " ".join(unescape("".join(text)).split())
 
 
-# A node of a wrapper: [label, optional, repeated, words in its own slot, its text if always the same, nodes inside].
+# A node of a wrapper: [label, optional, repeated, words in its own slot, a hash of its text if always the same, nodes inside].
 # The root has no label, and the number of pages in place of ``optional``.
 
 
@@ -97,7 +98,8 @@ def wrapper_of(html: str | None) -> list:
             node = node[5][-1]
         if text:
             node[2] = node[2] or bool(node[3])
-            node[4] = None if node[3] and node[4] != text[:200] else text[:200]
+            same = blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+            node[4] = None if node[3] and node[4] != same else same
             node[3] += text.count(" ") + 1
     return root
 
