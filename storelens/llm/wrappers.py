@@ -30,6 +30,7 @@ _INLINE = frozenset("a abbr b bdi bdo big cite code em font i img kbd label mark
 _EMPTY = frozenset("area base col embed hr link meta param source track".split())
 _CLOSES = {"p": "p", "li": "li", "dt": "dd dt", "dd": "dd dt", "tr": "tr td th", "td": "td th", "th": "td th", "option": "option"}
 _MAIN = ("article", "main")
+_CONTAINERS = frozenset("html body div section center form td".split())
 _ASIDE_TAGS = frozenset("head title nav footer aside form button select menu dialog".split())
 _ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsored banner cookie cookies consent gdpr notice sidebar menu nav navigation navbar breadcrumb breadcrumbs comment comments "
@@ -132,7 +133,7 @@ def main_block(wrapper: list) -> list[str]:
     """Path of the block that holds the article.
 
     That is the ``article`` or ``main`` with most text; without one, the
-    innermost block with nine tenths of the text that varies from page to page.
+    innermost container with all the text that varies from page to page.
     """
     found = []
     slots = wrapper[1] > 1 and varies(wrapper)
@@ -144,7 +145,8 @@ def main_block(wrapper: list) -> list[str]:
         is_main = node[0].partition(".")[0] in _MAIN
         total = (node[3] if node[4] is None or not slots else 0) + sum(words(n, here, main or is_main) for n in node[5])
         weight = total + 1
-        found.append((is_main and not main, weight, len(here), here))
+        if not here or is_main or node[0].partition(".")[0] in _CONTAINERS:
+            found.append((is_main and not main, weight, len(here), here))
         return total
 
     words(wrapper, [], False)
@@ -152,7 +154,7 @@ def main_block(wrapper: list) -> list[str]:
     if mains:
         return max(mains, key=lambda x: x[1])[3]
     most = max((x[1] for x in found), default=0)
-    return max((x for x in found if 10 * x[1] >= 9 * most), key=lambda x: x[2])[3] if found else []
+    return max((x for x in found if x[1] == most), key=lambda x: x[2])[3] if found else []
 
 
 def article_text(html: str | None, block: list[str]) -> str:
@@ -161,7 +163,7 @@ def article_text(html: str | None, block: list[str]) -> str:
     block = tuple(block or ())
     if not block or not any(p[: len(block)] == block for p, _ in blocks):
         block = tuple(main_block(wrapper_of(html)))
-    depth = next((k for k, label in enumerate(block) if label.partition(".")[0] in _MAIN), len(block) - 1)
+    depth = next((k for k, label in enumerate(block) if label.partition(".")[0] in _MAIN), len(block) - 1 if block and block[-1].partition(".")[0] not in ("html", "body") else len(html or ""))
     lines = []
     for path, text in blocks:
         if text and path[: len(block)] == block and not any(_aside(label, k > depth) for k, label in enumerate(path)):
