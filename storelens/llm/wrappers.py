@@ -37,6 +37,9 @@ _ASIDE_WORDS = frozenset(
     "replies respond disqus share sharing social related recommended promo newsletter subscribe popup modal footer header masthead complementary contentinfo".split()
 )
 
+#: Blocks of these can hold more text than the article.
+_REMARKS = frozenset("comment comments replies respond disqus related recommended".split())
+
 #: Names such as ``has-sidebar`` tell what else the page has, not what the block is.
 _ABOUT_OTHERS = ("has-", "with-", "no-", "without-")
 
@@ -129,6 +132,19 @@ def varies(node: list) -> bool:
     return bool(node[3] and node[4] is None) or any(map(varies, node[5]))
 
 
+def _encloses(node: list, size: int) -> bool:
+    """Whether a block named like an aside is the page's layout: it has a main heading or article, and over half of ``size`` words."""
+    tag, _, names = node[0].partition(".")
+    if tag in _ASIDE_TAGS - {"form"} or not _REMARKS.isdisjoint(re.split(r"[^a-z]+", names)):
+        return False
+    heads = lambda n: n[0].partition(".")[0] in ("h1", *_MAIN) or any(map(heads, n[5]))
+    return heads(node) and 2 * _size(node) > size
+
+
+def _size(node: list) -> int:
+    return node[3] + sum(map(_size, node[5]))
+
+
 def main_block(wrapper: list) -> list[str]:
     """Path of the block that holds the article.
 
@@ -137,9 +153,10 @@ def main_block(wrapper: list) -> list[str]:
     """
     found = []
     slots = wrapper[1] > 1 and varies(wrapper)
+    size = _size(wrapper)
 
     def words(node, path, main) -> int:
-        if _aside(node[0], main):
+        if _aside(node[0], main) and (main or not _encloses(node, size)):
             return 0
         here = path + [node[0]] if node[0] else path
         is_main = node[0].partition(".")[0] in _MAIN
@@ -166,7 +183,7 @@ def article_text(html: str | None, block: list[str]) -> str:
     depth = next((k for k, label in enumerate(block) if label.partition(".")[0] in _MAIN), len(block) - 1 if block and block[-1].partition(".")[0] not in ("html", "body") else len(html or ""))
     lines = []
     for path, text in blocks:
-        if text and path[: len(block)] == block and not any(_aside(label, k > depth) for k, label in enumerate(path)):
+        if text and path[: len(block)] == block and not any(_aside(label, k > depth) for k, label in enumerate(path) if k >= len(block)):
             lines.append(text)
     return "\n".join(lines)
 
