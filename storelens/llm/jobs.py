@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm import chat, decontaminate, markov, packing, quality, repeats, simhash, token_counts, token_files, wrappers
+from storelens.llm import chat, decontaminate, markov, packing, quality, repeats, search, simhash, spellings, token_counts, token_files, toxicity, wrappers
 from storelens.session import fresh_dir
 
 END_ID = 1
@@ -100,3 +100,21 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = spark.read.parquet(f"{data_dir}/pages.parquet").select("page_id", "url", "html")
     found = wrappers.extract_articles(pages, column="text").select("page_id", "url", "text")
     return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.best_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, learned from two thirds of the labels; the sentences that offend come last."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    scores = toxicity.toxic_documents(_documents(spark, data_dir), spark.read.parquet(f"{data_dir}/labels.parquet"), ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), (F.col("toxicity") >= 0.7).cast("int").alias("predicted"), "sentences")
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each word used twice or more, and the far more common word that it may be a misspelling of."""
+    words = spellings.count_words(_documents(spark, data_dir)).filter("n >= 2")
+    return spellings.spelling_variants(words).select("word", "form", "root", "n", "n_near", "form_n")

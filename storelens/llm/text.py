@@ -55,6 +55,18 @@ def split_words(texts: pa.Array) -> Words:
     return Words(codes, np.diff(offsets), forms)
 
 
+_PLAIN = bytes(ord(chr(b).lower()) if chr(b).isalnum() or b > 127 else 32 for b in range(128)) + bytes(range(128, 256))
+
+
+def plain_terms(texts: pa.Array) -> pa.Array:
+    """The texts with A-Z lowered and a space for every ASCII character but letters and digits; NULL becomes ''."""
+    texts = pc.fill_null(texts, "")
+    _, offsets, data = texts.buffers()
+    ends = np.frombuffer(offsets, np.int32)[texts.offset : texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int32)
+    body = memoryview(data or b"")[ends[0] : ends[-1]].tobytes().translate(_PLAIN)
+    return pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer((ends - ends[0]).tobytes()), pa.py_buffer(body)])
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: int, most: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose texts take about ``most`` bytes; a longer text is a batch of its own."""
     for batch in batches:
@@ -138,6 +150,22 @@ def split_by_keys(docs: DataFrame, key: str, found: DataFrame) -> tuple[DataFram
     return tuple(docs.join(slots, slot(docs[key]) == slots["slot"], how) for how in ("left_semi", "left_anti"))
 
 
+def highest(df: DataFrame, column: str, most: int) -> DataFrame:
+    """Rows with the highest values of ``column`` (at least 1), ``most`` at most, without sorting or gathering them.
+
+    Rows are counted by the size of their value, in steps of 3 %; the lowest
+    step that still fits ends the selection, so rows of one value stay together.
+    """
+    step = F.floor(F.log(F.col(column).cast("double")) * 32)
+    total, lowest = 0, None
+    for r in df.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
+        total += r["count"]
+        if total > most or r.step is None:
+            break
+        lowest = r.step
+    return df.filter(step >= lowest) if lowest is not None else df.limit(0)
+
+
 def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
 
