@@ -83,7 +83,7 @@ def fit(features: pa.Array, toxic: np.ndarray, plain: np.ndarray, owners: np.nda
     """
     x = np.concatenate([np.zeros(len(features)), [-6.0, -3.0]])  # weights, a plain sentence, another cause
     slope, size = np.zeros_like(x), np.zeros_like(x)
-    sigmoid = lambda z: 1 / (1 + np.exp(-z))
+    sigmoid = lambda z: np.exp(-np.logaddexp(0, -z))
     for step in range(1, rounds + 1):
         odds = x[-2] + np.bincount(sentences, x[at], len(owners))
         total = np.logaddexp(0, x[-1]) + plain * np.logaddexp(0, x[-2]) + np.bincount(owners, np.logaddexp(0, odds), len(toxic))
@@ -159,7 +159,7 @@ def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: st
         for batch in slices(batches, 1):
             found = read_sentences(batch.column(1))
             odds, total = clean_logs(model, found)
-            scores = 1 / (1 + np.exp(-odds))
+            scores = np.exp(-np.logaddexp(0, -odds))
             bad = np.flatnonzero(scores >= offends)
             ends = np.searchsorted(bad, np.concatenate([[0], np.cumsum(found.counts)])).astype(np.int32)
             named = pa.StructArray.from_arrays([found.texts.take(pa.array(bad)), pa.array(scores[bad])], ["text", "score"])
@@ -170,7 +170,7 @@ def score_documents(docs: DataFrame, model: Model, key: str = "doc_id", text: st
 
 
 def toxic_documents(
-    docs: DataFrame, labels: DataFrame, training: Column, sample: int = 50_000, key: str = "doc_id", text: str = "text", toxic: str = "toxic"
+    docs: DataFrame, labels: DataFrame, training: Column, sample: int = 20_000, key: str = "doc_id", text: str = "text", toxic: str = "toxic"
 ) -> DataFrame:
     """``score_documents`` by a model that learns from ``labels`` (key, toxic) where ``training`` holds.
 
