@@ -71,3 +71,24 @@ def approx_top_products(purchases: DataFrame, k: int = 10) -> DataFrame:
     """
     counts = purchases.groupBy("product_id").agg(F.count(F.lit(1)).alias("times_ordered_approx"))
     return counts.orderBy(F.col("times_ordered_approx").desc(), "product_id").limit(k)
+
+
+def monthly_buyer_sketches(purchases: DataFrame, size: int = 15) -> DataFrame:
+    """(month, buyers): a theta sketch of each month's buyers, at most ``2 ** size`` hashes however many there are."""
+    month = month_label("order_date")
+    return purchases.select(month.alias("month"), "customer_id").where("month IS NOT NULL").groupBy("month").agg(
+        F.theta_sketch_agg("customer_id", size).alias("buyers")
+    )
+
+
+def buyer_overlap(sketches: DataFrame, size: int = 15) -> DataFrame:
+    """Buyers of either and of both months for every pair of months, from their sketches alone.
+
+    There is one row per month, so pairing them is small at any size of the feed."""
+    a, b = (sketches.select(F.col("month").alias(f"month_{s}"), F.col("buyers").alias(s)) for s in "ab")
+    return a.join(b, F.col("month_a") < F.col("month_b")).select(
+        "month_a",
+        "month_b",
+        F.theta_sketch_estimate(F.theta_union("a", "b", size)).alias("n_either_approx"),
+        F.theta_sketch_estimate(F.theta_intersection("a", "b")).alias("n_both_approx"),
+    )

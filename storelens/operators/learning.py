@@ -12,13 +12,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storelens.functions.money import exact_sum
 from storelens.functions.parsing import iso_date
 from storelens.operators.reviews import LABELS, NON_LETTERS
+from storelens.operators.orders import dated_orders
 from storelens.operators.sales import order_totals
+from storelens.session import checkpointed
 
 # --- review sentiment -------------------------------------------------------------------
 
@@ -192,3 +195,45 @@ def category_demand_forecast(purchases: DataFrame, products: DataFrame) -> DataF
         F.col("_same_month").alias("units_same_month_last_year"),
         F.col("_last12").alias("units_last_12_months"),
     )
+
+
+# --- orders per customer ----------------------------------------------------------------
+
+_SPANS = (30, 90, 180, 365)
+
+
+def _order_rates(daily: DataFrame, until: Column, days: int) -> DataFrame:
+    """Square roots of the orders that each customer would place in ``days`` days at
+    the pace of the last month, quarter, half year and year before ``until``, and
+    of all time; and how recent the last order is."""
+    before = F.datediff(until, "day")
+    pace = [F.sqrt(F.coalesce(F.sum(F.when(before <= k, F.col("n"))), F.lit(0)) * days / k).alias(f"_{k}") for k in _SPANS]
+    return daily.where(before > 0).groupBy("customer_id").agg(
+        *pace, F.sqrt(F.sum("n") * days / F.greatest(F.max(before), F.lit(days))).alias("_all"), (1 / F.sqrt(1 + F.min(before) / days)).alias("_recent")
+    )
+
+
+def customer_order_forecast(purchases: DataFrame, cutoff: str = "2025-10-01", days: int = 90) -> DataFrame:
+    """Orders that each customer will place in the ``days`` days from ``cutoff`` on.
+
+    A linear model of the customer's past pace is learned from the same season a
+    year earlier and from the last ``days`` days before the cutoff, whose outcome
+    is known.  It works on square roots, which weigh a customer with many orders
+    no more than others and let the result grow with theirs.  Orders are counted
+    per customer and day first; those from ``cutoff`` on are not read."""
+    start = F.lit(cutoff).cast("date")
+    daily = checkpointed(
+        dated_orders(purchases, "customer_id").where(F.col("day") < start).groupBy("customer_id", "day").agg(F.count(F.lit(1)).alias("n"))
+    )
+    assembler = VectorAssembler(inputCols=[f"_{k}" for k in _SPANS] + ["_all", "_recent"], outputCol="_features")
+    known = []
+    for back in (364, days):
+        then = F.date_sub(start, back)
+        after = daily.where(F.datediff("day", then).between(0, days - 1)).groupBy("customer_id").agg(F.sqrt(F.sum("n")).alias("_after"))
+        known.append(_order_rates(daily, then, days).join(after, "customer_id", "left").fillna(0.0, ["_after"]))
+    examples = checkpointed(assembler.transform(known[0].unionByName(known[1])).select("_features", "_after"))
+    now = assembler.transform(_order_rates(daily, start, days))
+    if examples.isEmpty():
+        return now.select("customer_id", F.pow("_90", F.lit(2)).alias("expected_orders"))
+    model = LinearRegression(featuresCol="_features", labelCol="_after", predictionCol="_root", regParam=0.001).fit(examples)
+    return model.transform(now).select("customer_id", F.pow(F.greatest("_root", F.lit(0.0)), F.lit(2)).alias("expected_orders"))

@@ -211,3 +211,47 @@ def order_mart(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -
             "received_at",
         )
     )
+
+
+def basket_size_value(purchases: DataFrame) -> DataFrame:
+    """Mean order total by the number of different products in a customer's orders of one day."""
+    per_product = (
+        dated_orders(purchases, "customer_id", "product_id", "quantity", "unit_price", "discount")
+        .withColumn("_total", order_total())
+        .groupBy("customer_id", "day", "product_id")
+        .agg(F.count(F.lit(1)).alias("_n"), exact_sum("_total").alias("_paid"), F.count("_total").alias("_priced"))
+    )
+    baskets = per_product.groupBy("customer_id", "day").agg(
+        F.count("product_id").alias("n_products"), F.sum("_n").alias("_n"), F.sum("_paid").alias("_paid"), F.sum("_priced").alias("_priced")
+    )
+    priced = F.sum("_priced")
+    mean = F.when(priced > 0, F.bround(F.sum("_paid").cast("decimal(38,12)") / priced.cast("decimal(20,0)"), 2)).cast("double")
+    return baskets.groupBy("n_products").agg(F.count(F.lit(1)).alias("n_baskets"), F.sum("_n").alias("n_orders"), mean.alias("mean_order_total"))
+
+
+def reorder_waiting_curve(purchases: DataFrame, products: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
+    """How long customers wait before they order from a category again (Kaplan-Meier).
+
+    Waits that are still open on ``as_of`` count as long as they have lasted.
+    Waits are counted per length first, so the curve is made from at most one row per category and day."""
+    last = F.lit(as_of).cast("date")
+    days = (
+        dated_orders(purchases, "customer_id", "product_id")
+        .where(F.col("day") <= last)
+        .join(products.select("product_id", "category"), "product_id")
+        .select("customer_id", "category", "day")
+        .distinct()
+    )
+    following = F.lead("day").over(Window.partitionBy("customer_id", "category").orderBy("day"))
+    waits = days.select("category", "day", following.alias("_next"))
+    lengths = waits.groupBy("category", F.datediff(F.coalesce("_next", last), "day").alias("days")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count("_next").alias("n_returned")
+    )
+    so_far = Window.partitionBy("category").orderBy("days")
+    waiting = F.sum("_n").over(Window.partitionBy("category").orderBy(F.desc("days")))
+    left = lengths.withColumn("n_waiting", waiting).where("n_returned > 0")
+    # Once nobody is left waiting the share is 0; until then its logarithm adds up.
+    share = F.when(F.min(F.col("n_waiting") - F.col("n_returned")).over(so_far) == 0, 0.0).otherwise(
+        F.exp(F.sum(F.log1p(-F.col("n_returned") / F.col("n_waiting"))).over(so_far))
+    )
+    return left.select("category", "days", "n_waiting", "n_returned", share.alias("share_waiting"))

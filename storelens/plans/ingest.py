@@ -15,7 +15,7 @@ from storelens.functions.money import CENTS, order_total
 from storelens.functions.parsing import month_label
 from storelens.operators import ingest, orders
 from storelens.session import fresh_dir
-from storelens.sources import versioned
+from storelens.sources import appended
 from storelens.sources.tables import SCHEMAS, read_table
 
 
@@ -65,92 +65,56 @@ def sales_mart_build(spark: SparkSession, data_dir: str, root: str | None = None
     replaces the table; readers see the old one until the new one is complete."""
     root = _out(spark, root, "sales-mart")
     mart = orders.order_mart(*[read_table(spark, data_dir, name) for name in ("purchases", "products", "shoppers")])
-    return versioned.read_version(spark, versioned.replace_all(spark, root, mart), mart.schema)
+    appended.add_run(mart, root)
+    return read_sales_mart(spark, root)
 
 
-PURCHASE_COLUMNS = [c.split()[0] for c in SCHEMAS["purchases"].split(", ")]
+MART_SCHEMA = (
+    "order_id bigint, customer_id bigint, product_id bigint, order_date date, quantity bigint, unit_price double, discount double, "
+    "total_price double, product_name string, category string, province string, received_at timestamp_ntz"
+)
 
 
-def upsert_purchases(spark: SparkSession, batch: DataFrame, root: str, n_buckets: int = 16) -> DataFrame:
+def read_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    """The order table as its last complete build left it."""
+    last = appended.complete_runs(spark, root).agg(F.max_by("run", "at")).first()[0]
+    return appended.read_runs(spark, root, MART_SCHEMA, only=last or "")
+
+
+def upsert_purchases(spark: SparkSession, batch: DataFrame, root: str) -> DataFrame:
     """Merge a batch of purchase rows into the table at ``root`` that holds the
     latest version (greatest ``received_at``) of each order.
 
-    Only the buckets the batch touches are read and rewritten.  Re-applying a
+    Of the batch, only versions newer than the table's are added.  Re-applying a
     batch changes nothing, and an older version never replaces a newer one,
     so batches may come in any order."""
-    previous = versioned.latest_version(spark, root)
-    rows = batch.select(*PURCHASE_COLUMNS).withColumn(
-        versioned.BUCKET, versioned.bucket_of("order_id", n_buckets)
-    )
-    touched = versioned.touched_buckets(rows)
-    if touched:
-        old = versioned.read_version(spark, previous, SCHEMAS["purchases"], touched).withColumn(
-            versioned.BUCKET, versioned.bucket_of("order_id", n_buckets)
-        )
-        latest = (
-            rows.unionByName(old)
-            .groupBy("order_id", versioned.BUCKET)
-            .agg(F.max_by(F.struct(*PURCHASE_COLUMNS), F.col("received_at")).alias("_row"))
-            .select("_row.*", versioned.BUCKET)
-        )
-        previous = versioned.commit(spark, root, previous, latest, touched, mark=None)
-    return versioned.read_version(spark, previous, SCHEMAS["purchases"])
+    columns = [c.split()[0] for c in SCHEMAS["purchases"].split(", ")]
+    table = appended.read_or_empty(spark, root, SCHEMAS["purchases"])
+    known = table.groupBy("order_id").agg(F.max("received_at").alias("_known"))
+    fresh = appended.newest_rows(batch.select(*columns), ["order_id"], "received_at").join(known, "order_id", "left")
+    fresh.where(F.col("_known").isNull() | (F.col("received_at") > F.col("_known"))).select(*columns).write.mode("append").parquet(root)
+    return appended.newest_rows(appended.read_or_empty(spark, root, SCHEMAS["purchases"]), ["order_id"], "received_at")
 
 
 MONTHLY_PARTIAL = "month string, customer_id bigint, cents decimal(38,2), n_totals bigint"
 
 
-def _monthly_view(partial: DataFrame) -> DataFrame:
-    return partial.select(
-        "month",
-        "customer_id",
-        F.when(F.col("n_totals") > 0, F.col("cents")).cast("double").alias("spent"),
-    )
-
-
-def _month_bucket():
-    """One bucket per calendar month (``year * 12 + month``), -1 for rows
-    without a valid date: a refresh rewrites only the months it touches."""
-    label = F.col("month")
-    index = F.substring(label, 1, 4).cast("int") * 12 + F.substring(label, 6, 2).cast("int")
-    return F.coalesce(index, F.lit(-1))
-
-
 def refresh_monthly_spend(spark: SparkSession, purchases: DataFrame, root: str) -> DataFrame:
     """Bring the monthly spend table at ``root`` up to date.
 
-    Reads only purchase rows received after the high-water mark stored with
-    the table, sums them per (month, customer) and merges those partial sums
-    into the months they touch (the table is bucketed by month, so new rows
-    rewrite the latest months and late rows only their own month).  The table stores exact cent sums and the
-    number of non-NULL totals, so merged months equal a full recomputation.
-    The mark is committed together with the data: a failed run can be run
-    again without counting anything twice."""
-    previous = versioned.latest_version(spark, root)
-    fresh = purchases
-    if previous is not None and previous.mark is not None:
-        fresh = purchases.where(F.col("received_at") > F.lit(previous.mark).cast("timestamp_ntz"))
-    mark_row = fresh.agg(F.max("received_at").cast("string").alias("m")).collect()[0]
-    if mark_row.m is None:
-        return _monthly_view(versioned.read_version(spark, previous, MONTHLY_PARTIAL))
-    partial = (
-        fresh.select(
-            month_label("order_date").alias("month"),
-            "customer_id",
-            order_total().alias("_total"),
-        )
-        .groupBy("month", "customer_id")
-        .agg(F.sum(F.col("_total").cast(CENTS)).alias("cents"), F.count("_total").alias("n_totals"))
-        .withColumn(versioned.BUCKET, _month_bucket())
-    )
-    touched = versioned.touched_buckets(partial)
-    old = versioned.read_version(spark, previous, MONTHLY_PARTIAL, touched).withColumn(
-        versioned.BUCKET, _month_bucket()
-    )
-    merged = (
-        partial.unionByName(old)
-        .groupBy("month", "customer_id", versioned.BUCKET)
-        .agg(F.sum("cents").alias("cents"), F.sum("n_totals").alias("n_totals"))
-    )
-    version = versioned.commit(spark, root, previous, merged, touched, mark=mark_row.m)
-    return _monthly_view(versioned.read_version(spark, version, MONTHLY_PARTIAL))
+    Reads only purchase rows received after those of earlier runs and adds
+    their sums per month and customer.  The table holds exact cent sums and the
+    number of non-NULL totals, so months that are added up equal a full
+    recomputation.  A run counts, and moves the time that the next one goes on
+    from, only when it is complete: a failed one can be run again without
+    counting anything twice."""
+    since = appended.complete_runs(spark, root).agg(F.max("until")).first()[0]
+    fresh = purchases if since is None else purchases.where(F.col("received_at") > F.lit(since).cast("timestamp_ntz"))
+    until = fresh.agg(F.max("received_at").cast("string")).first()[0]
+    if until is not None:
+        total = order_total().cast(CENTS)
+        sums = fresh.where(F.col("received_at") <= F.lit(until).cast("timestamp_ntz")).groupBy(month_label("order_date").alias("month"), "customer_id")
+        appended.add_run(sums.agg(F.sum(total).alias("cents"), F.count(total).alias("n_totals")), root, F.lit(until))
+    months = appended.read_runs(spark, root, MONTHLY_PARTIAL).groupBy("month", "customer_id")
+    spent = F.when(F.sum("n_totals") > 0, F.sum("cents")).cast("double")
+    return months.agg(spent.alias("spent"))

@@ -39,3 +39,8 @@ def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.category_demand_forecast(
         read_table(spark, data_dir, "purchases"), read_table(spark, data_dir, "products")
     )
+
+
+def customer_order_forecast(spark: SparkSession, data_dir: str, cutoff: str = "2025-10-01", days: int = 90) -> DataFrame:
+    """How many orders each customer will place in the ``days`` days from ``cutoff`` on."""
+    return learning.customer_order_forecast(read_table(spark, data_dir, "purchases"), cutoff, days)

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import analytics, approximate, baskets, history, layout, orders, quality, recommend, sales
+from storelens.operators import analytics, approximate, baskets, history, layout, matching, orders, patterns, quality, recommend, sales
+from storelens.session import fresh_dir
 from storelens.sources.files import sql_over_views
 from storelens.sources.tables import read_table
 
@@ -323,3 +324,35 @@ def co_purchased_products_by_category(spark: SparkSession, data_dir: str) -> Dat
 def product_recommendations(spark: SparkSession, data_dir: str, k: int = 10, cutoff: str = "2025-10-01") -> DataFrame:
     """Products each customer hasn't bought yet, best first, learned from orders before ``cutoff``."""
     return recommend.product_recommendations(_purchases(spark, data_dir), _products(spark, data_dir), k, cutoff)
+
+
+def basket_size_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean order total by the number of different products in a daily basket."""
+    return orders.basket_size_value(_purchases(spark, data_dir))
+
+
+def reorder_waiting_curve(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Share of customers still waiting to order from a category again, by days since they last did."""
+    return orders.reorder_waiting_curve(_purchases(spark, data_dir), _products(spark, data_dir), as_of)
+
+
+def product_purchase_rules(spark: SparkSession, data_dir: str, min_share: float = 0.005, min_customers: int = 5) -> DataFrame:
+    """Which sets of products, of any size, lead customers to which further product."""
+    return patterns.purchase_rules(_purchases(spark, data_dir), min_share, min_customers)
+
+
+def product_path_rank(spark: SparkSession, data_dir: str, d: float = 0.85) -> DataFrame:
+    """Products ranked by how strongly customers' order sequences lead to them."""
+    return patterns.path_rank(_purchases(spark, data_dir), d)
+
+
+def duplicate_shoppers(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
+    """Pairs of customers whose names are equal or nearly so."""
+    return matching.duplicate_shoppers(_shoppers(spark, data_dir), min_similarity)
+
+
+def monthly_buyer_overlap(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Approximate buyers that any two months share, from one small stored summary per month."""
+    path = f"{out_dir or fresh_dir(spark, 'monthly-buyers')}/sketches"
+    approximate.monthly_buyer_sketches(_purchases(spark, data_dir)).write.parquet(path)
+    return approximate.buyer_overlap(spark.read.schema("month string, buyers binary").parquet(path))

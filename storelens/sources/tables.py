@@ -29,6 +29,8 @@ SCHEMAS: dict[str, str] = {
     ),
     "candy_tallies": "tally_id bigint, state string, color string, cnt int, recorded_at timestamp_ntz",
     "review_posts": "review_id bigint, posted_at timestamp_ntz",
+    "events": "event_id bigint, ts timestamp_ntz, user_id bigint, event_type string, value double, props string",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
     "price_list": "price_id bigint, product_id bigint, valid_from date, list_price double",
 }
 

@@ -1,12 +1,11 @@
-"""Streaming jobs: purchase ingest, daily revenue and candy tallies.
+"""Streaming jobs: purchase ingest, daily revenue, candy tallies, visits, and reviews matched with their posts.
 
 Aggregating jobs run in update mode: each micro-batch emits the groups it
-changed, with their new totals, and the sink replaces those groups in a
-versioned table (:func:`storelens.sources.versioned.replace_rows`).  The
-micro-batch id is committed with the data, so a batch replayed after a
-failure is recognised and skipped: totals are never counted twice.  A table
-therefore belongs to one checkpoint: start a job again with the same pair of
-folders, or with two new ones.
+changed, with their new totals, and the sink appends them with the number of
+the batch.  Readers take the newest total of each group
+(:func:`storelens.sources.appended.newest_rows`), so a batch replayed after a
+failure changes nothing.  A table therefore belongs to one checkpoint: start a
+job again with the same pair of folders, or with two new ones.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.money import CENTS, order_total
 from storelens.functions.parsing import iso_date
-from storelens.operators.layout import cached
-from storelens.sources import versioned
+from storelens.operators.events import hourly_visits, join_visits
+from storelens.sources import appended
 from storelens.sources.tables import SCHEMAS
 
 DEFAULT_TRIGGER = {"availableNow": True}
@@ -36,20 +35,20 @@ def _stream(spark: SparkSession, source: str, table: str, max_files: int | None)
     return reader.parquet(source)
 
 
-def _replace_sink(root: str, keys: list[str], schema: str, n_buckets: int, bucket=None):
+def _append_sink(root: str):
+    """Append what a micro-batch changed, with its number."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        done = versioned.latest_version(spark, root)
-        if done is not None and done.mark is not None and int(done.mark) >= batch_id:
-            return
-        # The batch is read twice (its buckets, then the rows): keep it rather
-        # than run the stateful aggregation again.
-        with cached(batch):
-            versioned.replace_rows(spark, batch, root, keys, schema, str(batch_id), n_buckets, bucket)
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).write.mode("append").parquet(root)
 
     return write
 
 
+def _read_newest(spark: SparkSession, root: str, keys: list[str], schema: str) -> DataFrame:
+    """The newest row of each key; NULL is a key like any other."""
+    return appended.newest_rows(appended.read_or_empty(spark, root, f"{schema}, batch bigint"), keys, "batch").drop("batch")
+
+
 def _run(query_writer, trigger) -> StreamingQuery:
     return query_writer.trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
@@ -70,14 +69,18 @@ def start_purchases_ingest(
 ) -> StreamingQuery:
     """Keep each distinct purchase row in ``table`` exactly once.
 
-    Copies share ``(order_id, received_at)``.  The table is bucketed by day of
-    arrival, and a micro-batch is merged into the days its rows belong to, so a
-    copy or a replayed batch changes nothing and a row counts however late it
-    reaches the stream.  The stream itself holds no state."""
+    Copies share ``(order_id, received_at)``.  A micro-batch adds only rows that
+    the table doesn't hold yet for the same months of arrival, by which it is
+    partitioned, so a copy or a replayed batch changes nothing and a row counts
+    however late it reaches the stream.  The stream itself holds no state."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        day = F.coalesce(F.datediff(F.to_date("received_at"), F.lit("1970-01-01").cast("date")), F.lit(-1))
-        _replace_sink(table, PURCHASE_KEY, SCHEMAS["purchases"], 0, day)(batch.dropDuplicates(PURCHASE_KEY), batch_id)
+        rows = batch.withColumn("month", F.trunc(F.to_date("received_at"), "month")).dropDuplicates(["month", *PURCHASE_KEY])
+        table_rows = appended.read_or_empty(batch.sparkSession, table, f"{SCHEMAS['purchases']}, month date").select("month", *PURCHASE_KEY)
+        months = F.broadcast(rows.select("month").distinct())
+        fresh = rows.join(table_rows.join(months, "month", "left_semi"), ["month", *PURCHASE_KEY], "left_anti").select(*batch.columns, "month")
+        # Rows of a month come together, so a task doesn't write a file for every month.
+        fresh.hint("rebalance", "month").write.mode("append").partitionBy("month").parquet(table)
 
     writer = (
         _stream(spark, source, "purchases", max_files)
@@ -89,7 +92,7 @@ def start_purchases_ingest(
 
 def read_purchases_table(spark: SparkSession, table: str) -> DataFrame:
     """The rows the ingest stream has committed to ``table``."""
-    return versioned.read_version(spark, versioned.latest_version(spark, table), SCHEMAS["purchases"])
+    return appended.read_or_empty(spark, table, SCHEMAS["purchases"] + ", month date").drop("month").distinct()
 
 
 # --- daily revenue, updated when late rows arrive ---------------------------------------
@@ -104,7 +107,6 @@ def start_daily_revenue(
     table: str,
     trigger: dict | None = None,
     max_files: int | None = MAX_FILES_PER_BATCH,
-    n_buckets: int = 16,
 ) -> StreamingQuery:
     """Keep per-day order counts and exact revenue up to date.
 
@@ -126,14 +128,14 @@ def start_daily_revenue(
     writer = (
         daily.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_sink(table, ["order_day"], DAILY_SCHEMA, n_buckets))
+        .foreachBatch(_append_sink(table))
     )
     return _run(writer, trigger)
 
 
 def read_daily_revenue(spark: SparkSession, table: str) -> DataFrame:
     """The newest daily revenue: ``order_day, n_orders, revenue``."""
-    rows = versioned.read_version(spark, versioned.latest_version(spark, table), DAILY_SCHEMA)
+    rows = _read_newest(spark, table, ["order_day"], DAILY_SCHEMA)
     return rows.select(
         "order_day",
         "n_orders",
@@ -153,7 +155,6 @@ def start_tally_totals(
     table: str,
     trigger: dict | None = None,
     max_files: int | None = MAX_FILES_PER_BATCH,
-    n_buckets: int = 16,
 ) -> StreamingQuery:
     """Running totals per exact (state, color), published after each batch."""
     totals = (
@@ -164,14 +165,14 @@ def start_tally_totals(
     writer = (
         totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_sink(table, ["state", "color"], TOTALS_SCHEMA, n_buckets))
+        .foreachBatch(_append_sink(table))
     )
     return _run(writer, trigger)
 
 
 def read_tally_totals(spark: SparkSession, table: str) -> DataFrame:
     """The newest running totals per (state, color)."""
-    return versioned.read_version(spark, versioned.latest_version(spark, table), TOTALS_SCHEMA)
+    return _read_newest(spark, table, ["state", "color"], TOTALS_SCHEMA)
 
 
 # --- hourly event-time windows per state -------------------------------------------------
@@ -192,9 +193,7 @@ def start_hourly_tallies(
     There is no watermark, so a row counts in its own window however late it
     is; the state holds one small row per hour and state.  Each window also
     keeps its newest event time, from which ``read_hourly_tallies`` tells
-    finished windows.  The table is bucketed by the window's calendar month, so
-    a micro-batch rewrites the months of its rows, however long the stream has
-    run."""
+    finished windows."""
     windows = (
         _stream(spark, source, "candy_tallies", max_files)
         .groupBy(F.date_trunc("hour", "recorded_at").cast("timestamp_ntz").alias("window_start"), "state")
@@ -203,22 +202,98 @@ def start_hourly_tallies(
     writer = (
         windows.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_replace_sink(table, ["window_start", "state"], WINDOWS_SCHEMA, 0, _month_bucket()))
+        .foreachBatch(_append_sink(table))
     )
     return _run(writer, trigger)
 
 
-def _month_bucket():
-    return F.year("window_start") * 12 + F.month("window_start")
-
-
 def read_hourly_tallies(spark: SparkSession, table: str, lateness: str | None = None) -> DataFrame:
     """The newest hourly totals per (window_start, state).
 
     With ``lateness``, such as ``3 days``, only finished windows: those that
     ended at least that long before the newest row of the stream."""
-    rows = versioned.read_version(spark, versioned.latest_version(spark, table), WINDOWS_SCHEMA)
+    rows = _read_newest(spark, table, ["window_start", "state"], WINDOWS_SCHEMA)
     if lateness:
         newest = rows.agg(F.max("newest")).first()[0]
         rows = rows.where(F.expr(f"window_start + INTERVAL 1 HOUR + INTERVAL {lateness}") <= F.lit(newest))
     return rows.select("window_start", "state", "total")
+
+
+# --- visits of the site's users ------------------------------------------------------------
+
+VISITS_SCHEMA = (
+    "user_id bigint, hour timestamp_ntz, "
+    "visits array<struct<session_start: timestamp_ntz, session_end: timestamp_ntz, n_events: bigint, has_purchase: boolean>>"
+)
+
+
+def start_event_sessions(
+    spark: SparkSession,
+    source: str,
+    checkpoint: str,
+    table: str,
+    trigger: dict | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
+    gap_minutes: int = 30,
+) -> StreamingQuery:
+    """Keep each user's visits up to date, whatever order events arrive in.
+
+    The state holds the events of each user and hour; when one is added, that
+    hour's visits are published anew and replace those published before.
+    ``read_event_sessions`` joins visits that go on past the hour, so a late
+    event can also make one visit of two."""
+    hours = hourly_visits(_stream(spark, source, "events", max_files), gap_minutes)
+    writer = hours.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_append_sink(table))
+    return _run(writer, trigger)
+
+
+def read_event_sessions(spark: SparkSession, table: str, gap_minutes: int = 30) -> DataFrame:
+    """One row per visit, as known now.  ``gap_minutes`` must be that of the stream."""
+    return join_visits(_read_newest(spark, table, ["user_id", "hour"], VISITS_SCHEMA), gap_minutes)
+
+
+# --- reviews and their posting times, from two streams -------------------------------------
+
+MATCH_SCHEMA = "review_id bigint, review struct<app: string, sentiment: string>, post struct<posted_at: timestamp_ntz>"
+
+
+def start_review_match(
+    spark: SparkSession,
+    reviews: str,
+    posts: str,
+    checkpoint: str,
+    table: str,
+    trigger: dict | None = None,
+    max_files: int | None = MAX_FILES_PER_BATCH,
+) -> StreamingQuery:
+    """Pair reviews with their posting times, whichever comes first.
+
+    Both streams meet in one state per review, which holds the side that has
+    come until the other does, however long that takes.  Each change is
+    published, so reviews and posts that still wait can be read and counted."""
+    none = lambda kind: F.lit(None).cast(kind)
+    left = _stream(spark, reviews, "app_reviews", max_files).select(
+        "review_id", F.struct("app", "sentiment").alias("review"), none("struct<posted_at: timestamp_ntz>").alias("post")
+    )
+    right = _stream(spark, posts, "review_posts", max_files).select(
+        "review_id", none("struct<app: string, sentiment: string>").alias("review"), F.struct("posted_at").alias("post")
+    )
+    sides = left.union(right).groupBy("review_id").agg(F.max("review").alias("review"), F.max("post").alias("post"))
+    writer = sides.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(_append_sink(table))
+    return _run(writer, trigger)
+
+
+def _read_match(spark: SparkSession, table: str) -> DataFrame:
+    return _read_newest(spark, table, ["review_id"], MATCH_SCHEMA)
+
+
+def read_matched_reviews(spark: SparkSession, table: str) -> DataFrame:
+    """Reviews whose posting time has come: ``review_id, app, sentiment, posted_at``."""
+    both = _read_match(spark, table).where(F.col("review").isNotNull() & F.col("post").isNotNull())
+    return both.select("review_id", "review.*", "post.*")
+
+
+def read_waiting_reviews(spark: SparkSession, table: str) -> DataFrame:
+    """Rows set aside until their other half comes; ``side`` (``review`` or ``post``) tells which half there is."""
+    one = _read_match(spark, table).where(F.col("review").isNull() | F.col("post").isNull())
+    return one.select("review_id", F.when(F.col("post").isNull(), "review").otherwise("post").alias("side"), "review.*", "post.*")

@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["purchases", "shoppers", "products", "store_apps", "app_reviews", "candy_tallies", "price_list", "review_posts"]
+TABLES = ["purchases", "shoppers", "products", "store_apps", "app_reviews", "candy_tallies", "price_list", "review_posts", "events"]
 
 
 def data_root() -> str:

@@ -5,11 +5,11 @@ import os
 
 import pytest
 
-from storelens.plans import catalog, expected_sql, expected_sql_names, export, ingest, sales, tallies
+from storelens.plans import catalog, events, expected_sql, expected_sql_names, export, ingest, sales, tallies
 from tests.helpers import diff_rows, duckdb_rows
 
 JOBS = {}
-for module in (sales, catalog, tallies, ingest, export):
+for module in (sales, catalog, tallies, ingest, export, events):
     for name in expected_sql_names():
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)

@@ -3,7 +3,6 @@
 import datetime as dt
 
 from storelens.operators import analytics, learning, quality, reviews, sales, tallies
-from storelens.sources import versioned
 from storelens.sources.tables import SCHEMAS
 from storelens.streaming import jobs
 
@@ -67,14 +66,3 @@ def test_late_rows_land_whatever_the_batch_size(spark, tmp_path):
         assert jobs.read_hourly_tallies(spark, where[2]).count() == 4
         assert jobs.read_hourly_tallies(spark, where[2], "3 days").count() == 3
         assert jobs.read_purchases_table(spark, where[5]).count() == 4
-
-
-def test_versions_go_on_after_a_million(spark, tmp_path):
-    root = str(tmp_path / "table")
-    last = versioned.Version(999_998)
-    for k in range(3):
-        rows = spark.createDataFrame([(k, 0)], f"id int, {versioned.BUCKET} int")
-        last = versioned.commit(spark, root, last, rows, [0], None)
-    newest = versioned.latest_version(spark, root)
-    assert newest.number == 1_000_001
-    assert versioned.read_version(spark, newest, "id int").first().id == 2

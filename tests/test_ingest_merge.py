@@ -1,14 +1,13 @@
 """Row checks, upserts and incremental refreshes."""
 
 import datetime as dt
-import os
 
 from pyspark.sql import functions as F
 
 from storelens.operators import ingest as checks
 from storelens.operators import sales
 from storelens.plans import ingest
-from storelens.sources import versioned
+from storelens.sources import appended
 from storelens.sources.tables import SCHEMAS
 
 T = dt.datetime
@@ -69,7 +68,7 @@ def test_upsert_any_order_and_idempotent(spark, tmp_path):
     schema = SCHEMAS["purchases"]
     root = str(tmp_path / "orders")
     for batch in ([v2, other], [v1, v1], [v2]):
-        table = ingest.upsert_purchases(spark, spark.createDataFrame(batch, schema), root, n_buckets=4)
+        table = ingest.upsert_purchases(spark, spark.createDataFrame(batch, schema), root)
     rows = sorted((r.order_id, r.quantity) for r in table.collect())
     assert rows == [(1, 5), (2, 1)]
 
@@ -84,16 +83,13 @@ def test_incremental_refresh_equals_full(spark, tmp_path):
     ]
     df = spark.createDataFrame(rows, SCHEMAS["purchases"])
     root = str(tmp_path / "monthly")
-    versions = []
     for cut in (T(2024, 1, 30), T(2024, 3, 1), T(2025, 1, 1), T(2025, 1, 1)):
         seen = df.where(F.col("received_at") < F.lit(cut))
+        # What a run that failed halfway leaves behind: rows of a run that is not listed.
+        spark.createDataFrame([("2024-01", 1, 99, 1, f"failed {cut}")], "month string, customer_id long, cents int, n_totals long, run string").select(
+            "month", "customer_id", F.col("cents").cast("decimal(38,2)"), "n_totals", "run"
+        ).write.mode("append").partitionBy("run").parquet(f"{root}/rows")
         result = ingest.refresh_monthly_spend(spark, seen, root)
-        versions.append(versioned.latest_version(spark, root))
-    # The third run only brings a late January row: February keeps its folder.
-    jan, feb = 2024 * 12 + 1, 2024 * 12 + 2
-    assert versions[2].buckets[feb] == versions[1].buckets[feb]
-    assert versions[2].buckets[jan] != versions[1].buckets[jan]
-    assert versions[3].number == versions[2].number
+    assert appended.complete_runs(spark, root).count() == 3  # the last one had nothing new
     want = sales.monthly_spend(sales.order_totals(df))
     assert sorted(map(tuple, result.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    assert os.path.isdir(os.path.join(root, "manifests"))

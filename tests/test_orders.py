@@ -8,7 +8,7 @@ from storelens.operators import ingest, orders, recommend
 from storelens.plans import ingest as ingest_jobs
 from storelens.plans import sales
 from storelens.session import fresh_dir
-from storelens.sources import versioned
+from storelens.sources import appended
 from storelens.sources.tables import SCHEMAS
 
 
@@ -106,7 +106,7 @@ def test_building_the_mart_again_replaces_it(spark, odd_dir):
     root = fresh_dir(spark, "mart")
     first = ingest_jobs.sales_mart_build(spark, odd_dir, root).count()
     assert ingest_jobs.sales_mart_build(spark, odd_dir, root).count() == first
-    assert versioned.latest_version(spark, root).number == 2
+    assert appended.complete_runs(spark, root).count() == 2
 
 
 def test_questions_in_sql_use_the_shops_names(spark, odd_dir):

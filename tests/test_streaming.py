@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from storelens.operators import analytics, tallies
 from storelens.sources.tables import SCHEMAS
 from storelens.streaming import jobs
@@ -76,11 +78,13 @@ def test_hourly_windows_keep_late_rows(spark, tmp_path):
 
 
 def test_replayed_batch_is_not_counted_twice(spark, tmp_path):
-    out = run_in_batches(spark, tmp_path, TALLIES[:1], "candy_tallies", jobs.start_tally_totals)
-    sink = jobs._replace_sink(out, ["state", "color"], jobs.TOTALS_SCHEMA, 4)
-    replay = spark.createDataFrame([("CA", "Red", 999)], jobs.TOTALS_SCHEMA)
-    sink(replay, 0)
-    assert {r.total for r in jobs.read_tally_totals(spark, out).collect()} == {5}
+    out = run_in_batches(spark, tmp_path, TALLIES, "candy_tallies", jobs.start_tally_totals)
+    written = spark.read.parquet(out)
+    before = sorted(map(tuple, jobs.read_tally_totals(spark, out).collect()), key=str)
+    for number in [r.batch for r in written.select("batch").distinct().collect()]:  # a failure before the checkpoint makes a batch run again
+        jobs._append_sink(out)(written.where(F.col("batch") == number).drop("batch"), number)
+    assert sorted(map(tuple, jobs.read_tally_totals(spark, out).collect()), key=str) == before
+    assert spark.read.parquet(out).count() == 2 * len(spark.read.parquet(out).distinct().collect())
 
 
 def test_one_file_per_batch_gives_the_same_answer(spark, tmp_path):
