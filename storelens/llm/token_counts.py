@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from storelens.llm.text import map_batches, slices, stored
+from storelens.llm.text import highest, map_batches, slices, stored
 
 _MARK = "▁"
 _ODD = rf"^[ \n]| $|  | \n|{_MARK}|^$"  # texts whose spaces come in runs or at an end
@@ -76,7 +76,7 @@ def count_tokens(docs: DataFrame, model: bytes, common: int = 500_000, key: str
 
     used = map_batches(docs.select(text), uses, "pre_token string, uses long").groupBy("pre_token").agg(F.sum("uses").alias("uses"))
     counted = stored(map_batches(used, pieces, "pre_token string, uses long, n_pieces int"), "pre-tokens")
-    top = counted.filter(F.octet_length("pre_token") <= 32).orderBy(F.desc("uses"), "pre_token").limit(common)
+    top = highest(counted.filter(F.octet_length("pre_token") <= 32), "uses", common)
     known = top.select("pre_token", "n_pieces").toArrow().combine_chunks()
     names, sizes = known.column(0).combine_chunks(), np.append(known.column(1).to_numpy(), 0)
 

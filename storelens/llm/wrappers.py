@@ -40,6 +40,12 @@ _ASIDE_WORDS = frozenset(
 #: Blocks of these can hold more text than the article.
 _REMARKS = frozenset("comment comments replies respond disqus related recommended".split())
 
+#: Text itself; its blocks are asides only by a whole name such as ``ad``, not by a part of one such as ``ad-hoc``.
+_TEXT = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre blockquote figcaption td th".split())
+
+#: Further in, only articles and asides count as blocks of their own, and beyond twice the depth none do.
+_DEPTH = 100
+
 #: Names such as ``has-sidebar`` tell what else the page has, not what the block is.
 _ABOUT_OTHERS = ("has-", "with-", "no-", "without-")
 
@@ -50,15 +56,20 @@ def _aside(label: str, inside_main: bool) -> bool:
     tag, _, names = label.partition(".")
     if tag in _MAIN or tag == "body":
         return False
-    words = {w for n in names.split() if not n.startswith(_ABOUT_OTHERS) for w in re.split(r"[^a-z]+", n)}
+    words = {w for n in names.split() if not n.startswith(_ABOUT_OTHERS) for w in ([n] if tag in _TEXT else re.split(r"[^a-z]+", n))}
     if inside_main:
         words.discard("header")
     return tag in _ASIDE_TAGS or (tag == "header" and not inside_main) or not _ASIDE_WORDS.isdisjoint(words)
 
 
 def read_blocks(html: str | None):
-    """(path, text) of each run of text between the borders of blocks; a path is a tuple of labels such as ``div.ad``."""
+    """(path, text) of each run of text between the borders of blocks; a path is a tuple of labels such as ``div.ad``.
+
+    Pages may nest without limit; paths stay short enough to recurse over.
+    """
     path: list[str] = []
+    shown: list[int] = []  # how much of ``seen`` belongs to each block of the path
+    seen: list[str] = []
     text: list[str] = []
     for m in _TOKEN.finditer(html or ""):
         tag = m[3]
@@ -72,19 +83,26 @@ def read_blocks(html: str | None):
                 text.append(" ")
             continue
         if text:
-            yield tuple(path), " ".join(unescape("".join(text)).split())
+            yield tuple(seen), " ".join(unescape("".join(text)).split())
             text = []
         if m[2]:
             at = next((k for k in range(len(path) - 1, -1, -1) if path[k].partition(".")[0] == tag), None)
             if at is not None:
-                del path[at:]
+                del path[at:], shown[at:], seen[shown[-1] if shown else 0 :]
         elif tag not in _EMPTY:
             while path and path[-1].partition(".")[0] in ("p " + _CLOSES.get(tag, "")).split():
-                path.pop()
+                del path[-1], shown[-1], seen[shown[-1] if shown else 0 :]
             names = " ".join(sorted({n for g in _NAMES.findall(m[4]) for n in "".join(g).lower().split() if not any(c.isdigit() for c in n)})) if m[4] else ""
             path.append(f"{tag}.{names}" if names else tag)
+            if len(seen) < _DEPTH or (len(seen) < 2 * _DEPTH and (tag in _MAIN or _aside(path[-1], True))):
+                seen.append(path[-1])
+            shown.append(len(seen))
     if text:
-        yield tuple(path), " ".join(unescape("".join(text)).split())
+        yield tuple(seen), " ".join(unescape("".join(text)).split())
+
+
+def _digest(text: str) -> str:
+    return blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
 
 
 # A node of a wrapper: [label, optional, repeated, words in its own slot, a hash of its text if always the same, nodes inside].
@@ -102,7 +120,7 @@ def wrapper_of(html: str | None) -> list:
             node = node[5][-1]
         if text:
             node[2] = node[2] or bool(node[3])
-            same = blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+            same = _digest(text)
             node[4] = None if node[3] and node[4] != same else same
             node[3] += text.count(" ") + 1
     return root
@@ -174,17 +192,43 @@ def main_block(wrapper: list) -> list[str]:
     return max((x for x in found if x[1] == most), key=lambda x: x[2])[3] if found else []
 
 
-def article_text(html: str | None, block: list[str]) -> str:
-    """Text of the blocks inside ``block``, one a line; a page without it gives its own main block's."""
+def fixed_lines(wrapper: list, block: list[str]) -> list[str]:
+    """Digests of the blocks inside ``block`` that say the same on every page, of three at least.
+
+    Pages with the same heading may be copies of each other, so nothing is fixed there.
+    """
+    node = wrapper
+    for label in block:
+        node = next((n for n in node[5] if n[0] == label), None)
+        if node is None or node[1] is True:
+            return []
+    headed = lambda n: (n[0].partition(".")[0] in ("h1", "h2") and n[4] is None and not n[2] and n[3] > 0) or any(map(headed, n[5]))
+    if wrapper[1] < 3 or not block or not headed(node):
+        return []
+
+    def fixed(node, path):
+        path = (*path, node[0])
+        if node[3] and node[4] is not None and not node[2]:
+            yield _digest("\n".join((*path, node[4])))
+        for inner in node[5]:
+            if not inner[1]:
+                yield from fixed(inner, path)
+
+    return list(fixed(node, block[:-1]))
+
+
+def article_text(html: str | None, block: list[str], fixed: list[str] | None = None) -> str:
+    """Text of the blocks inside ``block``, one a line, without those that ``fixed`` lists; a page without it gives its own main block's."""
     blocks = list(read_blocks(html))
     block = tuple(block or ())
     if not block or not any(p[: len(block)] == block for p, _ in blocks):
-        block = tuple(main_block(wrapper_of(html)))
+        block, fixed = tuple(main_block(wrapper_of(html))), None
     depth = next((k for k, label in enumerate(block) if label.partition(".")[0] in _MAIN), len(block) - 1 if block and block[-1].partition(".")[0] not in ("html", "body") else len(html or ""))
     lines = []
     for path, text in blocks:
         if text and path[: len(block)] == block and not any(_aside(label, k > depth) for k, label in enumerate(path) if k >= len(block)):
-            lines.append(text)
+            if not fixed or _digest("\n".join((*path, _digest(text)))) not in fixed:
+                lines.append(text)
     return "\n".join(lines)
 
 
@@ -196,36 +240,56 @@ def learn_wrappers(pages: DataFrame, host: str = "host", html: str = "html") ->
     Pages without a host share a wrapper.
     """
 
-    def aligned(batches, merge):
+    def aligned(batches):
         found: dict = {}
-        for batch in batches:
+        for batch in slices(batches, 1):
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                new = merge(value)
-                found[name] = align(found[name], new) if name in found else new
+                found[name] = align(found[name], wrapper_of(value)) if name in found else wrapper_of(value)
             if len(found) > 20_000:
                 yield {"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]}
                 found = {}
         yield {"host": list(found), "wrapper": [json.dumps(w) for w in found.values()]}
 
+    def merged(batches):  # the rows of a host follow each other
+        host, wrapper = None, None
+        for batch in batches:
+            done = []
+            for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                if name == host:
+                    wrapper = align(wrapper, json.loads(value))
+                else:
+                    done += [(host, wrapper)] if wrapper else []
+                    host, wrapper = name, json.loads(value)
+            yield {"host": [h for h, _ in done], "wrapper": [json.dumps(w) for _, w in done]}
+        if wrapper:
+            yield {"host": [host], "wrapper": [json.dumps(wrapper)]}
+
     schema = "host string, wrapper string"
-    parts = map_batches(pages.select(F.coalesce(host, F.lit("")), html), lambda b: aligned(slices(b, 1), wrapper_of), schema)
-    dealt = parts.repartition("host").sortWithinPartitions("host", "wrapper")
-    return map_batches(dealt, lambda b: aligned(b, json.loads), schema)
+    parts = map_batches(pages.select(F.coalesce(host, F.lit("")), html), aligned, schema)
+    return map_batches(parts.repartition("host").sortWithinPartitions("host", "wrapper"), merged, schema)
 
 
 def extract_articles(pages: DataFrame, url: str = "url", html: str = "html", column: str = "article") -> DataFrame:
     """``pages`` with the string ``column``: the main text, one block a line.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles
-    and comments are left out, white space in a block is one space.  A NULL or
+    and comments are left out, as is what stands in the article block of all
+    pages of a host in the same words.  White space in a block is one space.  A NULL or
     empty page has the text ''.  Rows stay as they are; a column already named
     ``column`` is replaced.
     """
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     learned = stored(learn_wrappers(pages.select(host.alias("host"), F.col(html).alias("html"))), "wrappers")
-    blocks = map_batches(learned, lambda b: ({"host": x.column(0), "main": [main_block(json.loads(w)) for w in x.column(1).to_pylist()]} for x in b), "host string, main array<string>")
+    schema = "host string, main struct<block: array<string>, fixed: array<string>>"
+    rules = stored(map_batches(learned, _rules, schema), "main-blocks")
     main, name = "main block of the host", "host of the page"  # names that no table has
-    rules = stored(blocks.groupBy("host").agg(F.max("main").alias("main")), "main-blocks").select(F.col("host").alias(name), F.col("main").alias(main))
-    placed = pages.drop(column).join(rules, host == F.col(name), "left").drop(name)
-    texts = lambda html, main: [[article_text(*x) for x in zip(html.to_pylist(), main.to_pylist())]]
+    placed = pages.drop(column).join(rules.select(F.col("host").alias(name), F.to_json("main").alias(main)), host == F.col(name), "left").drop(name)
+    texts = lambda html, main: [[article_text(h, **json.loads(m)) if m else article_text(h, []) for h, m in zip(html.to_pylist(), main.to_pylist())]]
     return append(placed, [html, main], texts, {"text": "string"}, column).withColumn(column, F.col(column)["text"]).drop(main)
+
+
+def _rules(batches):
+    for batch in batches:
+        wrappers = [json.loads(w) for w in batch.column(1).to_pylist()]
+        blocks = [main_block(w) for w in wrappers]
+        yield {"host": batch.column(0), "main": [{"block": b, "fixed": fixed_lines(w, b)} for w, b in zip(wrappers, blocks)]}
