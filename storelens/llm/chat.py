@@ -39,9 +39,14 @@ def full_conversations(turns: DataFrame) -> DataFrame:
 def render(turns: DataFrame, before: str = "<|im_start|>", between: str = "\n", after: str = "<|im_end|>\n") -> DataFrame:
     """(conv_id, n_turns, text): each conversation as one text, turn after turn.
 
-    A NULL role is rendered as ``unknown``, a NULL text as an empty one.
+    A NULL role is rendered as ``unknown``, a NULL text as an empty one.  Where a
+    role or text itself holds the marks of a turn, a space breaks them up, so
+    no message can pass for several.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
+    for mark in {m.strip() for m in (before, after)}:
+        if len(mark) > 1:
+            role, text = (F.replace(c, F.lit(mark), F.lit(f"{mark[0]} {mark[1:]}")) for c in (role, text))
     line = F.concat(F.lit(before), role, F.lit(between), text, F.lit(after))
     lines = F.array_sort(F.collect_list(F.struct("place", line.alias("line"))))  # one conversation is one text
     return turns.groupBy("conv_id").agg(F.count("*").alias("n_turns"), F.array_join(lines["line"], "").alias("text"))
