@@ -110,38 +110,27 @@ def units_per_product(purchases: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def _positions(units: DataFrame) -> DataFrame:
-    """Rank of each (category, units_sold) that occurs: one more than the
-    products that sold more.  The window sees one row per distinct number of
-    units, however many products a category has."""
-    levels = units.groupBy("category", "units_sold").agg(F.count(F.lit(1)).alias("_n"))
-    above = Window.partitionBy("category").orderBy(F.col("units_sold").desc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    position = (F.coalesce(F.sum("_n").over(above), F.lit(0)) + 1).cast("int")
-    return levels.select(F.col("category").alias("_category"), F.col("units_sold").alias("_units"), position.alias("position"))
+def _ranked(purchases: DataFrame, products: DataFrame) -> DataFrame:
+    """Units per product with its position within the category.  There is one row
+    per product of the catalogue, which doesn't grow with the feed."""
+    best = Window.partitionBy("category").orderBy(F.col("units_sold").desc_nulls_last())
+    return units_per_product(purchases, products).withColumn("position", F.rank().over(best))
 
 
-def _placed(units: DataFrame, positions: DataFrame) -> DataFrame:
-    same = F.col("category").eqNullSafe(F.col("_category")) & F.col("units_sold").eqNullSafe(F.col("_units"))
-    return (
-        units.join(positions, same)
-        .select("category", "product_id", "units_sold", "position")
-        .orderBy(F.col("category").asc_nulls_first(), "position", "product_id")
-    )
+def _in_order(ranked: DataFrame) -> DataFrame:
+    return ranked.orderBy(F.col("category").asc_nulls_first(), "position", "product_id")
 
 
 def category_ranking(purchases: DataFrame, products: DataFrame) -> DataFrame:
     """Products ranked by units within their category: ties share a position
     and leave a gap (1, 1, 3); NULL units rank last."""
-    units = units_per_product(purchases, products)
-    return _placed(units, _positions(units))
+    return _in_order(_ranked(purchases, products))
+
 
 
 def top_products_per_category(purchases: DataFrame, products: DataFrame, k: int = 3) -> DataFrame:
     """Rows of the category ranking with position at most ``k``."""
-    units = units_per_product(purchases, products)
-    return _placed(units, _positions(units).where(F.col("position") <= k))
+    return _in_order(_ranked(purchases, products).where(F.col("position") <= k))
 
 
 def monthly_spend(priced: DataFrame) -> DataFrame:

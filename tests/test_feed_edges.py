@@ -44,7 +44,7 @@ def test_every_category_is_forecast_for_the_same_month(spark):
     assert {r.category: r.forecast_month for r in got} == dict.fromkeys("ABC", "2024-09")
 
 
-def test_ranking_windows_see_distinct_units_only(spark):
+def test_ties_share_a_position_and_missing_units_rank_last(spark):
     rows = [purchase(k, "2024-01-01", T(2024, 1, 2), product=p, quantity=q) for k, (p, q) in enumerate([(1, 5), (2, 5), (3, 2), (4, None), (5, 9)])]
     products = spark.createDataFrame([(p, "x", None if p == 5 else "A") for p in range(1, 6)], SCHEMAS["products"])
     purchases = spark.createDataFrame(rows, SCHEMAS["purchases"])
