@@ -49,10 +49,14 @@ def _matrix(column: pa.Array) -> np.ndarray:
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
 
-def _by_length(batch: pa.RecordBatch, column: int) -> Iterator[tuple[int, pa.RecordBatch]]:
+def _by_length(batch: pa.RecordBatch, column: int, centroids: dict[int, np.ndarray] | None = None) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Rows with vectors of one length; with ``centroids``, few enough at a time to compare with all of them."""
     lengths = np.diff(batch.column(column).offsets.to_numpy())
     for n in np.unique(lengths).tolist():
-        yield n, batch.take(pa.array(np.flatnonzero(lengths == n)))
+        rows = np.flatnonzero(lengths == n)
+        step = max(2_000_000 // len(centroids[n]), 1) if centroids else len(rows)
+        for a in range(0, len(rows), step):
+            yield n, batch.take(pa.array(rows[a : a + step]))
 
 
 def _stored(df: DataFrame, label: str) -> DataFrame:
@@ -118,7 +122,7 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, recall: float = 0.95, sampl
 
     def homes(batches):
         for whole in batches:
-            for n, batch in _by_length(whole, 1):
+            for n, batch in _by_length(whole, 1, centroids):
                 home = (_matrix(batch.column(1)) @ centroids[n].T).argmax(axis=1)
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.full(len(home), n, np.int32)), pa.array(home.astype(np.int32))], names=["same", "vector", "ids", "length", "list"])
 
@@ -134,7 +138,7 @@ def nearest_vectors(vectors: DataFrame, k: int = 10, recall: float = 0.95, sampl
     def dealt(batches):
         """Each vector as a member of its list (asks: false), and as a question to all blocks of the lists near it."""
         for whole in batches:
-            for n, batch in _by_length(whole, 1):
+            for n, batch in _by_length(whole, 1, centroids):
                 near = _matrix(batch.column(1)) @ centroids[n].T
                 order = np.argsort(-near, axis=1, kind="stable")
                 before = np.cumsum(held[n][order], axis=1) - held[n][order]

@@ -23,8 +23,9 @@ EXPORTS = {
 
 
 def sales_reports(purchases: DataFrame, products: DataFrame, shoppers: DataFrame) -> dict[str, DataFrame]:
-    """The whole sales job as lazy frames: purchases are priced and provinces
-    upper-cased once, and every report is derived from those two frames.
+    """The whole sales job: purchases are priced and provinces upper-cased once,
+    and every report is derived from those two frames.  Reports are lazy but for
+    ``order_history``, which sorts and checkpoints the purchases right away.
     Persist ``reports["priced"]`` while acting on several of them to share
     one scan of the feed."""
     priced = sales.order_totals(purchases)
