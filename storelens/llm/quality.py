@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from storelens.llm.text import Words, append, split_words
 
+FEWEST_WORDS = 50
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")
 
 
@@ -29,7 +30,7 @@ class Rule(NamedTuple):
 
 #: A rule's place is its bit; add new rules at the end.
 RULES = (
-    Rule("too_short", "n_words < 50"),
+    Rule("too_short", f"n_words < {FEWEST_WORDS}"),
     Rule("repeats_itself", "100 * n_repeat_words > 50 * n_words"),
     Rule("symbols", "10 * n_symbols > 3 * n_words"),
     Rule("repeated_lines", "10 * n_dup_lines > 3 * n_lines AND n_dup_lines >= 3"),

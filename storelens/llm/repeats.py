@@ -23,7 +23,7 @@ from storelens.llm.text import Words, append, blobs, map_batches, ranges, slices
 
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-PLACES, PLACES_KEY = "repeated places", "repeated places key"  # names that no table has
+PLACES, ROW = "repeated places", "row with repeats"  # names that no table has
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -110,7 +110,12 @@ def _by_document(batches):
     yield from joined(found)
 
 
-def _matched(docs: DataFrame, kind: str, size: int, anchors_only: bool, buckets: int, around: int = 0) -> DataFrame:
+def _one_each(hits: DataFrame) -> DataFrame:
+    """Equal rows of the table have equal places, found once for each."""
+    return hits.groupBy("key").agg(F.max("places").alias("places"))
+
+
+def _matched(docs: DataFrame, size: int, anchors_only: bool, buckets: int, around: int = 0) -> DataFrame:
     """(key, places): starts of ``size``-word windows that occur again, one row per document with any.
 
     With ``anchors_only``, one of the equal windows must start at a multiple of
@@ -178,10 +183,10 @@ def _matched(docs: DataFrame, kind: str, size: int, anchors_only: bool, buckets:
                 yield _hits(source, keys, *_places(counts, gaps), hit[at : at + n])
             at += n
 
-    packed = map_batches(docs, probes, f"bucket long, source long, known boolean, keys array<{kind}>, counts binary, gaps binary, hashes binary, anchors binary")
+    packed = map_batches(docs, probes, "bucket long, source long, known boolean, keys array<binary>, counts binary, gaps binary, hashes binary, anchors binary")
     dealt = packed.repartition(buckets, "bucket").sortWithinPartitions("bucket")
-    hits = map_batches(dealt, lookups, f"source long, keys array<{kind}>, counts binary, places binary")
-    return map_batches(hits.repartition("source").sortWithinPartitions("source"), _by_document, f"key {kind}, places binary")
+    hits = map_batches(dealt, lookups, "source long, keys array<binary>, counts binary, places binary")
+    return map_batches(hits.repartition("source").sortWithinPartitions("source"), _by_document, "key binary, places binary")
 
 
 def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, key: str = "doc_id", text: str = "text", column: str = "cut") -> DataFrame:
@@ -194,19 +199,19 @@ def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, k
     same words also start anywhere else, in the same document or another.  All
     occurrences go, the first too.  Words are runs of anything but ASCII white
     space, compared as they are.  Texts that lose words are joined by single
-    spaces; the others stay as they are, NULL too.  Keys must not repeat or be
-    NULL.  ``buckets`` is the number of lookup groups: the session's shuffle
+    spaces; the others stay as they are, NULL too.  A repeated row is a copy like
+    any other, and texts under the same key, or none, are told apart.  ``buckets`` is the number of lookup groups: the session's shuffle
     partitions unless given; one holds six bytes for each of its share of words.
     """
     spark = docs.sparkSession
     buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    block, kind = (length + 1) // 2, docs.schema[key].dataType.simpleString()
-    docs = docs.drop(column)
-    texts_of = [F.col(key).alias("key"), F.col(text).alias("text")]
-    texts = docs.select(texts_of)
-    hits = stored(_matched(texts, kind, block, True, buckets), "block-hits")
-    touched, others = split_by_keys(docs, key, hits.withColumnRenamed("key", key))
-    repeated = _matched(touched.select(texts_of).join(hits, "key"), kind, length, False, buckets, around=block)
+    block = (length + 1) // 2
+    own = F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(text, F.lit("")))))
+    docs = docs.drop(column).withColumn(ROW, own)
+    texts_of = [F.col(ROW).alias("key"), F.col(text).alias("text")]
+    hits = stored(_matched(docs.select(texts_of), block, True, buckets), "block-hits")
+    touched, others = split_by_keys(docs, ROW, hits.withColumnRenamed("key", ROW))
+    repeated = _matched(touched.select(texts_of).join(_one_each(hits), "key"), length, False, buckets, around=block)
 
     def cut(texts, places):
         left, n_words, n_removed = [], [], []
@@ -223,7 +228,6 @@ def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, k
             n_removed.append(removed)
         return [left, n_words, n_removed]
 
-    places = repeated.select(F.col("key").alias(PLACES_KEY), F.col("places").alias(PLACES))
-    found = touched.join(places, F.col(key) == F.col(PLACES_KEY), "left").drop(PLACES_KEY)
-    whole = found.unionByName(others, allowMissingColumns=True)
+    places = _one_each(repeated).toDF(ROW, PLACES)
+    whole = touched.join(places, ROW, "left").unionByName(others, allowMissingColumns=True).drop(ROW)
     return append(whole, [text, PLACES], cut, {"text": "string", "n_words": "long", "n_removed": "long"}, column).drop(PLACES)

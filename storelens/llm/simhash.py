@@ -109,10 +109,13 @@ def near_copies(docs: DataFrame, size: int = 3, distance: int = 3, blocks: int =
     fingerprint: for d blocks more than ``distance``, cells shrink by about
     ``2 ** (45 * d / blocks)``.  NULL and empty texts share fingerprint 0 and
     are linked like any other.  Keys must not repeat or be NULL.
+
+    Fingerprints that a thousandth of all documents or more have, a thousand at
+    most, are broadcast, so their documents stay where they are.
     """
     kind = docs.schema[key].dataType.simpleString()
     marked = stored(fingerprints(docs, size, key, text).withColumnRenamed(key, "key"), "fingerprints")
-    distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("name"))
+    distinct = marked.groupBy("fingerprint").agg(F.min("key").alias("name"), F.count("*").alias("copies"))
     masks = grid_masks(distance, blocks)
 
     def cells(batches):
@@ -133,11 +136,14 @@ def near_copies(docs: DataFrame, size: int = 3, distance: int = 3, blocks: int =
             cell, values, names = cell[last:], values[last:], names[last:]
         yield _links_of(cell, values, names, distance)
 
-    dealt = map_batches(distinct, cells, f"cell long, fingerprint long, name {kind}").repartition("cell").sortWithinPartitions("cell")
+    dealt = map_batches(distinct.select("fingerprint", "name"), cells, f"cell long, fingerprint long, name {kind}").repartition("cell").sortWithinPartitions("cell")
     found = components(map_batches(dealt, links, f"a {kind}, b {kind}"))
     named = distinct.join(found.withColumnRenamed("node", "name"), "name", "left")
-    named = named.select("fingerprint", F.coalesce("component", "name").alias("component_id"))
-    return marked.join(named, "fingerprint").select(F.col("key").alias(key), "fingerprint", "component_id")
+    named = stored(named.select("fingerprint", "copies", F.coalesce("component", "name").alias("component_id")), "components")
+    often = 1000 * F.col("copies") >= marked.count()
+    common = F.broadcast(named.filter(often))
+    rest = marked.join(common, "fingerprint", "left_anti").join(named.filter(~often), "fingerprint")
+    return marked.join(common, "fingerprint").unionByName(rest).select(F.col("key").alias(key), "fingerprint", "component_id")
 
 
 def _links_of(cell: np.ndarray, values: np.ndarray, names: np.ndarray, distance: int) -> dict:

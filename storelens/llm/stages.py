@@ -24,8 +24,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once; a document may lose all its words."""
-    cut = repeats.cut_repeats(docs).withColumn("text", F.col("cut.text"))
+    """Documents without the passages that occur more than once, unless that leaves fewer words than a document needs."""
+    cut = repeats.cut_repeats(docs).filter((F.col("cut.n_removed") == 0) | (F.col("cut.n_words") - F.col("cut.n_removed") >= quality.FEWEST_WORDS))
+    cut = cut.withColumn("text", F.col("cut.text"))
     if "n_chars" in docs.columns:
         cut = cut.withColumn("n_chars", F.when(F.col("cut.n_removed") > 0, F.char_length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
     return cut.select(docs.columns)

@@ -139,24 +139,32 @@ def ranges(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(np.asarray(starts, np.int64) - (ends - counts), counts)
 
 
-def split_by_keys(docs: DataFrame, key: str, found: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_keys(docs: DataFrame, key: str, found: DataFrame, bits: int = 26) -> tuple[DataFrame, DataFrame]:
     """(rows that may have a key in ``found``, rows that surely have none), without moving ``docs``.
 
-    Keys are told apart by a hash of 20 bits, so what is broadcast stays below
-    2**20 small rows at any size; the first part holds all matches and a few others.
+    Keys are told apart by a hash of ``bits`` bits.  What is broadcast is a map
+    of those in use, 64 to a row, so it stays below 2**20 small rows at any size.
+    The first part holds all matches and, of the other rows, about the share of
+    hashes in use: under 1 % for half a million keys, a seventh for ten million.
     """
-    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << 20))
-    slots = F.broadcast(found.select(slot(key).alias("slot")).distinct())
-    return tuple(docs.join(slots, slot(docs[key]) == slots["slot"], how) for how in ("left_semi", "left_anti"))
+    slot = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << bits))
+    place = lambda c: F.shiftright(slot(c), 6)
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), slot(c).bitwiseAND(63).cast("int"))
+    used = F.broadcast(found.groupBy(place(key).alias("place")).agg(F.bit_or(bit(key)).alias("bits")))
+    same = (place(docs[key]) == used["place"]) & (used["bits"].bitwiseAND(bit(docs[key])) != 0)
+    return tuple(docs.join(used, same, how) for how in ("left_semi", "left_anti"))
 
 
-def highest(df: DataFrame, column: str, most: int) -> DataFrame:
+def highest(df: DataFrame, column: str, most: int, tie: str | None = None) -> DataFrame:
     """Rows with the highest values of ``column`` (at least 1), ``most`` at most, without sorting or gathering them.
 
     Rows are counted by the size of their value, in steps of 3 %; the lowest
     step that still fits ends the selection, so rows of one value stay together.
+    With ``tie``, the next step is taken in part, by a hash of that column.
     """
     step = F.floor(F.log(F.col(column).cast("double")) * 32)
+    if tie:
+        step = step * 64 + F.pmod(F.xxhash64(tie), F.lit(64))
     total, lowest = 0, None
     for r in df.groupBy(step.alias("step")).count().orderBy(F.desc("step")).collect():
         total += r["count"]
