@@ -174,12 +174,13 @@ def highest(df: DataFrame, column: str, most: int, tie: str | None = None) -> Da
     return df.filter(step >= lowest) if lowest is not None else df.limit(0)
 
 
-def stored(df: DataFrame, label: str) -> DataFrame:
+def stored(df: DataFrame, label: str, **options: str) -> DataFrame:
     """Write ``df`` to a new folder under the session's shared folder and read it back.
 
     Later steps then read the same rows, however often they run and whichever
     executors are lost.  The folder stays until its owner clears the shared folder.
+    ``options`` are those of the Parquet writer.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
