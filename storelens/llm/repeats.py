@@ -24,6 +24,7 @@ from storelens.llm.text import Words, append, blobs, map_batches, ranges, slices
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 PLACES, ROW = "repeated places", "row with repeats"  # names that no table has
+GROUP_BYTES = 128 << 20
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -189,6 +190,11 @@ def _matched(docs: DataFrame, size: int, anchors_only: bool, buckets: int, aroun
     return map_batches(hits.repartition("source").sortWithinPartitions("source"), _by_document, "key binary, places binary")
 
 
+def _groups(docs: DataFrame, text: str) -> int:
+    size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // GROUP_BYTES))
+
+
 def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, key: str = "doc_id", text: str = "text", column: str = "cut") -> DataFrame:
     """``docs`` without the words that a repeated window covers.
 
@@ -200,11 +206,13 @@ def cut_repeats(docs: DataFrame, length: int = 35, buckets: int | None = None, k
     occurrences go, the first too.  Words are runs of anything but ASCII white
     space, compared as they are.  Texts that lose words are joined by single
     spaces; the others stay as they are, NULL too.  A repeated row is a copy like
-    any other, and texts under the same key, or none, are told apart.  ``buckets`` is the number of lookup groups: the session's shuffle
-    partitions unless given; one holds six bytes for each of its share of words.
+    any other, and texts under the same key, or none, are told apart.
+
+    ``buckets`` is the number of lookup groups.  A task holds one of them, six
+    bytes for each of its share of words, so unless given it grows with the
+    texts: one for each 128 MB, but no fewer than the session's shuffle partitions.
     """
-    spark = docs.sparkSession
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    buckets = buckets or _groups(docs, text)
     block = (length + 1) // 2
     own = F.unhex(F.md5(F.concat_ws(" ", F.coalesce(F.col(key).cast("string"), F.lit("")), F.coalesce(text, F.lit("")))))
     docs = docs.drop(column).withColumn(ROW, own)
