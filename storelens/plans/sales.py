@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storelens.operators import analytics, approximate, baskets, history, layout, matching, orders, patterns, quality, recommend, sales
+from storelens.operators import alerts, analytics, approximate, baskets, history, layout, matching, orders, patterns, quality, recommend, sales
 from storelens.session import fresh_dir
 from storelens.sources.files import sql_over_views
 from storelens.sources.tables import read_table
@@ -331,6 +331,11 @@ def basket_size_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.basket_size_value(_purchases(spark, data_dir))
 
 
+def unusual_revenue_days(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
+    """Days on which a category earned far more or less than is usual for that weekday."""
+    return alerts.unusual_revenue_days(_purchases(spark, data_dir), _products(spark, data_dir), as_of)
+
+
 def reorder_waiting_curve(spark: SparkSession, data_dir: str, as_of: str = "2025-12-31") -> DataFrame:
     """Share of customers still waiting to order from a category again, by days since they last did."""
     return orders.reorder_waiting_curve(_purchases(spark, data_dir), _products(spark, data_dir), as_of)
