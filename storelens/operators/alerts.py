@@ -22,8 +22,9 @@ def unusual_revenue_days(
     """Days on which a category earned far more or less than is usual for that weekday.
 
     Usual is the median of the same weekday in the ``weeks`` weeks before, and
-    the spread is the median distance from it.  A day is listed if it is more than ``times``
-    the spread away, and at least the share ``least_change`` of the usual revenue.
+    the spread is the median distance from it, both as logarithms of revenue + 1:
+    a single bulk order is then no alarm where they are common.  A day is listed if it is more than
+    ``times`` the spread away, and at least the share ``least_change`` of the usual revenue.
     Days without orders count as zero, from a category's first day to ``as_of``,
     so an outage shows as well as a rush.  Categories that differ in case or
     surrounding white space are one.
@@ -50,12 +51,13 @@ def unusual_revenue_days(
         )
     )
     before = Window.partitionBy("category", F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
-    away = F.abs(F.col("revenue") - F.col("usual_revenue"))
+    distance = lambda revenue: F.abs(F.log1p(revenue) - F.log1p("usual_revenue"))
+    change = F.abs(F.col("revenue") - F.col("usual_revenue"))
     return (
         calendar.withColumn("_past", F.collect_list("revenue").over(before))
         .where(F.size("_past") == weeks)
         .withColumn("usual_revenue", _median(F.col("_past")))
-        .withColumn("spread", _median(F.transform("_past", lambda x: F.abs(x - F.col("usual_revenue")))))
-        .where((F.col("usual_revenue") > 0) & (away > times * F.col("spread")) & (away >= least_change * F.col("usual_revenue")))
+        .withColumn("spread", _median(F.transform("_past", distance)))
+        .where((F.col("usual_revenue") > 0) & (distance(F.col("revenue")) > times * F.col("spread")) & (change >= least_change * F.col("usual_revenue")))
         .select("category", "day", "n_orders", "revenue", "usual_revenue", "spread")
     )

@@ -18,8 +18,8 @@ WITH priced AS (
 ), usual AS (
     SELECT *, (list_sort(past)[4] + list_sort(past)[5]) / 2 AS usual_revenue FROM past WHERE len(past) = 8
 ), distances AS (
-    SELECT *, list_sort([abs(x - usual_revenue) for x in past]) AS away FROM usual
+    SELECT *, list_sort([abs(ln(1 + x) - ln(1 + usual_revenue)) for x in past]) AS away FROM usual
 )
 SELECT category, day, n_orders, revenue, usual_revenue, (away[4] + away[5]) / 2 AS spread
 FROM distances
-WHERE usual_revenue > 0 AND abs(revenue - usual_revenue) > 5 * (away[4] + away[5]) / 2 AND abs(revenue - usual_revenue) >= 0.5 * usual_revenue
+WHERE usual_revenue > 0 AND abs(ln(1 + revenue) - ln(1 + usual_revenue)) > 5 * (away[4] + away[5]) / 2 AND abs(revenue - usual_revenue) >= 0.5 * usual_revenue
