@@ -10,31 +10,41 @@ from storelens.session import checkpointed
 
 
 def name_parts(name: str) -> F.Column:
-    """The different runs of three characters of a name with a space before and after it."""
+    """The different runs of three characters of a name with a space before and after it, each as one number."""
     around = f"concat(' ', {name}, ' ')"
-    return F.expr(f"array_distinct(transform(sequence(1, char_length({name})), i -> substr({around}, i, 3)))")
+    points = " + ".join(f"shiftleft(cast(ascii(substr({around}, i + {k}, 1)) as bigint), {42 - 21 * k})" for k in range(3))
+    return F.expr(f"array_distinct(transform(sequence(1, char_length({name})), i -> {points}))")
 
 
 def similar_names(names: DataFrame, min_similarity: float) -> DataFrame:
     """(a, b, similarity) for all pairs a < b of different ``name`` texts whose parts are similar enough (shared / all).
 
     Two such names share a part among the rarest few of each, so only names
-    that do are compared (prefix filter); no pair is missed."""
+    that do are compared (prefix filter); no pair is missed.  Each pair is
+    judged where its rarest shared part is, so names that are merely compared
+    are never stored or moved.  Most are told apart by one bit per part."""
     parts = names.select("name", name_parts("name").alias("parts"))
     single = parts.select("name", F.size("parts").alias("n"), F.explode("parts").alias("part"))
     uses = single.groupBy("part").agg(F.count(F.lit(1)).alias("uses"))
-    ranked = single.join(uses, "part").groupBy("name", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "part"))).alias("ranked"))
+    bit = F.expr("shiftleft(1L, cast(pmod(xxhash64(part), 64) as int))")
+    ranked = single.join(uses, "part").groupBy("name", "n").agg(F.array_sort(F.collect_list(F.struct("uses", "part"))).alias("ranked"), F.bit_or(bit).alias("bits"))
     first = F.col("n") - F.ceil(F.lit(min_similarity) * F.col("n") - 1e-9) + 1
-    ranked = checkpointed(ranked.select("name", "n", F.col("ranked.part").alias("parts"), first.cast("int").alias("first")))
-    keys = ranked.select("name", "n", F.explode(F.slice("parts", F.lit(1), F.col("first"))).alias("part"))
-    a, b = (keys.select("part", F.col("name").alias(s), F.col("n").alias(f"n_{s}")) for s in "ab")
-    alike = (F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * min_similarity - 1e-9) & (F.col("a") < F.col("b"))
-    pairs = a.join(b, "part").where(alike).select("a", "b").distinct()
-    for side in "ab":
-        pairs = pairs.join(ranked.select(F.col("name").alias(side), F.col("parts").alias(f"parts_{side}")), side)
-    shared = F.size(F.array_intersect("parts_a", "parts_b"))
-    similarity = shared / (F.size("parts_a") + F.size("parts_b") - shared)
-    return pairs.select("a", "b", similarity.alias("similarity")).where(F.col("similarity") >= min_similarity)
+    ranked = ranked.select("name", "n", "bits", F.col("ranked.part").alias("parts"), first.cast("int").alias("first"))
+    keys = ranked.select(F.explode(F.slice("parts", F.lit(1), F.col("first"))).alias("part"), "name", "n", "bits", "parts")
+    # A fixed number of tasks: the rows are few, but the comparisons are many.
+    keys = checkpointed(keys).repartition(4 * names.sparkSession.sparkContext.defaultParallelism, "part")
+    a, b = (keys.select("part", F.col("name").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "bits", "parts")]) for s in "ab")
+    both = F.col("n_a") + F.col("n_b")
+    shared = F.array_intersect("parts_a", "parts_b")
+    similarity = F.size(shared) / (both - F.size(shared))
+    alike = (
+        (a["part"] == b["part"])
+        & (F.bit_count(F.col("bits_a").bitwiseXOR(F.col("bits_b"))) <= both * ((1 - min_similarity) / (1 + min_similarity)) + 1e-9)
+        & (F.col("a") < F.col("b"))
+        & (shared[0] == a["part"])
+        & (similarity >= min_similarity)
+    )
+    return a.join(b, alike).select("a", "b", similarity.alias("similarity"))
 
 
 def duplicate_shoppers(shoppers: DataFrame, min_similarity: float = 0.7) -> DataFrame:

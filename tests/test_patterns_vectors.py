@@ -125,3 +125,14 @@ def test_nearest_vectors_against_all_others(spark, monkeypatch, size):
     assert right >= 0.9 * total and not got.keys() & {k for k, _ in odd}
     assert [j for _, (j, _) in sorted(got[1014].items())] == [0, 1000, 1001, 1002, 1003]
     assert vectors.nearest_vectors(table.limit(0)).count() == 0
+
+
+def test_names_that_are_only_compared_are_not_moved(spark):
+    rng = random.Random(6)
+    names = sorted({"zoé " + "".join(rng.choices("abcdefgh😀", k=5)) for _ in range(300)})
+    parts = {n: {f" {n} "[i : i + 3] for i in range(len(n))} for n in names}
+    share = lambda a, b: len(parts[a] & parts[b]) / len(parts[a] | parts[b])
+    found = matching.similar_names(spark.createDataFrame([(n,) for n in names], "name string"), 0.6)
+    assert {(r.a, r.b): r.similarity for r in found.collect()} == {(a, b): share(a, b) for a, b in combinations(names, 2) if share(a, b) >= 0.6}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and "Aggregate" not in plan
