@@ -136,3 +136,16 @@ def test_names_that_are_only_compared_are_not_moved(spark):
     assert {(r.a, r.b): r.similarity for r in found.collect()} == {(a, b): share(a, b) for a, b in combinations(names, 2) if share(a, b) >= 0.6}
     plan = found._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and "Aggregate" not in plan
+
+
+def test_vectors_are_sent_to_few_blocks_however_many_lists_there_are():
+    rng = np.random.default_rng(7)
+    for lists in (100, 1500):
+        centroids = rng.normal(size=(lists, 8))
+        centroids /= np.linalg.norm(centroids, axis=1, keepdims=True)
+        sizes = rng.integers(0, 800, lists)
+        layout = vectors.block_layout(centroids, sizes, 10**6)
+        assert layout.blocks == layout.parts == 6 and layout.size * 6 >= sizes.sum()
+        for start, size, holds in zip(layout.starts, sizes, layout.holds):  # every member's block is among those of its list
+            assert all(holds[(start + m) // layout.size] for m in {0, size // 2, size - 1} if 0 <= m < size)
+    assert vectors.block_layout(centroids, sizes, 20_000).size <= 20_000
