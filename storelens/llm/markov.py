@@ -5,8 +5,9 @@ one place for any word it has never seen.  Tasks hold how the states emit the
 most used words; for all others a table does, whose rows are joined to the
 places where the words stand.
 
-A bounded sample gives the states a start; after that, each round of
-Baum-Welch counts over every training document, partition by partition.
+The states start from the pairs of neighbouring words in all training texts;
+after that, each round of Baum-Welch counts over every training document,
+partition by partition.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from pyspark.sql import functions as F
 from storelens.llm.text import blobs, highest, map_batches, ranges, slices, split_words, stored
 
 END = ""  # no word is empty
-FIRST_WORDS = 4096
 
 
 class Model(NamedTuple):
@@ -33,54 +33,65 @@ class Model(NamedTuple):
     """symbols x states"""
 
 
-def _side_by_side(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sequences, longest first: (place of each one's first symbol, length, number)."""
+class _Forward(NamedTuple):
+    """The scaled forward recursion over sequences side by side, longest first."""
+
+    order: np.ndarray
+    """the number of each sequence"""
+    active: np.ndarray
+    """sequences that have a first symbol, a second one and so on"""
+    places: np.ndarray
+    """place of each symbol's sequence in ``order``; all first symbols come first, then all second ones"""
+    used: np.ndarray
+    """the symbols"""
+    seen: np.ndarray
+    """their emissions by state"""
+    weights: np.ndarray
+    """probability of each state, given the symbols so far"""
+    scales: np.ndarray
+    """probability of each symbol, given those before it"""
+
+
+def _forward(model: Model, symbols: np.ndarray, counts: np.ndarray) -> _Forward:
     order = np.argsort(-counts, kind="stable")
-    return (np.cumsum(counts) - counts)[order], counts[order], order
+    starts, lengths = (np.cumsum(counts) - counts)[order], counts[order]
+    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0))
+    places = ranges(np.zeros(len(active)), active)
+    used = symbols[starts[places] + np.repeat(np.arange(len(active)), active)]
+    seen = model.emits[used]
+    weights, scales = np.empty_like(seen), np.empty((len(used), 1), seen.dtype)
+    ones, ahead, begin = np.ones((len(model.start), 1), seen.dtype), model.start, 0
+    for n in active.tolist():
+        step = slice(begin, begin + n)
+        state = np.multiply(ahead[:n] if begin else ahead, seen[step], out=weights[step])
+        state /= np.matmul(state, ones, out=scales[step])
+        ahead, begin = state @ model.moves, begin + n
+    return _Forward(order, active, places, used, seen, weights, scales)
 
 
 def log_likelihood(model: Model, symbols: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """log10 probability of each sequence of symbols, by the scaled forward recursion."""
-    starts, lengths, order = _side_by_side(counts)
-    total, state = np.zeros(len(counts)), np.tile(model.start, (len(counts), 1))
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0))
-    for t, n in enumerate(active.tolist()):
-        ahead = state[:n] @ model.moves if t else state[:n]
-        state = ahead * model.emits[symbols[starts[:n] + t]]
-        scale = state.sum(axis=1)
-        state /= scale[:, None]
-        total[:n] += np.log10(scale)
+    """log10 probability of each sequence of symbols."""
+    run = _forward(model, symbols, counts)
     out = np.empty(len(counts))
-    out[order] = total
+    out[run.order] = np.bincount(run.places, np.log10(run.scales[:, 0]), len(counts))
     return out
 
 
 def expected_counts(model: Model, symbols: np.ndarray, counts: np.ndarray) -> Model:
     """Expected starts, moves and emissions, given the whole of each sequence."""
-    starts, lengths, _ = _side_by_side(counts)
-    active = np.searchsorted(-lengths, -np.arange(lengths[0] if len(lengths) else 0))
-    ends = np.cumsum(active).tolist()
-    steps = [slice(b - n, b) for b, n in zip(ends, active.tolist())]  # symbol t of all sequences that have one
-    used = symbols[starts[ranges(np.zeros(len(active)), active)] + np.repeat(np.arange(len(active)), active)]
-    seen = model.emits[used]
-    weights, scales = np.empty_like(seen), np.empty((len(used), 1))
-    ahead = model.start
-    for t, step in enumerate(steps):
-        if t:
-            ahead = weights[steps[t - 1]][: active[t]] @ model.moves
-        state = ahead * seen[step]
-        scales[step] = state.sum(axis=1, keepdims=True)
-        weights[step] = state / scales[step]
-    moves = np.zeros_like(model.moves)
-    behind = np.ones((0, len(model.start)))
-    for t in range(len(steps) - 1, -1, -1):
-        back = np.ones((active[t], len(model.start)))
-        if m := len(behind):
-            after = seen[steps[t + 1]] * behind / scales[steps[t + 1]]
-            moves += weights[steps[t]][:m].T @ after
-            back[:m] = after @ model.moves.T
-        behind = back
-        weights[steps[t]] *= back
+    _, active, _, used, seen, weights, scales = _forward(model, symbols, counts)
+    seen /= scales
+    moves, back = np.zeros_like(model.moves), np.ascontiguousarray(model.moves.T)
+    behind = np.ones((len(counts), len(model.start)), seen.dtype)  # stays 1 up to a sequence's last symbol
+    end, m = len(used), 0
+    for n in active[::-1].tolist():
+        state = weights[end - n : end][:m]
+        if m:
+            after = seen[end : end + m]
+            after *= behind[:m]
+            moves += state.T @ after
+            state *= np.matmul(after, back, out=behind[:m])
+        end, m = end - n, n
     emits = np.stack([np.bincount(used, weights=w, minlength=len(model.emits)) for w in weights.T], axis=1)
     return Model(weights[: len(counts)].sum(axis=0), moves * model.moves, emits)
 
@@ -93,15 +104,55 @@ def normalized(found: Model, shares: np.ndarray, prior: float = 5.0) -> Model:
     return Model(start / start.sum(), moves / moves.sum(axis=1, keepdims=True), emits / emits.sum(axis=0))
 
 
-def first_model(symbols: np.ndarray, counts: np.ndarray, shares: np.ndarray, states: int, rounds: int = 12) -> Model:
-    """Fit a sample from a start at which each state knows the words of its own few texts."""
-    owners = np.repeat(np.arange(len(counts)) % states, counts)
-    emits = np.stack([np.bincount(symbols[owners == s], minlength=len(shares)) for s in range(states)], axis=1)
-    moves = np.full((states, states), 0.1 / states) + 0.9 * np.eye(states)
-    model = normalized(Model(np.ones(states), 100 * moves, emits), shares, 200.0)
+def neighbours(rows: DataFrame, few: int, end: int) -> np.ndarray:
+    """How often each symbol follows each other one within a text, counted over all ``rows`` of (symbols, n).
+
+    Symbols from ``few`` on count as one, but for ``end``, which comes last.
+    Each task adds up one table of counts, however many texts it reads.
+    """
+    size = few + 2
+
+    def counted(batches):
+        table = np.zeros(size * size, np.int64)
+        for batch in slices(batches, 0):
+            symbols, ends = _flat(batch.column(0).to_pylist()), np.cumsum(batch.column(1).to_numpy())
+            symbols = np.where(symbols == end, few + 1, np.minimum(symbols, few)).astype(np.int64)
+            pairs = np.delete(symbols[:-1] * size + symbols[1:], ends[:-1] - 1)
+            table += np.bincount(pairs, minlength=size * size)
+        yield {"symbol": np.arange(size), "next": blobs(table, np.full(size, size))}
+
+    def added(batches):
+        table = np.zeros((size, size), np.int64)
+        for batch in batches:
+            for symbol, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                table[symbol] += np.frombuffer(counts.as_buffer(), np.int64)
+        used = np.flatnonzero(table.any(axis=1))
+        yield {"symbol": used, "next": blobs(table[used], np.full(len(used), size))}
+
+    schema = "symbol int, next binary"
+    found = map_batches(map_batches(rows, counted, schema).repartition(64, "symbol"), added, schema).toArrow()
+    table = np.zeros((size, size))
+    for symbol, counts in zip(found.column(0).to_pylist(), found.column(1).to_pylist()):
+        table[symbol] = np.frombuffer(counts, np.int64)
+    return table
+
+
+def first_model(pairs: np.ndarray, shares: np.ndarray, states: int, rounds: int = 100) -> Model:
+    """Fit counts of neighbouring symbols, from a start at which each state prefers words of its own and mostly stays.
+
+    These are rounds of Baum-Welch for texts of two words, all pairs at once.
+    """
+    emits = shares[:, None] * np.random.default_rng(0).lognormal(0, 0.5, (len(shares), states))
+    emits /= emits.sum(axis=0)
+    both = (0.7 * np.eye(states) + 0.3 / states) / states
+    """probability of a state and the next one"""
     for _ in range(rounds):
-        model = normalized(expected_counts(model, symbols, counts), shares)
-    return model
+        ratio = pairs / (emits @ both @ emits.T)
+        before, after = ratio @ emits, ratio.T @ emits
+        found = Model(np.ones(states), both * (emits.T @ before), emits * (before @ both.T + after @ both))
+        both = (found.moves + 0.1) / (found.moves + 0.1).sum()
+        emits = normalized(found, shares).emits
+    return normalized(Model(both.sum(axis=1), found.moves, found.emits), shares)
 
 
 class Sizes(NamedTuple):
@@ -127,18 +178,18 @@ class Sizes(NamedTuple):
 
 
 def score_texts(
-    docs: DataFrame, training: Column, states: int = 8, rounds: int = 2, symbols: int = 50_000, listed: int = 500_000, sample: int = 400, key: str = "doc_id", text: str = "text"
+    docs: DataFrame, training: Column, states: int = 8, rounds: int = 2, symbols: int = 1000, listed: int = 500_000, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
     """(key, training, n_tokens, n_known, train_tokens, base_score, score) per document.
 
     Scores are log10 probabilities of the whole text: words, A-Z lowered, then
     an end.  ``base_score`` is that of independent words with one added to each
     count and one place for unknown words; ``score`` is the model's.  The model
-    learns from rows where ``training`` holds: word counts and every round of
-    Baum-Welch, at least one, take all of them and all their words.  Only its
-    first guess takes the first ``FIRST_WORDS`` words of a ``sample``, chosen by
-    a hash of the key, and tells just ``symbols`` words apart.  NULL and empty
-    texts are an end alone.  Each row is scored for itself.
+    learns from rows where ``training`` holds: word counts, its first guess and
+    every round of Baum-Welch, at least one, take all of them and all their
+    words.  The first guess comes from pairs of neighbouring words, where all
+    but the ``symbols`` most used words count as one; the rounds tell all words
+    apart.  NULL and empty texts are an end alone.  Each row is scored for itself.
 
     Tasks hold the ``listed`` most used words of at most 32 bytes; what the model
     knows of other words is joined.
@@ -165,10 +216,11 @@ def score_texts(
     def encoded(batches):
         for batch in slices(batches, 1):
             words = split_words(pc.ascii_lower(batch.column(1)))
-            at = pc.fill_null(pc.index_in(pa.array(words.forms, pa.string()), value_set=names), other).to_numpy()[words.codes]
+            forms = pa.array(words.forms, pa.string())
+            at = pc.fill_null(pc.index_in(forms, value_set=names), other).to_numpy()[words.codes]
             sums = lambda values: np.diff(np.concatenate([[0], np.cumsum(values)])[np.concatenate([[0], words.ends])])
             rare = at == other
-            rest = pa.array(words.forms, pa.string()).take(pa.array(words.codes[rare]))
+            rest = forms.take(pa.array(words.codes[rare]))
             edges = np.concatenate([[0], np.cumsum(sums(rare))]).astype(np.int32)
             yield {
                 "key": batch.column(0), "training": batch.column(2), "symbols": blobs(np.insert(at, words.ends, end).astype("<i4"), words.counts + 1), "n": words.counts + 1,
@@ -177,12 +229,10 @@ def score_texts(
 
     schema = f"key {kind}, training boolean, symbols binary, n long, n_known long, base double, rest array<string>"
     rows = _stored(map_batches(docs.select("key", "text", "training"), encoded, schema).withColumn("row", F.monotonically_increasing_id()), "symbols")
-    begun = [F.substring("symbols", 1, 4 * FIRST_WORDS).alias("symbols"), F.least("n", F.lit(FIRST_WORDS)).alias("n")]
-    first = rows.filter("training").select(F.xxhash64("key", "n").alias("hash"), *begun).orderBy("hash", "symbols").limit(sample).collect()
     few = min(symbols, other)
     alike = np.append(np.minimum(np.arange(other), few), [few, few + 1])
     shares = np.append(used[:few], [total.n - ends - used[:few].sum() + 1, ends + 1]) / (total.n + 2)
-    guess = first_model(alike[_flat(r.symbols for r in first)], np.array([r.n for r in first], np.int64), shares, states)
+    guess = first_model(neighbours(rows.filter("training").select("symbols", "n"), few, end), shares, states)
     model, sizes, rare = guess._replace(emits=guess.emits[alike]), None, None
     for _ in range(max(rounds, 1)):
         found, rare = _counted(rows.filter("training"), model, sizes, rare)
@@ -268,12 +318,13 @@ def _counted(rows: DataFrame, model: Model, sizes: Sizes | None, rare: DataFrame
     columns = [f"s{k}" for k in range(states)]
     joined = rare is not None
     brief = lambda counts: np.round(counts * 4096) / 4096  # short fractions pack well on their way
+    single = Model(*(x.astype(np.float32) for x in model))  # exact enough for such fractions
 
     def partial(batches):
-        found = [np.zeros_like(x) for x in model]
+        found = [np.zeros(x.shape) for x in single]
         for batch in slices(batches, 0):
             n = batch.column(1).to_numpy()
-            own = _own_words(model, sizes, _flat(batch.column(0).to_pylist()), n, batch.column(3) if joined else None)
+            own = _own_words(single, sizes, _flat(batch.column(0).to_pylist()), n, batch.column(3) if joined else None)
             new = expected_counts(own.model, own.symbols, n)
             found[0] += new.start
             found[1] += new.moves

@@ -243,6 +243,19 @@ def test_forward_recursion_sums_over_all_state_paths(seed):
         assert mine == pytest.approx(right)
 
 
+def test_first_guess_counts_the_neighbours_in_all_texts(spark):
+    rng = random.Random(4)
+    rows = [[*rng.choices(range(7), k=rng.choice([0, 1, 20])), 8] for _ in range(600)] + [[1, 2] * 5000 + [8]]
+    want = np.zeros((6, 6))
+    for row in rows:
+        for pair in zip(row, row[1:]):
+            want[tuple(5 if s == 8 else min(s, 4) for s in pair)] += 1
+    blobs = [(bytearray(np.array(row, "<i4").tobytes()), len(row)) for row in rows]
+    for parts in (1, 5):
+        symbols = spark.createDataFrame(blobs, "symbols binary, n long").repartition(parts)
+        assert (markov.neighbours(symbols, 4, 8) == want).all()
+
+
 def test_model_beats_independent_words_on_held_out_texts(spark):
     rng = random.Random(2)
     topics = [[f"{t}{k}" for k in range(40)] for t in "abc"]  # made-up texts, each on one topic

@@ -126,7 +126,7 @@ def test_scores_do_not_depend_on_partitions(spark):
     rows = [(k, " ".join(rng.choices(topics[k % 3], k=300))) for k in range(90)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     one, seven = (
-        {r.doc_id: r.score for r in markov.score_texts(docs.repartition(n), F.col("doc_id") % 5 > 0, states=3, listed=150, sample=20).collect()} for n in (1, 7)
+        {r.doc_id: r.score for r in markov.score_texts(docs.repartition(n), F.col("doc_id") % 5 > 0, states=3, listed=150).collect()} for n in (1, 7)
     )
     assert one == pytest.approx(seven, rel=1e-3)
 
