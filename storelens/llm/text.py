@@ -45,7 +45,7 @@ def split_words(texts: pa.Array) -> Words:
     lists = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
     flat = lists.flatten().dictionary_encode()
     codes = flat.indices.to_numpy(zero_copy_only=False).astype(np.int64)
-    forms = flat.dictionary.to_pylist()
+    forms = flat.dictionary.to_numpy(zero_copy_only=False).tolist()
     offsets = lists.offsets.to_numpy().astype(np.int64)
     offsets -= offsets[0]
     if "" in forms:  # what surrounds leading and trailing white space

@@ -45,27 +45,33 @@ class WordEncoder:
         self._ids = np.zeros(1 << 20, np.uint32)
         self._ends = np.zeros(1 << 18, np.int64)
 
-    def _encoded(self, words: list[str]) -> list[np.ndarray]:
-        """Ids of each word; words of Latin letters go to the tokenizer in lines."""
-        found: list = [None] * len(words)
-        letters = [k for k, w in enumerate(words) if self._lower and _LOWER(w)]
+    def _encoded(self, words: list[str]) -> tuple[list[str], list[np.ndarray], list[np.ndarray]]:
+        """The words in a new order, their ids, and how many each has; words of Latin letters go to the tokenizer in lines."""
+        letters, rest = [], []
+        for word in words:
+            (letters if self._lower and _LOWER(word) else rest).append(word)
+        order, found, counts = [], [], []
         for part in range(0, len(letters), 100):
             own = letters[part : part + 100]
-            ids = np.array(self._plain.encode("\n".join([words[k] for k in own]), add_special_tokens=False).ids, np.uint32)
+            [line] = self._plain.encode_batch_fast(["\n".join(own)], add_special_tokens=False)
+            ids = np.array(line.ids, np.uint32)
             ends = np.flatnonzero(self._last[ids]) + 1
             if len(ends) == len(own):
-                for k, a, b in zip(own, [0, *ends.tolist()], ends.tolist()):
-                    found[k] = ids[a:b]
-        rest = [k for k, x in enumerate(found) if x is None]
-        for k, e in zip(rest, self._tokenizer.encode_batch_fast([words[k] for k in rest], add_special_tokens=False)):
-            found[k] = np.array(e.ids, np.uint32)
-        return found
+                order += own
+                found.append(ids)
+                counts.append(np.diff(ends, prepend=0))
+            else:
+                rest += own
+        alone = [e.ids for e in self._tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        found.append(np.array([i for ids in alone for i in ids], np.uint32))
+        counts.append(np.array([len(ids) for ids in alone], np.int64))
+        return order + rest, found, counts
 
     def _learn(self, words: list[str]) -> None:
-        parts = self._encoded(words)
+        words, parts, counts = self._encoded(words)
         n = len(self._rows)
         start = int(self._ends[n - 1]) if n else 0
-        ends = start + np.cumsum([len(x) for x in parts])
+        ends = start + np.cumsum(np.concatenate(counts))
         while ends[-1] > len(self._ids):
             self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
         while n + len(words) > len(self._ends):
@@ -89,11 +95,11 @@ class WordEncoder:
             self._clear()
         if new := [w for w in words.forms if w not in self._rows]:
             self._learn(new)
-        rows = np.array([self._rows[w] for w in words.forms])[words.codes]
+        rows = np.array([self._rows[w] for w in words.forms])
         starts = np.where(rows > 0, self._ends[rows - 1], 0)
-        lengths = self._ends[rows] - starts
+        lengths = (self._ends[rows] - starts)[words.codes]
         sums = np.concatenate([[0], np.cumsum(lengths)])
-        return self._ids[ranges(starts, lengths)], np.diff(sums[np.concatenate([[0], words.ends])])
+        return self._ids[ranges(starts[words.codes], lengths)], np.diff(sums[np.concatenate([[0], words.ends])])
 
 
 def _steps(part: dict | None) -> list[dict]:
