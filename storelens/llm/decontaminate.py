@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from storelens.llm.text import split_by_keys, stored
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
-_WORD_OF_ANY_CASE = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# One by one, as Java looks listed characters up in a table but compares each character with one range after another.
+_WORD = "[^" + "".join(f"\\x{c:02X}" for c in range(128) if not chr(c).isalnum()) + "]+"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -37,20 +37,28 @@ def _steps(count: Column) -> Column:
     return F.when(count >= 1, F.sequence(F.lit(1), count)).otherwise(F.array().cast("array<int>"))
 
 
+def _runs(values: Column, length: int, body: Callable[..., Column]) -> Column:
+    """``body`` of each position, from 0, and the ``length`` values from there on; none if there are fewer.
+
+    Values are read where they are: copying every run by ``slice`` takes far longer.
+    """
+    firsts = F.slice(values, 1, F.greatest(F.size(values) - (length - 1), F.lit(0)))
+    return F.transform(firsts, lambda first, i: body(i, first, *[F.get(values, i + j) for j in range(1, length)]))
+
+
 def fingerprints(words: Column, span: int) -> Column:
     """Winnowed fingerprints that any shared ``span`` words have in common.
 
-    Each is a long: 32 bits of hash, then 31 bits of the word's position from 1.
+    Each is a long: 32 bits of hash, then 31 bits of the word's position from 0.
     """
     k = span // 3 + 1
     window = span - k + 1
 
     def marked(hashes: Column) -> Column:
-        hashed = lambda i: F.xxhash64(F.lit(span), F.slice(hashes, i, k)).bitwiseAND(0xFFFFFFFF)
-        return F.transform(_steps(F.size(hashes) - (k - 1)), lambda i: F.shiftleft(hashed(i), 31) + i)
+        return _runs(hashes, k, lambda i, *run: F.xxhash64(F.lit(span), *run).bitwiseAND(F.lit(0xFFFFFFFF << 31)) + i)
 
     def smallest(grams: Column) -> Column:
-        return F.array_distinct(F.transform(_steps(F.size(grams) - (window - 1)), lambda i: F.array_min(F.slice(grams, i, window))))
+        return F.array_distinct(_runs(grams, window, lambda i, *run: F.least(*run)) if window > 1 else grams)
 
     return _let(_let(F.transform(words, lambda w: F.xxhash64(w)), marked), smallest)
 
@@ -118,7 +126,7 @@ def find_contamination(
 
 
 def _count(text: Column) -> Column:
-    return F.coalesce(F.regexp_count(text, F.lit(_WORD_OF_ANY_CASE)), F.lit(0)).cast("long").alias("n_words")
+    return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long").alias("n_words")
 
 
 def contaminated() -> Column:

@@ -4,6 +4,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -189,6 +190,20 @@ def test_contamination_counts_every_shared_window(spark):
     assert decontaminate.find_contamination(table(spark, rows), benchmark.limit(0)).filter("n_hit > 0").isEmpty()
 
 
+def test_words_are_told_apart_without_comparing_ranges(spark):
+    every = "".join(f"a{chr(c)}" for c in range(1, 0x180)) + " "
+    body = F.lit((every + "Made-up words, 12 of them. " * 40) * 20)
+    texts = spark.range(0, 200, numPartitions=1).select(F.concat(body, F.col("id").cast("string")).alias("text"))
+    ranges = F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"))
+    seconds, counts = {}, set()
+    for _ in range(3):
+        for name, n in (("ranges", ranges), ("own", decontaminate._count(F.col("text")))):
+            start = time.perf_counter()
+            counts.add(texts.agg(F.sum(n)).first()[0])
+            seconds[name] = min(seconds.get(name, 99), time.perf_counter() - start)
+    assert len(counts) == 1 and seconds["own"] < 0.75 * seconds["ranges"], seconds
+
+
 def test_chat_keeps_conversations_that_none_continues(spark):
     # made-up turns: 1 begins 2, 3 equals 2, 4 differs in a NULL, 5 is one turn that 4 begins with
     turns = [(1, 0, "user", "hi"), (2, 1, "user", "hi"), (2, 2, "assistant", "yes"), (3, 0, "user", "hi"), (3, 5, "assistant", "yes")]
